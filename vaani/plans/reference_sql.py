@@ -1,0 +1,256 @@
+"""DuckDB SQL stating what several jobs return, used to test them.
+
+The tables are registered as views under their own names. The WAV header
+walk is a recursive CTE over the hex text of each file: little-endian
+fields are re-ordered byte by byte and parsed from hex. Words are recoded
+to one character each per pair so DuckDB's ``levenshtein`` counts word
+edits, and the same is done for code points because DuckDB's distance
+counts bytes.
+"""
+
+from __future__ import annotations
+
+
+def _le(hex_expr: str, nbytes: int) -> str:
+    parts = " || ".join(f"substring({hex_expr}, {2 * i + 1}, 2)" for i in reversed(range(nbytes)))
+    return f"('0x' || {parts})::UBIGINT"
+
+
+def _at(pos: str, nbytes: int) -> str:
+    return f"substring(h, 2 * ({pos}) + 1, {2 * nbytes})"
+
+
+# One row per clip_audio row: status, fmt fields and data chunk extent.
+CLIP_HEADERS_CTE = f"""
+hx AS (
+  SELECT audio_path, hex(content) AS h, octet_length(content) AS n FROM clip_audio
+),
+walk AS (
+  SELECT audio_path, h, n, 0 AS step, 12::BIGINT AS pos,
+         NULL::BIGINT AS format_tag, NULL::BIGINT AS channels, NULL::BIGINT AS sample_rate,
+         NULL::BIGINT AS block_align, NULL::BIGINT AS bits,
+         NULL::BIGINT AS declared, NULL::BIGINT AS present, FALSE AS saw_data,
+         CASE WHEN n >= 12 AND substring(h, 1, 8) = '52494646' AND substring(h, 17, 8) = '57415645'
+              THEN NULL ELSE 'not_riff' END AS status
+  FROM hx
+  UNION ALL
+  SELECT audio_path, h, n, step + 1,
+         CASE WHEN id = '666D7420' AND body + 16 <= n AND size >= 16 THEN body + size + size % 2
+              WHEN id = '64617461' AND format_tag IS NOT NULL THEN pos
+              WHEN id = '666D7420' THEN pos
+              ELSE body + size + size % 2 END,
+         CASE WHEN id = '666D7420' AND body + 16 <= n AND size >= 16 THEN {_le(_at('body', 2), 2)} ELSE format_tag END,
+         CASE WHEN id = '666D7420' AND body + 16 <= n AND size >= 16 THEN {_le(_at('body + 2', 2), 2)} ELSE channels END,
+         CASE WHEN id = '666D7420' AND body + 16 <= n AND size >= 16 THEN {_le(_at('body + 4', 4), 4)} ELSE sample_rate END,
+         CASE WHEN id = '666D7420' AND body + 16 <= n AND size >= 16 THEN {_le(_at('body + 12', 2), 2)} ELSE block_align END,
+         CASE WHEN id = '666D7420' AND body + 16 <= n AND size >= 16 THEN {_le(_at('body + 14', 2), 2)} ELSE bits END,
+         CASE WHEN id = '64617461' THEN size ELSE declared END,
+         CASE WHEN id = '64617461' THEN greatest(0, least(size, n - body)) ELSE present END,
+         saw_data OR id = '64617461',
+         CASE WHEN id = '666D7420' AND body + 16 > n THEN 'no_data'
+              WHEN id = '666D7420' AND size < 16 THEN 'bad_fmt'
+              WHEN id = '64617461' AND format_tag IS NOT NULL THEN 'ok'
+              ELSE NULL END
+  FROM (
+    SELECT *, {_at('pos', 4)} AS id, {_le(_at('pos + 4', 4), 4)}::BIGINT AS size, pos + 8 AS body
+    FROM walk WHERE status IS NULL AND pos + 8 <= n
+  )
+),
+last_step AS (
+  SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY audio_path ORDER BY step DESC) = 1
+),
+clip_headers AS (
+  SELECT audio_path, n AS content_length, format_tag, bits, saw_data, declared, present,
+         CASE WHEN status = 'ok' AND (coalesce(sample_rate, 0) = 0 OR coalesce(block_align, 0) = 0
+                                       OR coalesce(channels, 0) = 0) THEN 'bad_fmt'
+              ELSE coalesce(status, 'no_data') END AS status,
+         channels, sample_rate, block_align
+  FROM last_step
+),
+clip_probes AS (
+  SELECT audio_path,
+         CASE WHEN status = 'ok' THEN (present // block_align) / sample_rate ELSE -1.0 END AS duration_seconds,
+         CASE WHEN status = 'ok' THEN sample_rate::INTEGER END AS sample_rate,
+         CASE WHEN status = 'ok' THEN channels::INTEGER END AS channels
+  FROM clip_headers
+)"""
+
+# Manifest rows after cleaning (no dedup) and the processed manifest.
+PROCESSED_CTE = CLIP_HEADERS_CTE + """,
+cleaned AS (
+  SELECT audio_path, trim(lower(text), ' ') AS text, lower(language) AS language, lower(split) AS split,
+         speaker_id, source, recorded_at, batch_file, received_at
+  FROM manifest_rows
+  WHERE audio_path IS NOT NULL AND text IS NOT NULL AND language IS NOT NULL AND split IS NOT NULL
+    AND lower(language) IN ('te', 'hi', 'en') AND lower(split) IN ('train', 'validation', 'test')
+    AND length(trim(lower(text), ' ')) BETWEEN 1 AND 300
+),
+deduped AS (
+  SELECT * FROM cleaned
+  QUALIFY row_number() OVER (PARTITION BY audio_path, text, language, split ORDER BY received_at) = 1
+),
+processed AS (
+  SELECT d.*, coalesce(p.duration_seconds, -1.0) AS duration_seconds
+  FROM deduped d LEFT JOIN clip_probes p USING (audio_path)
+  WHERE coalesce(p.duration_seconds, -1.0) BETWEEN 0.5 AND 30.0
+)"""
+
+_WITH = "WITH RECURSIVE " + PROCESSED_CTE.strip() + "\n"
+
+PROBE_CLIP_DURATIONS = "WITH RECURSIVE " + CLIP_HEADERS_CTE.strip() + "\nSELECT * FROM clip_probes"
+
+CORPUS_STATS = _WITH + """
+SELECT language, split, count(*) AS num_samples,
+       round(sum(duration_seconds) / 3600, 3) AS hours,
+       round(avg(duration_seconds), 3) AS avg_duration_seconds
+FROM processed GROUP BY language, split ORDER BY language, split"""
+
+PREPROCESS_MANIFEST_KEYS = _WITH + """
+SELECT audio_path, text, language, split, duration_seconds FROM processed"""
+
+REJECTION_BREAKDOWN = _WITH + """
+, labelled AS (
+  SELECT CASE
+    WHEN m.audio_path IS NULL OR m.text IS NULL OR m.language IS NULL OR m.split IS NULL THEN 'null'
+    WHEN lower(m.language) NOT IN ('te', 'hi', 'en') THEN 'language'
+    WHEN lower(m.split) NOT IN ('train', 'validation', 'test') THEN 'split'
+    WHEN length(trim(lower(m.text), ' ')) NOT BETWEEN 1 AND 300 THEN 'text_length'
+    WHEN coalesce(p.duration_seconds, -1.0) = -1.0 THEN 'unreadable'
+    WHEN p.duration_seconds NOT BETWEEN 0.5 AND 30.0 THEN 'duration'
+    ELSE 'pass' END AS reason,
+    m.audio_path, trim(lower(m.text), ' ') AS t, lower(m.language) AS l, lower(m.split) AS s
+  FROM manifest_rows m LEFT JOIN clip_probes p USING (audio_path)
+),
+counts AS (
+  SELECT reason, count(*) AS c FROM labelled WHERE reason <> 'pass' GROUP BY reason
+  UNION ALL SELECT 'kept', count(*) FROM (SELECT DISTINCT audio_path, t, l, s FROM labelled WHERE reason = 'pass')
+  UNION ALL SELECT 'duplicate', (SELECT count(*) FROM labelled WHERE reason = 'pass')
+                              - (SELECT count(*) FROM (SELECT DISTINCT audio_path, t, l, s FROM labelled WHERE reason = 'pass'))
+),
+reasons AS (
+  SELECT * FROM (VALUES (0, 'null'), (1, 'language'), (2, 'split'), (3, 'text_length'),
+                        (4, 'unreadable'), (5, 'duration'), (6, 'duplicate'), (7, 'kept')) r(ord, reason)
+)
+SELECT r.reason, coalesce(c.c, 0) AS num_rows FROM reasons r LEFT JOIN counts c USING (reason) ORDER BY r.ord"""
+
+DATASET_HOURS_REPORT = _WITH + """
+SELECT coalesce(language, 'all') AS language, coalesce(split, 'all') AS split, count(*) AS num_samples,
+       sum(duration_seconds) / 3600 AS hours, count(DISTINCT speaker_id) AS speakers
+FROM processed GROUP BY ROLLUP (language, split)"""
+
+SPEAKER_HOURS = _WITH + """
+, per AS (
+  SELECT speaker_id, language, count(*) AS num_samples, count(DISTINCT audio_path) AS distinct_clips,
+         sum(duration_seconds) / 3600 AS hours
+  FROM processed GROUP BY speaker_id, language
+)
+SELECT *, hours / sum(hours) OVER (PARTITION BY language) AS share FROM per"""
+
+DURATION_HISTOGRAM = _WITH + """
+SELECT language, floor(duration_seconds)::INTEGER AS bin, count(*) AS num_samples,
+       sum(duration_seconds) / 3600 AS hours
+FROM processed GROUP BY ALL"""
+
+SPLIT_LEAKAGE_REPORT = _WITH + """
+SELECT audio_path, list_sort(list(DISTINCT split)) AS splits, count(*) AS num_rows,
+       count(DISTINCT text) AS num_texts
+FROM processed GROUP BY audio_path HAVING count(DISTINCT split) >= 2"""
+
+SPEAKER_SPLIT_OVERLAP = _WITH + """
+SELECT speaker_id, count(*) FILTER (split = 'train') AS train_rows,
+       count(*) FILTER (split = 'validation') AS validation_rows,
+       count(*) FILTER (split = 'test') AS test_rows, sum(duration_seconds) / 3600 AS hours
+FROM processed WHERE speaker_id IS NOT NULL GROUP BY speaker_id HAVING count(DISTINCT split) >= 2"""
+
+TOP_SPEAKERS_BY_HOURS = _WITH + """
+, per AS (
+  SELECT language, speaker_id, sum(duration_seconds) AS total, count(*) AS num_samples
+  FROM processed WHERE speaker_id IS NOT NULL GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY language ORDER BY total DESC, speaker_id) AS rank FROM per
+)
+SELECT language, rank::INTEGER AS rank, speaker_id, total / 3600 AS hours, num_samples
+FROM ranked WHERE rank <= 10"""
+
+TRANSCRIPT_REUSE = _WITH + """
+SELECT language, text, count(DISTINCT audio_path) AS distinct_clips, count(DISTINCT split) AS num_splits,
+       bool_or(split = 'test') AS in_test
+FROM processed GROUP BY language, text HAVING count(DISTINCT audio_path) >= 3"""
+
+SPEAKING_RATE_OUTLIERS = _WITH + """
+, rated AS (
+  SELECT audio_path, text, language, split,
+         len(list_filter(regexp_split_to_array(text, '[ \\t\\n\\r\\f]+'), lambda w: w <> '')) AS words,
+         duration_seconds, length(text) / duration_seconds AS chars_per_second
+  FROM processed
+)
+SELECT *, CASE WHEN chars_per_second < 2.0 THEN 'slow' ELSE 'fast' END AS flag
+FROM rated WHERE chars_per_second < 2.0 OR chars_per_second > 30.0"""
+
+DAILY_INTAKE_HOURS = _WITH + """
+, keyed AS (
+  SELECT audio_path, text, language, split, min(received_at) AS first_received_at
+  FROM cleaned GROUP BY ALL
+), kept AS (
+  SELECT k.*, p.duration_seconds FROM keyed k JOIN clip_probes p USING (audio_path)
+  WHERE p.duration_seconds BETWEEN 0.5 AND 30.0
+), daily AS (
+  SELECT CAST(first_received_at AT TIME ZONE 'UTC' AS DATE) AS day, language, count(*) AS num_samples,
+         sum(duration_seconds) / 3600 AS hours
+  FROM kept GROUP BY ALL
+)
+SELECT *, sum(hours) OVER (PARTITION BY language ORDER BY day ROWS UNBOUNDED PRECEDING) AS cumulative_hours
+FROM daily"""
+
+MISSING_AUDIO_REPORT = """
+SELECT audio_path, count(*) AS num_rows, min(received_at) AS first_received_at,
+       count(DISTINCT batch_file) AS num_batches
+FROM manifest_rows m
+WHERE audio_path IS NOT NULL AND NOT EXISTS (SELECT 1 FROM clip_audio c WHERE c.audio_path = m.audio_path)
+GROUP BY audio_path"""
+
+FILTER_EXISTING_AUDIO = """
+SELECT m.* FROM manifest_rows m WHERE m.audio_path IN (SELECT audio_path FROM clip_audio)"""
+
+MANIFEST_BATCH_AUDIT = """
+SELECT batch_file, count(*) AS num_rows, count(DISTINCT audio_path) AS distinct_paths,
+       count(*) FILTER (audio_path IS NULL OR text IS NULL OR language IS NULL OR split IS NULL)
+         AS null_required_rows,
+       count(*) FILTER (recorded_at < received_at - INTERVAL 72 HOUR) AS late_rows,
+       count(*) FILTER (recorded_at IS NULL) AS null_recorded_rows,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM manifest_rows GROUP BY batch_file"""
+
+AUDIO_FORMAT_INVENTORY = "WITH RECURSIVE " + CLIP_HEADERS_CTE.strip() + """
+, labelled AS (
+  SELECT h.*, c.length,
+         CASE WHEN h.status <> 'ok' THEN 'unreadable'
+              WHEN format_tag = 1 AND bits = 16 THEN 'pcm16'
+              WHEN format_tag = 3 AND bits = 32 THEN 'float32' ELSE 'other' END AS encoding
+  FROM clip_headers h JOIN clip_audio c USING (audio_path)
+)
+SELECT encoding, CASE WHEN status = 'ok' THEN sample_rate::INTEGER END AS sample_rate,
+       CASE WHEN status = 'ok' THEN channels::INTEGER END AS channels,
+       count(*) AS num_clips, sum(length) AS total_bytes,
+       coalesce(sum(CASE WHEN status = 'ok' THEN (present // block_align) / sample_rate END), 0) / 3600 AS hours
+FROM labelled GROUP BY ALL"""
+
+TRUNCATED_AUDIO_REPORT = "WITH RECURSIVE " + CLIP_HEADERS_CTE.strip() + """
+SELECT audio_path, CASE WHEN saw_data THEN declared END AS declared_bytes,
+       CASE WHEN saw_data THEN present ELSE 0 END AS present_bytes, content_length AS length
+FROM clip_headers
+WHERE status <> 'not_riff' AND ((saw_data AND declared > present) OR (status = 'no_data' AND NOT saw_data))"""
+
+DUPLICATE_AUDIO_CONTENT = """
+SELECT lower(sha256(content)) AS content_sha256, list_sort(list(audio_path)) AS paths,
+       count(*) AS num_clips, octet_length(any_value(content)) AS length
+FROM clip_audio WHERE octet_length(content) > 0
+GROUP BY content HAVING count(*) >= 2"""
+
+LABEL_LENGTH_STATS = """
+SELECT split, count(*) AS num_examples, min(len(labels))::INTEGER AS min_len,
+       max(len(labels))::INTEGER AS max_len_seen, avg(len(labels)) AS mean_len,
+       sum(len(labels)) AS total_tokens,
+       count(*) FILTER (len(labels) = 0 OR labels[1] IS DISTINCT FROM 1) AS without_bos,
+       count(*) FILTER (len(labels) > 225) AS over_max_len
+FROM token_labels GROUP BY split"""
