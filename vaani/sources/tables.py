@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaani.config import REQUIRED_COLUMNS
+from vaani.session import ship_package
 
 MANIFEST_COLUMNS = ("audio_path", "text", "language", "split", "speaker_id", "source",
                     "recorded_at", "batch_file", "received_at")
@@ -22,6 +23,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One named Parquet table under ``root``."""
+    ship_package(spark)
     return spark.read.parquet(table_path(root, name))
 
 
