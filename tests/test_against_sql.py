@@ -6,7 +6,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from vaani.plans import audio, corpus, reference_sql, training
+from vaani.plans import audio, corpus, reference_sql, scoring, training
 
 CASES = {
     "corpus_stats": (corpus.corpus_stats, reference_sql.CORPUS_STATS),
@@ -28,6 +28,12 @@ CASES = {
     "truncated_audio_report": (audio.truncated_audio_report, reference_sql.TRUNCATED_AUDIO_REPORT),
     "duplicate_audio_content": (audio.duplicate_audio_content, reference_sql.DUPLICATE_AUDIO_CONTENT),
     "label_length_stats": (training.label_length_stats, reference_sql.LABEL_LENGTH_STATS),
+    "per_utterance_errors": (scoring.per_utterance_errors, reference_sql.PER_UTTERANCE_ERRORS),
+    "evaluation_metrics": (scoring.evaluation_metrics, reference_sql.EVALUATION_METRICS),
+    "language_error_breakdown": (scoring.language_error_breakdown, reference_sql.LANGUAGE_ERROR_BREAKDOWN),
+    "wer_by_speaker": (scoring.wer_by_speaker, reference_sql.WER_BY_SPEAKER),
+    "empty_prediction_report": (scoring.empty_prediction_report, reference_sql.EMPTY_PREDICTION_REPORT),
+    "pair_predictions": (scoring.pair_predictions, reference_sql.PAIR_PREDICTIONS),
 }
 TABLES = ("manifest_rows", "clip_audio", "hypotheses", "asr_runs", "token_labels")
 

@@ -254,3 +254,76 @@ SELECT split, count(*) AS num_examples, min(len(labels))::INTEGER AS min_len,
        count(*) FILTER (len(labels) = 0 OR labels[1] IS DISTINCT FROM 1) AS without_bos,
        count(*) FILTER (len(labels) > 225) AS over_max_len
 FROM token_labels GROUP BY split"""
+
+# Pairs of evaluation references and run predictions with their counts.
+# Words (and, for characters, code points) are recoded per pair to one
+# single-byte character each, because DuckDB's levenshtein counts bytes;
+# this holds for pairs with at most 127 distinct symbols.
+SCORED_CTE = PROCESSED_CTE + """,
+runs AS (SELECT DISTINCT run_id FROM hypotheses),
+preds AS (SELECT DISTINCT run_id, audio_path, prediction FROM hypotheses),
+refs AS (SELECT * FROM processed WHERE split IN ('validation', 'test')),
+pairs AS (
+  SELECT r.run_id, f.audio_path, f.text, f.language, f.split, f.speaker_id, f.source, f.duration_seconds,
+         p.audio_path IS NOT NULL AS has_prediction,
+         p.audio_path IS NOT NULL AND p.prediction IS NULL AS prediction_is_null,
+         coalesce(p.prediction, '') AS prediction
+  FROM refs f CROSS JOIN runs r
+  LEFT JOIN preds p ON p.run_id = r.run_id AND p.audio_path = f.audio_path
+),
+tok AS (
+  SELECT *, list_filter(regexp_split_to_array(text, '[ \\t\\n\\r\\f]+'), lambda w: w <> '') AS rw,
+            list_filter(regexp_split_to_array(prediction, '[ \\t\\n\\r\\f]+'), lambda w: w <> '') AS hw
+  FROM pairs
+),
+coded AS (
+  SELECT *, list_distinct(list_concat(rw, hw)) AS wv,
+         string_split(array_to_string(rw, ' '), '') AS rc, string_split(array_to_string(hw, ' '), '') AS hc
+  FROM tok
+),
+scored AS (
+  SELECT run_id, audio_path, text, language, split, speaker_id, source, duration_seconds, prediction,
+         has_prediction, prediction_is_null,
+         levenshtein(array_to_string(list_transform(rw, lambda w: chr(list_position(wv, w))), ''),
+                     array_to_string(list_transform(hw, lambda w: chr(list_position(wv, w))), '')) AS word_edits,
+         len(rw) AS ref_words, len(hw) AS hyp_words,
+         levenshtein(array_to_string(list_transform(rc, lambda c: chr(list_position(list_distinct(list_concat(rc, hc)), c))), ''),
+                     array_to_string(list_transform(hc, lambda c: chr(list_position(list_distinct(list_concat(rc, hc)), c))), ''))
+           AS char_edits,
+         length(array_to_string(rw, ' ')) AS ref_chars
+  FROM coded
+)"""
+
+_SCORED = "WITH RECURSIVE " + SCORED_CTE.strip() + "\n"
+
+PER_UTTERANCE_ERRORS = _SCORED + """
+SELECT run_id, audio_path, text, language, split, word_edits, ref_words, hyp_words, char_edits, ref_chars,
+       word_edits / nullif(ref_words, 0) AS wer
+FROM scored"""
+
+EVALUATION_METRICS = _SCORED + """
+SELECT run_id, split, count(*) AS num_samples, sum(word_edits) AS word_edits, sum(ref_words) AS ref_words,
+       sum(char_edits) AS char_edits, sum(ref_chars) AS ref_chars,
+       sum(word_edits) / nullif(sum(ref_words), 0) AS wer, sum(char_edits) / nullif(sum(ref_chars), 0) AS cer
+FROM scored GROUP BY run_id, split"""
+
+LANGUAGE_ERROR_BREAKDOWN = _SCORED + """
+SELECT run_id, split, coalesce(language, 'all') AS language, count(*) AS num_samples,
+       sum(word_edits) AS word_edits, sum(ref_words) AS ref_words,
+       sum(char_edits) AS char_edits, sum(ref_chars) AS ref_chars,
+       sum(word_edits) / nullif(sum(ref_words), 0) AS wer, sum(char_edits) / nullif(sum(ref_chars), 0) AS cer
+FROM scored GROUP BY GROUPING SETS ((run_id, split, language), (run_id, split))"""
+
+WER_BY_SPEAKER = _SCORED + """
+SELECT run_id, speaker_id, count(*) AS num_samples, sum(word_edits) AS word_edits, sum(ref_words) AS ref_words,
+       sum(word_edits) / nullif(sum(ref_words), 0) AS wer
+FROM scored WHERE split = 'test' GROUP BY run_id, speaker_id"""
+
+EMPTY_PREDICTION_REPORT = _SCORED + """
+SELECT run_id, split, count(*) AS num_samples, count(*) FILTER (NOT has_prediction) AS missing,
+       count(*) FILTER (prediction_is_null) AS null_predictions,
+       count(*) FILTER (has_prediction AND NOT prediction_is_null AND hyp_words = 0) AS blank_predictions
+FROM scored GROUP BY run_id, split"""
+
+PAIR_PREDICTIONS = _SCORED + """
+SELECT run_id, audio_path, text, language, split, prediction, has_prediction FROM scored WHERE split = 'test'"""
