@@ -20,8 +20,15 @@ from vaani.sources import tables as io
 
 
 def clip_probes(spark: SparkSession, root: str) -> DataFrame:
-    """Duration, rate and channels of every clip under ``root``."""
-    return P.probe_clips(io.read_clip_audio(spark, root))
+    """Duration, rate and channels of every clip under ``root``, probed once.
+
+    Probing reads every clip's bytes, the costliest step of most jobs. The
+    narrow result (one short row per clip) is checkpointed to the shared
+    checkpoint folder, so a job that uses the processed manifest in several
+    branches reads the audio once, and a lost executor does not send the
+    job back to the clip bytes.
+    """
+    return P.probe_clips(io.read_clip_audio(spark, root)).checkpoint()
 
 
 def processed_manifest(spark: SparkSession, root: str,
