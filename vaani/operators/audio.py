@@ -85,12 +85,18 @@ def _float_lists(arrays: list[np.ndarray | None], dtype=pa.float32()) -> pa.Arra
     return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), pa.array(values, type=dtype), mask=mask)
 
 
+# Clips handled per output batch. Input batches are bounded by Spark's
+# Arrow byte limit (spark.sql.execution.arrow.maxBytesPerBatch); outputs
+# such as feature matrices (960 kB per clip) are bounded here.
+ROWS_PER_OUTPUT_BATCH = 32
+
+
 def _arrow_pass(clips: DataFrame, build: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
                 prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield build(batch)
+            for start in range(0, batch.num_rows, ROWS_PER_OUTPUT_BATCH):
+                yield build(batch.slice(start, ROWS_PER_OUTPUT_BATCH))
 
     return payloads(clips, prefix_bytes).mapInArrow(run, schema)
 

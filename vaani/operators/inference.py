@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vaani.functions import dsp
 from vaani.operators import labels as L
-from vaani.operators.audio import _decode_rows, payloads
+from vaani.operators.audio import ROWS_PER_OUTPUT_BATCH, _decode_rows, payloads
 from vaani.operators.probe import PREFIX_BYTES
 
 
@@ -32,13 +32,14 @@ ModelFactory = Callable[[], SpeechModel]
 class EnergySegmentModel:
     """A stand-in model with no learned weights.
 
-    It marks frames whose mean log-mel energy is within ``margin`` of the
-    clip's loudest frame, and emits one token per contiguous voiced
-    segment, the token id taken from the segment's length in frames. It
-    exercises the transcription job end to end; it recognises nothing.
+    It marks frames whose mean log-mel energy rises ``margin`` above the
+    clip's quietest frame (the padding after a clip sits at the floor), and
+    emits one token per contiguous voiced segment, the token id taken from
+    the segment's length in frames. It exercises the transcription job end
+    to end; it recognises nothing.
     """
 
-    def __init__(self, margin: float = 0.5, min_frames: int = 5, offset: int = L.ID_OFFSET):
+    def __init__(self, margin: float = 0.2, min_frames: int = 3, offset: int = L.ID_OFFSET):
         self.margin = margin
         self.min_frames = min_frames
         self.offset = offset
@@ -47,7 +48,7 @@ class EnergySegmentModel:
         out = []
         for matrix in features:
             energy = matrix.mean(axis=0)
-            voiced = energy >= energy.max() - self.margin
+            voiced = energy > energy.min() + self.margin
             edges = np.flatnonzero(np.diff(np.concatenate([[0], voiced.astype(np.int8), [0]])))
             starts, ends = edges[0::2], edges[1::2]
             lengths = ends - starts
@@ -65,35 +66,34 @@ def transcribe(clips: DataFrame, model_factory: ModelFactory, run_id: str, batch
         model = model_factory()
         enc = L.load_tokenizer()
 
-        def flush(paths, feats, out_paths, out_preds):
-            if not paths:
-                return
-            ids = model(np.stack(feats))
-            for path, seq in zip(paths, ids):
-                seq = list(seq)[:max_new_tokens] if max_new_tokens else list(seq)
-                body = [i - L.ID_OFFSET for i in seq if i >= L.ID_OFFSET]
-                out_paths.append(path)
-                out_preds.append(enc.decode(body))
+        def decode_ids(seq: Sequence[int]) -> str:
+            seq = list(seq)[:max_new_tokens] if max_new_tokens else list(seq)
+            return enc.decode([i - L.ID_OFFSET for i in seq if i >= L.ID_OFFSET])
 
-        for batch in batches:
-            out_paths: list[str] = []
-            out_preds: list[str | None] = []
+        def transcribe_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
+            predictions: dict[str, str | None] = {}
             paths: list[str] = []
+            order: list[str] = []
             feats: list[np.ndarray] = []
-            for path, x, rate, _err in _decode_rows(batch):
+            for path, x, rate, _err in _decode_rows(chunk):
+                order.append(path)
                 if x is None:
-                    out_paths.append(path)
-                    out_preds.append(None)
+                    predictions[path] = None
                     continue
                 paths.append(path)
                 feats.append(dsp.log_mel(dsp.resample(x, rate)))
-                if len(paths) == batch_size:
-                    flush(paths, feats, out_paths, out_preds)
-                    paths, feats = [], []
-            flush(paths, feats, out_paths, out_preds)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([run_id] * len(out_paths), pa.string()), pa.array(out_paths, pa.string()),
-                 pa.array(out_preds, pa.string())], names=["run_id", "audio_path", "prediction"])
+            for start in range(0, len(paths), batch_size):
+                ids = model(np.stack(feats[start:start + batch_size]))
+                for path, seq in zip(paths[start:start + batch_size], ids):
+                    predictions[path] = decode_ids(seq)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([run_id] * len(order), pa.string()), pa.array(order, pa.string()),
+                 pa.array([predictions[p] for p in order], pa.string())],
+                names=["run_id", "audio_path", "prediction"])
+
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_PER_OUTPUT_BATCH):
+                yield transcribe_chunk(batch.slice(start, ROWS_PER_OUTPUT_BATCH))
 
     return payloads(clips, prefix_bytes).mapInArrow(run, "run_id string, audio_path string, prediction string")
 
