@@ -34,6 +34,22 @@ CASES = {
     "wer_by_speaker": (scoring.wer_by_speaker, reference_sql.WER_BY_SPEAKER),
     "empty_prediction_report": (scoring.empty_prediction_report, reference_sql.EMPTY_PREDICTION_REPORT),
     "pair_predictions": (scoring.pair_predictions, reference_sql.PAIR_PREDICTIONS),
+    "vocabulary_frequency": (corpus.vocabulary_frequency, reference_sql.VOCABULARY_FREQUENCY),
+    "oov_rate": (corpus.oov_rate, reference_sql.OOV_RATE),
+    "character_inventory": (corpus.character_inventory, reference_sql.CHARACTER_INVENTORY),
+    "script_mismatch_rows": (corpus.script_mismatch_rows, reference_sql.SCRIPT_MISMATCH_ROWS),
+    "label_manifest_consistency": (training.label_manifest_consistency, reference_sql.LABEL_MANIFEST_CONSISTENCY),
+    "collate_label_batches": (training.collate_label_batches, reference_sql.COLLATE_LABEL_BATCHES),
+    "label_padding_waste": (training.label_padding_waste, reference_sql.LABEL_PADDING_WASTE),
+    "attach_audio_bytes": (corpus.attach_audio_bytes, reference_sql.ATTACH_AUDIO_BYTES),
+    "smoke_run_summary": (corpus.smoke_run_summary, reference_sql.SMOKE_RUN_SUMMARY),
+    "worst_utterances": (scoring.worst_utterances, reference_sql.WORST_UTTERANCES),
+    "wer_by_source": (scoring.wer_by_source, reference_sql.WER_BY_SOURCE),
+    "wer_by_duration_bucket": (scoring.wer_by_duration_bucket, reference_sql.WER_BY_DURATION_BUCKET),
+    "run_pair_comparison": (scoring.run_pair_comparison, reference_sql.RUN_PAIR_COMPARISON),
+    "relative_wer_improvement": (scoring.relative_wer_improvement, reference_sql.RELATIVE_WER_IMPROVEMENT),
+    "results_table": (scoring.results_table, reference_sql.RESULTS_TABLE),
+    "hallucination_report": (scoring.hallucination_report, reference_sql.HALLUCINATION_REPORT),
 }
 TABLES = ("manifest_rows", "clip_audio", "hypotheses", "asr_runs", "token_labels")
 
@@ -41,6 +57,10 @@ TABLES = ("manifest_rows", "clip_audio", "hypotheses", "asr_runs", "token_labels
 def _norm(v):
     if isinstance(v, float):
         return round(v, 6)
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:

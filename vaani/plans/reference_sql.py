@@ -327,3 +327,206 @@ FROM scored GROUP BY run_id, split"""
 
 PAIR_PREDICTIONS = _SCORED + """
 SELECT run_id, audio_path, text, language, split, prediction, has_prediction FROM scored WHERE split = 'test'"""
+
+_WORDS = "list_filter(regexp_split_to_array({col}, '[ \\t\\n\\r\\f]+'), lambda w: w <> '')"
+
+VOCABULARY_FREQUENCY = _WITH + f"""
+, toks AS (
+  SELECT language, row_number() OVER () AS rid, {_WORDS.format(col='text')} AS ws
+  FROM processed WHERE split = 'train'
+), exploded AS (SELECT language, rid, unnest(ws) AS word FROM toks)
+SELECT language, word, count(*) AS occurrences, count(DISTINCT rid) AS num_utterances
+FROM exploded GROUP BY language, word"""
+
+OOV_RATE = _WITH + f"""
+, toks AS (SELECT language, split, {_WORDS.format(col='text')} AS ws FROM processed),
+tokens_ AS (SELECT language, split, unnest(ws) AS word FROM toks),
+vocab AS (SELECT DISTINCT language, word FROM tokens_ WHERE split = 'train'),
+ev AS (
+  SELECT t.language, t.split, t.word, v.word IS NULL AS oov
+  FROM tokens_ t LEFT JOIN vocab v ON v.language = t.language AND v.word = t.word
+  WHERE t.split IN ('validation', 'test')
+),
+agg AS (
+  SELECT language, split, count(*) AS tokens, count(*) FILTER (oov) AS oov_tokens,
+         count(DISTINCT word) AS distinct_words, count(DISTINCT word) FILTER (oov) AS oov_distinct
+  FROM ev GROUP BY language, split
+),
+groups AS (SELECT DISTINCT language, split FROM processed WHERE split IN ('validation', 'test'))
+SELECT g.language, g.split, coalesce(tokens, 0) AS tokens, coalesce(oov_tokens, 0) AS oov_tokens,
+       coalesce(distinct_words, 0) AS distinct_words, coalesce(oov_distinct, 0) AS oov_distinct,
+       oov_tokens / nullif(tokens, 0) AS oov_rate
+FROM groups g LEFT JOIN agg a ON a.language = g.language AND a.split = g.split"""
+
+CHARACTER_INVENTORY = _WITH + """
+, rows_ AS (SELECT language, text, row_number() OVER () AS rid FROM processed),
+chars AS (SELECT language, rid, unnest(string_split(text, '')) AS ch FROM rows_)
+SELECT language, unicode(ch)::INTEGER AS code_point, count(*) AS occurrences, count(DISTINCT rid) AS num_utterances
+FROM chars GROUP BY language, unicode(ch)"""
+
+SCRIPT_MISMATCH_ROWS = _WITH + """
+, chars AS (SELECT audio_path, text, language, split, unnest(string_split(text, '')) AS ch FROM processed),
+marked AS (
+  SELECT *, regexp_matches(ch, '^[\\p{L}\\p{M}]$') AS is_letter,
+         CASE language WHEN 'hi' THEN unicode(ch) BETWEEN 2304 AND 2431
+                       WHEN 'te' THEN unicode(ch) BETWEEN 3072 AND 3199
+                       WHEN 'en' THEN unicode(ch) <= 591 OR unicode(ch) BETWEEN 768 AND 879 END AS in_block
+  FROM chars
+),
+counted AS (
+  SELECT audio_path, text, language, split, count(*) FILTER (is_letter) AS letters,
+         count(*) FILTER (is_letter AND NOT in_block) AS foreign_letters
+  FROM marked GROUP BY audio_path, text, language, split
+)
+SELECT * FROM counted WHERE letters > 0 AND foreign_letters * 2 > letters"""
+
+LABEL_MANIFEST_CONSISTENCY = _WITH + """
+SELECT t.example_id, t.audio_path, t.split,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM manifest_rows m WHERE m.audio_path = t.audio_path) THEN 'no_clip'
+            WHEN NOT EXISTS (SELECT 1 FROM processed p WHERE p.audio_path = t.audio_path) THEN 'rejected'
+            ELSE 'other_split' END AS reason
+FROM token_labels t
+WHERE NOT EXISTS (SELECT 1 FROM processed p WHERE p.audio_path = t.audio_path AND p.split = t.split)"""
+
+_COLLATED = """
+ranked AS (
+  SELECT split, example_id, labels, row_number() OVER (PARTITION BY split ORDER BY example_id) - 1 AS r
+  FROM token_labels WHERE split IN ('train', 'validation')
+),
+padded AS (
+  SELECT split, example_id, r // 4 AS batch_id, (r % 4)::INTEGER AS slot,
+         list_concat(labels, list_transform(range(max(len(labels)) OVER (PARTITION BY split, r // 4) - len(labels)),
+                                            lambda i: -100)) AS p
+  FROM ranked
+),
+flagged AS (
+  SELECT *, bool_and(coalesce(p[1] = 1, false)) OVER (PARTITION BY split, batch_id) AS stripped FROM padded
+),
+collated AS (
+  SELECT split, example_id, batch_id, slot, stripped, CASE WHEN stripped THEN p[2:] ELSE p END AS labels
+  FROM flagged
+)"""
+
+COLLATE_LABEL_BATCHES = "WITH" + _COLLATED + """
+SELECT example_id, batch_id, slot, labels FROM collated WHERE split = 'train'"""
+
+LABEL_PADDING_WASTE = "WITH" + _COLLATED + """
+SELECT split, count(DISTINCT batch_id) AS num_batches, sum(len(labels)) AS positions,
+       sum(len(list_filter(labels, lambda x: x = -100))) AS pad_positions,
+       sum(len(list_filter(labels, lambda x: x = -100))) / sum(len(labels)) AS pad_fraction,
+       count(DISTINCT batch_id) FILTER (stripped) AS stripped_batches
+FROM collated GROUP BY split"""
+
+ATTACH_AUDIO_BYTES = """
+SELECT m.audio_path, m.text, m.language, m.split, m.speaker_id, m.source, m.recorded_at, m.batch_file,
+       m.received_at, c.length, c.content
+FROM manifest_rows m LEFT JOIN clip_audio c ON c.audio_path = m.audio_path"""
+
+SMOKE_RUN_SUMMARY = _WITH + """
+, g AS (
+  SELECT language, split, count(*) AS num_samples,
+         round(sum(round(duration_seconds::DECIMAL(18, 6), 3)) / 3600, 6)::DOUBLE AS hours
+  FROM processed GROUP BY language, split
+)
+SELECT coalesce(sum(num_samples), 0)::BIGINT AS valid_samples,
+       list(struct_pack(language := language, split := split, num_samples := num_samples, hours := hours)
+            ORDER BY language, split) AS stats
+FROM g"""
+
+_TEST = _SCORED + ", t AS (SELECT * FROM scored WHERE split = 'test')\n"
+
+WORST_UTTERANCES = _TEST + """
+, ranked AS (
+  SELECT *, word_edits / ref_words AS wer,
+         row_number() OVER (PARTITION BY run_id ORDER BY word_edits / ref_words DESC, word_edits DESC,
+                            audio_path, text, language) AS rank
+  FROM t WHERE ref_words > 0
+)
+SELECT run_id, rank::INTEGER AS rank, audio_path, text, language, prediction, word_edits, ref_words, wer
+FROM ranked WHERE rank <= 20"""
+
+WER_BY_SOURCE = _TEST + """
+SELECT run_id, source, count(*) AS num_samples, sum(word_edits) AS word_edits, sum(ref_words) AS ref_words,
+       sum(char_edits) AS char_edits, sum(ref_chars) AS ref_chars,
+       sum(word_edits) / nullif(sum(ref_words), 0) AS wer, sum(char_edits) / nullif(sum(ref_chars), 0) AS cer
+FROM t GROUP BY run_id, source"""
+
+WER_BY_DURATION_BUCKET = _TEST + """
+, banded AS (
+  SELECT *, CASE WHEN duration_seconds >= 0.5 AND duration_seconds < 2 THEN '0.5-2'
+                 WHEN duration_seconds >= 2 AND duration_seconds < 5 THEN '2-5'
+                 WHEN duration_seconds >= 5 AND duration_seconds < 10 THEN '5-10'
+                 WHEN duration_seconds >= 10 AND duration_seconds < 20 THEN '10-20'
+                 WHEN duration_seconds >= 20 AND duration_seconds <= 30 THEN '20-30' END AS band
+  FROM t
+)
+SELECT run_id, band, count(*) AS num_samples, sum(word_edits) AS word_edits, sum(ref_words) AS ref_words,
+       sum(word_edits) / nullif(sum(ref_words), 0) AS wer
+FROM banded GROUP BY run_id, band"""
+
+RUN_PAIR_COMPARISON = _TEST + """
+, present AS (SELECT DISTINCT run_id FROM hypotheses),
+links AS (
+  SELECT run_id, baseline_run_id FROM asr_runs
+  WHERE baseline_run_id IS NOT NULL AND run_id IN (SELECT run_id FROM present)
+    AND baseline_run_id IN (SELECT run_id FROM present)
+),
+matched AS (
+  SELECT l.run_id, l.baseline_run_id, a.word_edits AS e, b.word_edits AS be
+  FROM links l JOIN t a ON a.run_id = l.run_id
+  JOIN t b ON b.run_id = l.baseline_run_id AND b.audio_path = a.audio_path AND b.text = a.text
+          AND b.language = a.language AND b.split = a.split
+)
+SELECT l.run_id, l.baseline_run_id, count(m.e) AS num_samples, count(*) FILTER (m.e < m.be) AS better,
+       count(*) FILTER (m.e > m.be) AS worse, count(*) FILTER (m.e = m.be) AS equal
+FROM links l LEFT JOIN matched m ON m.run_id = l.run_id GROUP BY l.run_id, l.baseline_run_id"""
+
+RELATIVE_WER_IMPROVEMENT = _TEST + """
+, bd AS (
+  SELECT run_id, coalesce(language, 'all') AS language, sum(word_edits) / nullif(sum(ref_words), 0) AS wer
+  FROM t GROUP BY GROUPING SETS ((run_id, language), (run_id))
+)
+SELECT r.run_id, r.baseline_run_id, a.language, a.wer, b.wer AS baseline_wer,
+       CASE WHEN b.wer <> 0 THEN (b.wer - a.wer) / b.wer * 100 END AS relative_improvement
+FROM asr_runs r JOIN bd a ON a.run_id = r.run_id JOIN bd b ON b.run_id = r.baseline_run_id AND b.language = a.language
+WHERE r.baseline_run_id IS NOT NULL"""
+
+RESULTS_TABLE = _TEST + """
+, o AS (
+  SELECT run_id,
+         sum(word_edits) FILTER (language = 'te') / nullif(sum(ref_words) FILTER (language = 'te'), 0) * 100 AS telugu_wer,
+         sum(word_edits) FILTER (language = 'hi') / nullif(sum(ref_words) FILTER (language = 'hi'), 0) * 100 AS hindi_wer,
+         sum(word_edits) FILTER (language = 'en') / nullif(sum(ref_words) FILTER (language = 'en'), 0) * 100 AS english_wer,
+         sum(word_edits) / nullif(sum(ref_words), 0) * 100 AS overall_wer,
+         sum(char_edits) / nullif(sum(ref_chars), 0) * 100 AS overall_cer
+  FROM t GROUP BY run_id
+),
+hours AS (SELECT coalesce(sum(duration_seconds), 0) / 3600 AS h FROM processed)
+SELECT r.run_id, r.model, r.method,
+       CASE WHEN r.method = 'zero-shot' THEN 0.0 ELSE (SELECT h FROM hours) END AS dataset_hours,
+       o.telugu_wer, o.hindi_wer, o.english_wer, o.overall_wer, o.overall_cer,
+       CASE WHEN b.overall_wer <> 0 THEN (b.overall_wer - o.overall_wer) / b.overall_wer * 100 END
+         AS relative_wer_improvement,
+       r.training_hours, r.gpu_memory_gb
+FROM asr_runs r LEFT JOIN o ON o.run_id = r.run_id LEFT JOIN o b ON b.run_id = r.baseline_run_id"""
+
+HALLUCINATION_REPORT = _SCORED + f"""
+, h AS (SELECT * FROM scored WHERE hyp_words > 2.0 * ref_words + 10),
+hw AS (SELECT run_id, audio_path, text, language, split, {_WORDS.format(col='prediction')} AS ws FROM h),
+pos AS (
+  SELECT run_id, audio_path, text, language, split, unnest(ws) AS w, unnest(range(1, len(ws) + 1)) AS i FROM hw
+),
+islands AS (
+  SELECT *, i - row_number() OVER (PARTITION BY run_id, audio_path, text, language, split, w ORDER BY i) AS grp
+  FROM pos
+),
+runs_ AS (
+  SELECT run_id, audio_path, text, language, split, max(n) AS max_repeat
+  FROM (SELECT run_id, audio_path, text, language, split, w, grp, count(*) AS n FROM islands
+        GROUP BY run_id, audio_path, text, language, split, w, grp)
+  GROUP BY run_id, audio_path, text, language, split
+)
+SELECT h.run_id, h.audio_path, h.text, h.language, h.split, h.ref_words, h.hyp_words,
+       coalesce(r.max_repeat, 0) AS max_repeat
+FROM h LEFT JOIN runs_ r ON r.run_id = h.run_id AND r.audio_path = h.audio_path AND r.text = h.text
+                       AND r.language = h.language AND r.split = h.split"""
