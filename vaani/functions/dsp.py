@@ -42,33 +42,34 @@ def _polyphase(source_rate: int, target_rate: int, zero_crossings: int, beta: fl
     span = int(math.ceil(half_width))
     offsets = np.arange(-span, span + 1)
     frac = np.arange(up) / up
-    table = _kaiser_sinc(frac[:, None] - offsets[None, :], cutoff, half_width, beta)
+    table = _kaiser_sinc(frac[:, None] - offsets[None, :], cutoff, half_width, beta).astype(np.float32)
     return up, down, span, offsets, table
 
 
 def resample(x: np.ndarray, source_rate: int, target_rate: int = SAMPLE_RATE,
-             zero_crossings: int = 16, beta: float = 8.6, block: int = 16384) -> np.ndarray:
+             zero_crossings: int = 16, beta: float = 8.6, block: int = 4096) -> np.ndarray:
     """Band-limited rate conversion by windowed-sinc interpolation.
 
     The output has ceil(len(x) * target / source) samples; output j sits at
     input position j * source / target. When lowering the rate the kernel's
     cutoff moves down to the new Nyquist frequency, which suppresses
     aliasing. Kernels depend only on the output phase, so they are tabulated
-    once per rate pair. Equal rates return the input unchanged.
+    once per rate pair; taps are applied in float32, in blocks that stay in
+    cache. Equal rates return the input unchanged.
     """
-    x = np.asarray(x, dtype=np.float64)
+    x = np.asarray(x, dtype=np.float32)
     if source_rate == target_rate or x.size == 0:
-        return x.astype(np.float32)
+        return x.copy()
     up, down, span, offsets, table = _polyphase(source_rate, target_rate, zero_crossings, beta)
     n_out = -(-x.size * target_rate // source_rate)
-    padded = np.concatenate([np.zeros(span + 1), x, np.zeros(span + 2)])
-    out = np.empty(n_out, dtype=np.float64)
+    padded = np.concatenate([np.zeros(span + 1, np.float32), x, np.zeros(span + 2, np.float32)])
+    out = np.empty(n_out, dtype=np.float32)
     for start in range(0, n_out, block):
         j = np.arange(start, min(n_out, start + block), dtype=np.int64)
         base, phase = np.divmod(j * down, up)
         idx = base[:, None] + offsets[None, :] + (span + 1)
         out[start:start + j.size] = np.einsum("ij,ij->i", padded[idx], table[phase])
-    return out.astype(np.float32)
+    return out
 
 
 def _hz_to_mel(f: np.ndarray) -> np.ndarray:
@@ -105,19 +106,24 @@ def _hann(n: int) -> np.ndarray:
 def log_mel(x: np.ndarray, n_mels: int = N_MELS, seconds: int = SEGMENT_SECONDS) -> np.ndarray:
     """Log-mel spectrogram of a 16 kHz clip padded or cut to ``seconds``.
 
-    Returns float32 of shape (n_mels, seconds * 100).
+    Returns float32 of shape (n_mels, seconds * 100). Frames that lie wholly
+    in the zero padding have zero power, so their spectra are not computed;
+    they take the log floor directly, which gives the same values.
     """
     n = SAMPLE_RATE * seconds
     audio = np.zeros(n, dtype=np.float64)
     x = np.asarray(x, dtype=np.float64)[:n]
     audio[: x.size] = x
     padded = np.pad(audio, N_FFT // 2, mode="reflect")
-    n_frames = 1 + (padded.size - N_FFT) // HOP
-    frames = np.lib.stride_tricks.as_strided(
-        padded, shape=(n_frames, N_FFT), strides=(padded.strides[0] * HOP, padded.strides[0]))
-    spectrum = np.fft.rfft(frames * _hann(N_FFT), axis=1)
-    power = (spectrum.real ** 2 + spectrum.imag ** 2)[:-1]
-    mel = mel_filters(n_mels) @ power.T
-    logged = np.log10(np.maximum(mel, 1e-10))
+    n_frames = (padded.size - N_FFT) // HOP
+    nonzero = np.flatnonzero(padded)
+    live = 0 if nonzero.size == 0 else min(n_frames, int(nonzero[-1]) // HOP + 1)
+    logged = np.full((n_mels, n_frames), -10.0)
+    if live:
+        frames = np.lib.stride_tricks.as_strided(
+            padded, shape=(live, N_FFT), strides=(padded.strides[0] * HOP, padded.strides[0]))
+        spectrum = np.fft.rfft(frames * _hann(N_FFT), axis=1)
+        power = spectrum.real ** 2 + spectrum.imag ** 2
+        logged[:, :live] = np.log10(np.maximum(mel_filters(n_mels) @ power.T, 1e-10))
     logged = np.maximum(logged, logged.max() - 8.0)
     return ((logged + 4.0) / 4.0).astype(np.float32)

@@ -20,21 +20,21 @@ from vaani.sources import tables as io
 
 
 def clip_probes(spark: SparkSession, root: str) -> DataFrame:
-    """Duration, rate and channels of every clip under ``root``, probed once.
-
-    Probing reads every clip's bytes, the costliest step of most jobs. The
-    narrow result (one short row per clip) is checkpointed to the shared
-    checkpoint folder, so a job that uses the processed manifest in several
-    branches reads the audio once, and a lost executor does not send the
-    job back to the clip bytes.
-    """
-    return P.probe_clips(io.read_clip_audio(spark, root)).checkpoint()
+    """Duration, rate and channels of every clip under ``root``."""
+    return P.probe_clips(io.read_clip_audio(spark, root))
 
 
 def processed_manifest(spark: SparkSession, root: str,
                        config: PreprocessConfig | None = None) -> DataFrame:
-    """The processed manifest, computed lazily from the raw tables."""
-    return M.preprocess(io.read_manifest_rows(spark, root), clip_probes(spark, root), config)
+    """The processed manifest, computed once per job.
+
+    Probing reads every clip's bytes, the costliest step of most jobs. The
+    result (manifest-sized, no audio) is checkpointed to the shared
+    checkpoint folder, so a job that uses it in several branches cleans,
+    deduplicates and probes once, and a lost executor never sends the job
+    back to the clip bytes.
+    """
+    return M.preprocess(io.read_manifest_rows(spark, root), clip_probes(spark, root), config).checkpoint()
 
 
 def run_preprocess(spark: SparkSession, manifest: DataFrame, clips: DataFrame, output_path: str,

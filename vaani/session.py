@@ -13,7 +13,10 @@ from pyspark.sql import SparkSession
 
 # Settings every job in this package relies on: UTC wall clock for day
 # boundaries, adaptive execution for join strategy and skew, Arrow batches
-# small enough that a batch of decoded clips fits in a Python worker.
+# small enough that a batch of decoded clips fits in a Python worker, and a
+# 1 MiB floor on file splits: audio jobs spend far more time per byte than
+# text jobs, so a small clip table should still spread over every core
+# (large tables keep splitting at spark.sql.files.maxPartitionBytes).
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,6 +24,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.files.openCostInBytes": "1048576",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
