@@ -24,17 +24,19 @@ def clip_probes(spark: SparkSession, root: str) -> DataFrame:
     return P.probe_clips(io.read_clip_audio(spark, root))
 
 
-def processed_manifest(spark: SparkSession, root: str,
-                       config: PreprocessConfig | None = None) -> DataFrame:
-    """The processed manifest, computed once per job.
-
-    Probing reads every clip's bytes, the costliest step of most jobs. The
-    result (manifest-sized, no audio) is checkpointed to the shared
-    checkpoint folder, so a job that uses it in several branches cleans,
-    deduplicates and probes once, and a lost executor never sends the job
-    back to the clip bytes.
+def processed_manifest(spark: SparkSession, root: str, config: PreprocessConfig | None = None,
+                       reuse: bool = False) -> DataFrame:
+    """The processed manifest.
+
+    Probing reads every clip's bytes, the costliest step of most jobs. A
+    job that uses the result in several plan branches passes ``reuse``: the
+    result (manifest-sized, no audio) is then checkpointed to the shared
+    checkpoint folder, so cleaning, dedup and probing run once, and a lost
+    executor never sends the job back to the clip bytes. Single-branch jobs
+    stay one lazy plan, which already probes each clip once.
     """
-    return M.preprocess(io.read_manifest_rows(spark, root), clip_probes(spark, root), config).checkpoint()
+    processed = M.preprocess(io.read_manifest_rows(spark, root), clip_probes(spark, root), config)
+    return processed.checkpoint() if reuse else processed
 
 
 def run_preprocess(spark: SparkSession, manifest: DataFrame, clips: DataFrame, output_path: str,
@@ -137,7 +139,7 @@ def dataset_hours_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def speaker_hours(spark: SparkSession, root: str) -> DataFrame:
-    return S.speaker_hours(processed_manifest(spark, root))
+    return S.speaker_hours(processed_manifest(spark, root, reuse=True))
 
 
 def top_speakers_by_hours(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -174,7 +176,7 @@ def vocabulary_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def oov_rate(spark: SparkSession, root: str) -> DataFrame:
-    return T.oov_rate(processed_manifest(spark, root))
+    return T.oov_rate(processed_manifest(spark, root, reuse=True))
 
 
 def character_inventory(spark: SparkSession, root: str) -> DataFrame:

@@ -19,10 +19,13 @@ from vaani.sources import tables as io
 EVAL_SPLITS = ("validation", "test")
 
 
-def scored_pairs(spark: SparkSession, root: str, splits: tuple[str, ...] = EVAL_SPLITS) -> DataFrame:
+def scored_pairs(spark: SparkSession, root: str, splits: tuple[str, ...] = EVAL_SPLITS,
+                 reuse: bool = False) -> DataFrame:
     """Per-utterance edit counts for every run and reference of ``splits``,
-    carrying speaker, source and duration of the reference row."""
-    refs = processed_manifest(spark, root).where(F.col("split").isin(list(splits)))
+    carrying speaker, source and duration of the reference row. ``reuse``
+    checkpoints the processed manifest for jobs that read the counts in
+    several branches."""
+    refs = processed_manifest(spark, root, reuse=reuse).where(F.col("split").isin(list(splits)))
     return SC.utterance_errors(SC.pair_predictions(refs, io.read_hypotheses(spark, root)))
 
 
@@ -52,13 +55,13 @@ def language_error_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 def relative_wer_improvement(spark: SparkSession, root: str) -> DataFrame:
     """Percent test WER improvement over each run's baseline, per language."""
-    breakdown = SC.language_breakdown(scored_pairs(spark, root, ("test",)))
+    breakdown = SC.language_breakdown(scored_pairs(spark, root, ("test",), reuse=True))
     return SC.relative_improvement(breakdown, io.read_runs(spark, root))
 
 
 def results_table(spark: SparkSession, root: str) -> DataFrame:
     """The experiment results table, also written as CSV with a header."""
-    processed = processed_manifest(spark, root)
+    processed = processed_manifest(spark, root, reuse=True)
     refs = processed.where(F.col("split") == "test")
     errors = SC.utterance_errors(SC.pair_predictions(refs, io.read_hypotheses(spark, root)))
     table = SC.results_table(errors, io.read_runs(spark, root), processed)
@@ -85,7 +88,7 @@ def wer_by_duration_bucket(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_pair_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return SC.run_pair_comparison(scored_pairs(spark, root, ("test",)), io.read_runs(spark, root),
+    return SC.run_pair_comparison(scored_pairs(spark, root, ("test",), reuse=True), io.read_runs(spark, root),
                                   io.read_hypotheses(spark, root))
 
 
@@ -100,4 +103,4 @@ def empty_prediction_report(spark: SparkSession, root: str) -> DataFrame:
 
 def bootstrap_wer_interval(spark: SparkSession, root: str, replicates: int = 1000) -> DataFrame:
     """95% bootstrap interval of each run's test WER."""
-    return SC.bootstrap_wer(scored_pairs(spark, root, ("test",)), replicates)
+    return SC.bootstrap_wer(scored_pairs(spark, root, ("test",), reuse=True), replicates)

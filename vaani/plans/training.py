@@ -35,7 +35,7 @@ def label_padding_waste(spark: SparkSession, root: str, batch_size: int = 4) ->
 def label_manifest_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Token label examples that no longer match the processed manifest."""
     return L.stale_labels(io.read_token_labels(spark, root), io.read_manifest_rows(spark, root),
-                          processed_manifest(spark, root))
+                          processed_manifest(spark, root, reuse=True))
 
 
 def tokenize_transcripts(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +61,7 @@ def prepare_training_examples(spark: SparkSession, root: str, split: str = "trai
     clip; the two meet on audio_path. Only the key, features and labels are
     kept.
     """
-    rows = processed_manifest(spark, root).where(F.col("split") == split)
+    rows = processed_manifest(spark, root, reuse=True).where(F.col("split") == split)
     if max_samples:
         rows = rows.orderBy("audio_path", "text", "language").limit(max_samples)
     labelled = rows.select("audio_path", utterance_id().alias("utterance_id"), L.tokenize("text").alias("labels"))
@@ -83,8 +83,12 @@ def evaluate_split_with_model(spark: SparkSession, root: str, split: str = "test
                               model_factory: I.ModelFactory = I.EnergySegmentModel,
                               run_id: str = "energy_segments") -> DataFrame:
     """Transcribe one split with the supplied model and score it:
-    split, num_samples, wer, cer."""
-    refs = processed_manifest(spark, root).where(F.col("split") == split)
-    preds = I.transcribe(I.clips_for(refs, io.read_clip_audio(spark, root)), model_factory, run_id)
+    split, num_samples, wer, cer.
+
+    Predictions (one short row per clip) are checkpointed before pairing,
+    so the model runs once per clip even though pairing reads them twice.
+    """
+    refs = processed_manifest(spark, root, reuse=True).where(F.col("split") == split)
+    preds = I.transcribe(I.clips_for(refs, io.read_clip_audio(spark, root)), model_factory, run_id).checkpoint()
     pairs = SC.pair_predictions(refs, preds)
     return I.evaluation_summary(SC.utterance_errors(pairs))
