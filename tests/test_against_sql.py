@@ -90,3 +90,21 @@ def duck(root):
 def test_job_matches_sql(spark, root, duck, name):
     job, sql = CASES[name]
     assert _rows(job(spark, root).collect()) == _rows(duck.sql(sql).fetchall())
+
+
+KEYED = {
+    "preprocess_manifest": (corpus.preprocess_manifest, reference_sql.PREPROCESS_MANIFEST_KEYS,
+                            ["audio_path", "text", "language", "split", "duration_seconds"]),
+    "normalize_manifest": (corpus.normalize_manifest, reference_sql.NORMALIZE_MANIFEST_KEYS,
+                           ["audio_path", "text", "language", "split"]),
+    "select_split_rows": (corpus.select_split_rows, reference_sql.SELECT_SPLIT_ROWS_KEYS,
+                          ["audio_path", "text", "language", "split", "duration_seconds"]),
+    "tokenize_transcripts": (training.tokenize_transcripts, reference_sql.PROCESSED_KEYS,
+                             ["audio_path", "text", "language", "split"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(KEYED))
+def test_job_keys_match_sql(spark, root, duck, name):
+    job, sql, cols = KEYED[name]
+    assert _rows(job(spark, root).select(*cols).collect()) == _rows(duck.sql(sql).fetchall())

@@ -530,3 +530,14 @@ SELECT h.run_id, h.audio_path, h.text, h.language, h.split, h.ref_words, h.hyp_w
        coalesce(r.max_repeat, 0) AS max_repeat
 FROM h LEFT JOIN runs_ r ON r.run_id = h.run_id AND r.audio_path = h.audio_path AND r.text = h.text
                        AND r.language = h.language AND r.split = h.split"""
+
+# Jobs whose non-key columns may come from any copy of a key are stated by
+# their keys (and durations) only.
+NORMALIZE_MANIFEST_KEYS = _WITH + """
+SELECT DISTINCT audio_path, text, language, split FROM cleaned"""
+
+SELECT_SPLIT_ROWS_KEYS = _WITH + """
+SELECT audio_path, text, language, split, duration_seconds FROM processed WHERE split = 'test'"""
+
+PROCESSED_KEYS = _WITH + """
+SELECT audio_path, text, language, split FROM processed"""
