@@ -127,62 +127,77 @@ def manifest_batch_audit(spark: SparkSession, root: str, late_hours: float = 72.
 
 
 def split_leakage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Clips that occur in two or more splits, which leaks test audio into training."""
     return S.split_leakage_report(processed_manifest(spark, root))
 
 
 def speaker_split_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Speakers with rows in two or more splits, with rows per split, for speaker-disjoint evaluation."""
     return S.speaker_split_overlap(processed_manifest(spark, root))
 
 
 def dataset_hours_report(spark: SparkSession, root: str) -> DataFrame:
+    """Hours, clips and distinct speakers per language and split, per language and overall."""
     return S.dataset_hours_report(processed_manifest(spark, root))
 
 
 def speaker_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours and clips per speaker and language, with each speaker's share of the language."""
     return S.speaker_hours(processed_manifest(spark, root, reuse=True))
 
 
 def top_speakers_by_hours(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k speakers with the most hours per language, to cap over-represented voices."""
     return S.top_speakers_by_hours(processed_manifest(spark, root), k)
 
 
 def duration_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Clips and hours per language in one-second duration bins."""
     return S.duration_histogram(processed_manifest(spark, root))
 
 
 def duration_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile duration per language and split."""
     return S.duration_quantiles_approx(processed_manifest(spark, root))
 
 
 def distinct_speakers_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct speakers per language and split, cheap enough for every delivery."""
     return S.distinct_speakers_approx(processed_manifest(spark, root))
 
 
 def transcript_reuse(spark: SparkSession, root: str) -> DataFrame:
+    """Transcripts read for three or more distinct clips, and how they spread over splits."""
     return S.transcript_reuse(processed_manifest(spark, root))
 
 
 def speaking_rate_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose characters per second suggest misaligned audio or a truncated transcript."""
     return S.speaking_rate_outliers(processed_manifest(spark, root))
 
 
 def daily_intake_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Usable hours per UTC arrival day and language, keyed by each key's first arrival, with a running total."""
     keyed = M.first_arrivals(io.read_manifest_rows(spark, root), clip_probes(spark, root))
     return S.daily_intake_hours(keyed)
 
 
 def vocabulary_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Word occurrences and utterance counts per language in training transcripts."""
     return T.vocabulary_frequency(processed_manifest(spark, root))
 
 
 def oov_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of validation and test words never seen in the same language's training transcripts."""
     return T.oov_rate(processed_manifest(spark, root, reuse=True))
 
 
 def character_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Code-point counts per language, exposing stray scripts and invisible characters."""
     return T.character_inventory(processed_manifest(spark, root))
 
 
 def script_mismatch_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose letters are mostly outside the script block their language tag implies."""
     return T.script_mismatch_rows(processed_manifest(spark, root))
 

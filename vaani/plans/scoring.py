@@ -71,32 +71,39 @@ def results_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def worst_utterances(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The k test utterances with the highest WER per run, for listening review."""
     return SC.worst_utterances(scored_pairs(spark, root, ("test",)), k)
 
 
 def wer_by_speaker(spark: SparkSession, root: str) -> DataFrame:
+    """Test WER per run and speaker."""
     return SC.wer_by(scored_pairs(spark, root, ("test",)), "speaker_id")
 
 
 def wer_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Test WER and CER per run and recording source."""
     return SC.error_rates(scored_pairs(spark, root, ("test",)), ["run_id", "source"])
 
 
 def wer_by_duration_bucket(spark: SparkSession, root: str) -> DataFrame:
+    """Test WER per run and clip-length band."""
     banded = scored_pairs(spark, root, ("test",)).withColumn("band", SC.duration_band())
     return SC.wer_by(banded, "band")
 
 
 def run_pair_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Test utterances that got better, worse or stayed equal against each run's baseline."""
     return SC.run_pair_comparison(scored_pairs(spark, root, ("test",), reuse=True), io.read_runs(spark, root),
                                   io.read_hypotheses(spark, root))
 
 
 def hallucination_report(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions far longer than their reference, with the longest repeated-word run."""
     return SC.hallucinations(scored_pairs(spark, root))
 
 
 def empty_prediction_report(spark: SparkSession, root: str) -> DataFrame:
+    """References per run and split with no prediction row, a null one, or one without words."""
     refs = processed_manifest(spark, root).where(F.col("split").isin(list(EVAL_SPLITS)))
     return SC.empty_predictions(SC.pair_predictions(refs, io.read_hypotheses(spark, root)))
 

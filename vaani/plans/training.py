@@ -21,6 +21,7 @@ def collate_label_batches(spark: SparkSession, root: str, split: str = "train",
 
 
 def label_length_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Label lengths per split, with sequences over the generation cap or without the start id."""
     return L.label_length_stats(io.read_token_labels(spark, root))
 
 
@@ -50,6 +51,7 @@ def decode_token_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def utterance_id(cols=KEY_COLUMNS):
+    """A stable key for a manifest row: SHA-256 of its four key columns as JSON."""
     return F.sha2(F.to_json(F.struct(*cols)), 256)
 
 
@@ -72,7 +74,8 @@ def prepare_training_examples(spark: SparkSession, root: str, split: str = "trai
 
 
 def transcribe_clips(spark: SparkSession, root: str, split: str = "test",
-                     model_factory: I.ModelFactory = I.EnergySegmentModel, run_id: str = "energy_segments") -> DataFrame:
+                     model_factory: I.ModelFactory = I.EnergySegmentModel,
+                     run_id: str = "energy_segments") -> DataFrame:
     """Every clip of a split through the supplied model: one prediction per
     clip and run."""
     refs = processed_manifest(spark, root).where(F.col("split") == split)
