@@ -51,13 +51,18 @@ def read_manifest_csv(spark: SparkSession, path: str, multi_line: bool = False)
     """A manifest CSV with a header; every column stays a string.
 
     Standard quoting: fields in double quotes, embedded quotes doubled.
-    ``NA`` stays text. ``multi_line`` allows newlines inside quoted fields,
-    at the cost of reading each file in one task.
+    ``NA`` stays text. An empty unquoted field is null and a quoted empty
+    field is the empty string. ``multi_line`` allows newlines inside quoted
+    fields, at the cost of reading each file in one task.
     """
     return (spark.read
             .option("header", True)
             .option("quote", '"')
             .option("escape", '"')
+            # Unquoted empty fields come back as this token, so it must be
+            # one that never occurs in text (NUL); quoted empty fields then
+            # stay empty strings instead of also turning null.
+            .option("nullValue", "\u0000")
             .option("multiLine", multi_line)
             .option("inferSchema", False)
             .csv(path))
