@@ -70,3 +70,14 @@ def test_evaluate_with_a_supplied_model(spark, data_dir):
     got = training.evaluate_split_with_model(spark, root, model_factory=silent, run_id="silent").first()
     refs = training.processed_manifest(spark, root).where(F.col("split") == "test").count()
     assert (got.split, got.num_samples, got.wer, got.cer) == ("test", refs, 1.0, 1.0)
+
+
+def test_corpus_rates_as_fractions_and_percent(spark):
+    rows = [("a.wav", "hello world", "en", "test", "Hello world."), ("b.wav", "namaste duniya", "hi", "test", "namaste"),
+            ("c.wav", "a", "en", "test", "a b c")]
+    errors = _errors(spark, rows)
+    frac = SC.error_rates(errors, []).first()
+    pct = SC.error_rates(errors, [], percent=True).first()
+    assert (frac.word_edits, frac.ref_words, frac.char_edits, frac.ref_chars) == (5, 5, 13, 26)
+    assert frac.wer == pytest.approx(1.0) and pct.wer == pytest.approx(100.0)
+    assert pct.cer == pytest.approx(50.0)

@@ -87,13 +87,18 @@ def _sums() -> list[Column]:
             F.sum("ref_chars").cast("bigint").alias("ref_chars")]
 
 
-def _with_rates(df: DataFrame) -> DataFrame:
-    return df.withColumns({"wer": _rate("word_edits", "ref_words"), "cer": _rate("char_edits", "ref_chars")})
-
-
-def error_rates(errors: DataFrame, by: list[str]) -> DataFrame:
-    """Samples, summed counts, WER and CER per group."""
-    return _with_rates(errors.groupBy(*by).agg(*_sums()))
+def _with_rates(df: DataFrame, percent: bool = False) -> DataFrame:
+    scale = 100.0 if percent else 1.0
+    return df.withColumns({"wer": _rate("word_edits", "ref_words") * scale,
+                           "cer": _rate("char_edits", "ref_chars") * scale})
+
+
+def error_rates(errors: DataFrame, by: list[str], percent: bool = False) -> DataFrame:
+    """Samples, summed counts, WER and CER per group (``by`` may be empty
+    for corpus-wide rates). Rates are fractions, or percent with
+    ``percent``; a group without reference words gets null."""
+    grouped = errors.groupBy(*by) if by else errors.groupBy()
+    return _with_rates(grouped.agg(*_sums()), percent)
 
 
 def language_breakdown(errors: DataFrame) -> DataFrame:
