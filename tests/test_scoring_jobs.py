@@ -81,3 +81,14 @@ def test_corpus_rates_as_fractions_and_percent(spark):
     assert (frac.word_edits, frac.ref_words, frac.char_edits, frac.ref_chars) == (5, 5, 13, 26)
     assert frac.wer == pytest.approx(1.0) and pct.wer == pytest.approx(100.0)
     assert pct.cer == pytest.approx(50.0)
+
+
+def test_transcription_does_not_depend_on_partitioning(spark, data_dir):
+    from vaani.operators.inference import EnergySegmentModel, transcribe
+    from vaani.sources import tables as io
+
+    clips = io.read_clip_audio(spark, f"{data_dir}/sf0.01")
+    one = transcribe(clips.coalesce(1), EnergySegmentModel, "r", batch_size=3).collect()
+    many = transcribe(clips.repartition(5), EnergySegmentModel, "r", batch_size=8).collect()
+    assert sorted(map(tuple, one)) == sorted(map(tuple, many))
+    assert len(one) == clips.count()
