@@ -1,5 +1,9 @@
+import struct
+
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from vaani.functions import wav
 from wavgen import wav_bytes
@@ -58,3 +62,42 @@ def test_encode_round_trip_within_one_step():
     assert h["status"] == wav.OK and wav.frames_of(h) == 999 and h["sample_rate"] == 22050
     y = wav.decode_mono(b[h["data_offset"]:h["data_offset"] + h["present_bytes"]], "pcm16", 1, 2)
     assert np.abs(y - x).max() <= 1 / 32768
+
+
+_CHUNK_IDS = st.sampled_from([b"fmt ", b"data", b"LIST", b"junk", b"fact"])
+
+
+@st.composite
+def riff_like(draw):
+    """Byte strings shaped like WAV files: random chunks, sizes that may
+    overrun the file, and optional truncation or junk (made up for the test)."""
+    body = b"WAVE"
+    for _ in range(draw(st.integers(0, 5))):
+        cid = draw(_CHUNK_IDS)
+        if cid == b"fmt ":
+            payload = struct.pack("<HHIIHH", draw(st.sampled_from([1, 3, 0xFFFE])), draw(st.integers(0, 3)),
+                                      draw(st.integers(0, 48000)), 0, draw(st.integers(0, 8)),
+                                      draw(st.sampled_from([8, 16, 24, 32])))
+        else:
+            payload = draw(st.binary(max_size=40))
+        declared = len(payload) + draw(st.integers(-2, 3)) * draw(st.integers(0, 1))
+        body += cid + struct.pack("<I", max(declared, 0)) + payload + (b"\x00" if len(payload) % 2 else b"")
+    blob = b"RIFF" + struct.pack("<I", len(body)) + body
+    if draw(st.booleans()):
+        blob = blob[: draw(st.integers(0, len(blob)))]
+    if draw(st.integers(0, 9)) == 0:
+        blob = draw(st.binary(max_size=64))
+    return blob
+
+
+@settings(max_examples=400, deadline=None)
+@given(riff_like(), st.integers(0, 200))
+def test_prefix_walk_agrees_with_full_walk(blob, k):
+    full = wav.walk_header(blob, len(blob))
+    assert full["status"] != wav.NEED_MORE
+    part = wav.walk_header(blob[:k], len(blob))
+    if part["status"] != wav.NEED_MORE:
+        assert part == full
+    if full["status"] == wav.OK:
+        assert 0 <= full["present_bytes"] <= full["declared_bytes"]
+        assert full["data_offset"] + full["present_bytes"] <= len(blob)
