@@ -51,7 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        context = _context(spark)
+        root = context.getCheckpointDir() if context is not None else None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
@@ -66,6 +67,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 _SHIPPED: set[str] = set()
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions that do not expose one
+    (Spark Connect), where the server's own settings apply."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
@@ -73,8 +83,8 @@ def ship_package(spark: SparkSession) -> None:
     zipped on the driver once per application and handed to Spark's file
     distribution with ``addPyFile``.
     """
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    sc = _context(spark)
+    if sc is None or sc.applicationId in _SHIPPED:
         return
     import importlib.util
     import os
