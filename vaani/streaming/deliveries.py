@@ -58,9 +58,8 @@ def apply_deliveries(spark: SparkSession, manifest_rows: DataFrame, probes: Data
     per_key = (rows.groupBy(*KEY_COLUMNS, "seq")
                .agg(F.max_by(F.struct(*[c for c in values if c != "seq"]), F.col("received_at")).alias("_r")))
     per_key = per_key.select(*KEY_COLUMNS, "seq", *[F.col("_r")[c].alias(c) for c in values if c != "seq"])
-    kept = M.attach_durations(per_key.drop("seq"), probes).join(
-        per_key.select(*KEY_COLUMNS, "seq"), list(KEY_COLUMNS))
-    kept = kept.transform(lambda d: M.filter_duration(d, cfg.min_duration_seconds, cfg.max_duration_seconds))
+    kept = M.attach_durations(per_key, probes).transform(
+        lambda d: M.filter_duration(d, cfg.min_duration_seconds, cfg.max_duration_seconds))
     (kept.withColumnRenamed("seq", "batch").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(data_path))
     ordered.select("batch_file", "seq").write.mode("append").parquet(log_path)
