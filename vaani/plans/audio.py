@@ -73,5 +73,5 @@ def normalize_audio_files(spark: SparkSession, root: str) -> DataFrame:
     folder = scratch_path(spark, "normalized_wav")
     written = A.write_wav_files(encoded, folder)
     table = scratch_path(spark, "normalized_wav_index")
-    sinks.write_processed(written, table)
+    written.write.mode("overwrite").parquet(table)
     return spark.read.parquet(table)
