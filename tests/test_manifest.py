@@ -2,6 +2,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vaani.config import PreprocessConfig
 from vaani.operators import manifest as M
@@ -80,3 +81,18 @@ def test_custom_limits(spark, clips):
     cfg = PreprocessConfig.from_mapping({"allowed_languages": ["ta"], "max_duration_seconds": 40})
     rows = [row(path="e.wav", lang="ta")]
     assert M.preprocess(spark.createDataFrame(rows, MANIFEST), P.probe_clips(clips), cfg).count() == 1
+
+
+def test_utc_days_ignore_the_session_time_zone(spark):
+    from vaani.functions.time import utc_date
+
+    # 2026-01-01 23:30 UTC and 2026-01-02 00:30 UTC, as epoch microseconds.
+    df = spark.createDataFrame([(1767310200000000,), (1767313800000000,)], "us long")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            days = [r[0] for r in df.select(utc_date(F.timestamp_micros("us"))).orderBy("us").collect()]
+            assert days == [dt.date(2026, 1, 1), dt.date(2026, 1, 2)], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

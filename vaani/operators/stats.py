@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaani.config import KEY_COLUMNS
+from vaani.functions.time import utc_date
 
 HOURS = 3600.0
 
@@ -173,7 +174,7 @@ def daily_intake_hours(keyed_first_seen: DataFrame) -> DataFrame:
     count is bounded by the calendar, not by the data.
     """
     daily = (keyed_first_seen
-             .groupBy(F.to_date("first_received_at").alias("day"), "language")
+             .groupBy(utc_date("first_received_at").alias("day"), "language")
              .agg(F.count(F.lit(1)).alias("num_samples"), _hours().alias("hours")))
     w = Window.partitionBy("language").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("cumulative_hours", F.sum("hours").over(w))

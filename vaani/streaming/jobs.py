@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vaani.config import KEY_COLUMNS, PreprocessConfig
+from vaani.functions.time import utc_date
 from vaani.operators import manifest as M
 from vaani.operators import probe as P
 from vaani.operators import scoring as SC
@@ -79,7 +80,7 @@ def intake_hours(manifest_stream: DataFrame, probes: DataFrame, table_path: str,
              .dropDuplicatesWithinWatermark(list(KEY_COLUMNS))
              .groupBy(F.window("recorded_at", "1 day").alias("w"), "language")
              .agg(F.count(F.lit(1)).alias("num_samples"), (F.sum("duration_seconds") / 3600.0).alias("hours"))
-             .select(F.to_date(F.col("w.start")).alias("day"), "language", "num_samples", "hours"))
+             .select(utc_date(F.col("w.start")).alias("day"), "language", "num_samples", "hours"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         changelog.write_batch(batch, table_path, batch_id)
