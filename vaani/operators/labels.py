@@ -38,9 +38,10 @@ def global_row_index(df: DataFrame, order_by: str, name: str = "rank",
     checkpoint folder so both uses see the same partitions and lineage is
     cut. No step gathers the rows into one task.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, order_by)
-              .sortWithinPartitions(order_by)
+    # Without an explicit count, adaptive execution may coalesce small range
+    # partitions; the ids are read after that, so they stay consistent.
+    ranged = df.repartitionByRange(partitions, order_by) if partitions else df.repartitionByRange(order_by)
+    ranged = (ranged.sortWithinPartitions(order_by)
               .withColumn("_pid", F.spark_partition_id())
               .checkpoint())
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
