@@ -270,8 +270,11 @@ def bootstrap_wer(errors: DataFrame, replicates: int = 1000, confidence: float =
     """
     test = errors.where(F.col("split") == split)
     rep = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate")
-    drawn = test.select("run_id", *KEY_COLUMNS, "word_edits", "ref_words", rep)
-    h = F.xxhash64("run_id", *KEY_COLUMNS, "replicate", F.lit(seed))
+    # The key is hashed once per utterance, so replicate rows carry a 64-bit
+    # id instead of the transcript text.
+    uid = F.xxhash64("run_id", *KEY_COLUMNS).alias("uid")
+    drawn = test.select("run_id", uid, "word_edits", "ref_words").select("*", rep)
+    h = F.xxhash64("uid", "replicate", F.lit(seed))
     u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
     weighted = drawn.withColumn("w", _poisson_weight(u))
     per_rep = (weighted.groupBy("run_id", "replicate")
