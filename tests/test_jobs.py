@@ -157,3 +157,23 @@ def test_training_examples_and_transcripts(spark, root):
     clips = corpus.select_split_rows(spark, root).select("audio_path").distinct().count()
     preds = training.transcribe_clips(spark, root).collect()
     assert len(preds) == clips == len({p.audio_path for p in preds})
+
+
+def test_clip_probe_table_agrees_with_probes_and_feeds_preprocessing(spark, root):
+    from vaani.operators import manifest as M
+    from vaani.sources import tables as io
+
+    table = audio.clip_probe_table(spark, root)
+    probes = {tuple(r) for r in audio.probe_clip_durations(spark, root).collect()}
+    assert {(r.audio_path, r.duration_seconds, r.sample_rate, r.channels) for r in table.collect()} == probes
+    inventory = {(r.encoding, r.sample_rate, r.channels): r.num_clips
+                 for r in audio.audio_format_inventory(spark, root).collect()}
+    counted = defaultdict(int)
+    for r in table.collect():
+        counted[(r.encoding, r.sample_rate, r.channels)] += 1
+    assert dict(counted) == inventory
+    from_table = M.preprocess(io.read_manifest_rows(spark, root), table).select(
+        "audio_path", "text", "language", "split", "duration_seconds")
+    direct = corpus.processed_manifest(spark, root).select("audio_path", "text", "language", "split",
+                                                          "duration_seconds")
+    assert sorted(map(tuple, from_table.collect())) == sorted(map(tuple, direct.collect()))

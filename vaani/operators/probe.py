@@ -147,3 +147,24 @@ def format_inventory(clips: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> Data
             .agg(F.count(F.lit(1)).alias("num_clips"),
                  F.sum("length").cast("bigint").alias("total_bytes"),
                  (F.coalesce(F.sum("duration_seconds"), F.lit(0.0)) / 3600.0).alias("hours")))
+
+
+def header_table(clips: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
+    """One narrow row per clip with everything later jobs need from its
+    header: audio_path, length, encoding, sample_rate, channels,
+    bits_per_sample, duration_seconds (-1.0 when unreadable), data_offset,
+    declared_bytes and present_bytes of the data chunk.
+    """
+    hdr = F.col("hdr")
+    readable = _readable(hdr)
+    return (with_header(clips.select("audio_path", "content"), prefix_bytes=prefix_bytes)
+            .select("audio_path",
+                    F.length("content").cast("bigint").alias("length"),
+                    encoding_column(hdr).alias("encoding"),
+                    F.when(readable, hdr["sample_rate"]).cast("int").alias("sample_rate"),
+                    F.when(readable, hdr["channels"]).cast("int").alias("channels"),
+                    F.when(readable, hdr["bits_per_sample"]).cast("int").alias("bits_per_sample"),
+                    duration_column(hdr).alias("duration_seconds"),
+                    F.when(readable, hdr["data_offset"]).cast("bigint").alias("data_offset"),
+                    F.when(hdr["saw_data"], hdr["declared_bytes"]).cast("bigint").alias("declared_bytes"),
+                    F.when(hdr["saw_data"], hdr["present_bytes"]).cast("bigint").alias("present_bytes")))

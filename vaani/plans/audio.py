@@ -16,6 +16,20 @@ def probe_clip_durations(spark: SparkSession, root: str) -> DataFrame:
     return P.probe_clips(io.read_clip_audio(spark, root))
 
 
+def clip_probe_table(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Every clip's header facts written once as a narrow Parquet table.
+
+    Reading headers means reading every clip's bytes; with this table,
+    preprocessing (``vaani.operators.manifest.preprocess`` takes any table
+    with audio_path and duration_seconds) and format reports read a few
+    columns instead of the audio. Written under the checkpoint folder
+    unless ``path`` is given, replacing earlier output.
+    """
+    out = path or scratch_path(spark, "clip_probe_table")
+    P.header_table(io.read_clip_audio(spark, root)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def audio_format_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Clips, bytes and hours per encoding, rate and channel count."""
     return P.format_inventory(io.read_clip_audio(spark, root))
