@@ -50,6 +50,7 @@ CASES = {
     "relative_wer_improvement": (scoring.relative_wer_improvement, duckdb_sql.RELATIVE_WER_IMPROVEMENT),
     "results_table": (scoring.results_table, duckdb_sql.RESULTS_TABLE),
     "hallucination_report": (scoring.hallucination_report, duckdb_sql.HALLUCINATION_REPORT),
+    "clip_probe_table": (audio.clip_probe_table, duckdb_sql.CLIP_PROBE_TABLE),
 }
 TABLES = ("manifest_rows", "clip_audio", "hypotheses", "asr_runs", "token_labels")
 

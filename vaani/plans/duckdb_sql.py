@@ -29,7 +29,7 @@ walk AS (
   SELECT audio_path, h, n, 0 AS step, 12::BIGINT AS pos,
          NULL::BIGINT AS format_tag, NULL::BIGINT AS channels, NULL::BIGINT AS sample_rate,
          NULL::BIGINT AS block_align, NULL::BIGINT AS bits,
-         NULL::BIGINT AS declared, NULL::BIGINT AS present, FALSE AS saw_data,
+         NULL::BIGINT AS declared, NULL::BIGINT AS present, NULL::BIGINT AS data_offset, FALSE AS saw_data,
          CASE WHEN n >= 12 AND substring(h, 1, 8) = '52494646' AND substring(h, 17, 8) = '57415645'
               THEN NULL ELSE 'not_riff' END AS status
   FROM hx
@@ -46,6 +46,7 @@ walk AS (
          CASE WHEN id = '666D7420' AND body + 16 <= n AND size >= 16 THEN {_le(_at('body + 14', 2), 2)} ELSE bits END,
          CASE WHEN id = '64617461' THEN size ELSE declared END,
          CASE WHEN id = '64617461' THEN greatest(0, least(size, n - body)) ELSE present END,
+         CASE WHEN id = '64617461' THEN body ELSE data_offset END,
          saw_data OR id = '64617461',
          CASE WHEN id = '666D7420' AND body + 16 > n THEN 'no_data'
               WHEN id = '666D7420' AND size < 16 THEN 'bad_fmt'
@@ -60,7 +61,7 @@ last_step AS (
   SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY audio_path ORDER BY step DESC) = 1
 ),
 clip_headers AS (
-  SELECT audio_path, n AS content_length, format_tag, bits, saw_data, declared, present,
+  SELECT audio_path, n AS content_length, format_tag, bits, saw_data, declared, present, data_offset,
          CASE WHEN status = 'ok' AND (coalesce(sample_rate, 0) = 0 OR coalesce(block_align, 0) = 0
                                        OR coalesce(channels, 0) = 0) THEN 'bad_fmt'
               ELSE coalesce(status, 'no_data') END AS status,
@@ -541,3 +542,17 @@ SELECT audio_path, text, language, split, duration_seconds FROM processed WHERE
 
 PROCESSED_KEYS = _WITH + """
 SELECT audio_path, text, language, split FROM processed"""
+
+CLIP_PROBE_TABLE = "WITH RECURSIVE " + CLIP_HEADERS_CTE.strip() + """
+SELECT audio_path, content_length AS length,
+       CASE WHEN status <> 'ok' THEN 'unreadable'
+            WHEN format_tag = 1 AND bits = 16 THEN 'pcm16'
+            WHEN format_tag = 3 AND bits = 32 THEN 'float32' ELSE 'other' END AS encoding,
+       CASE WHEN status = 'ok' THEN sample_rate::INTEGER END AS sample_rate,
+       CASE WHEN status = 'ok' THEN channels::INTEGER END AS channels,
+       CASE WHEN status = 'ok' THEN bits::INTEGER END AS bits_per_sample,
+       CASE WHEN status = 'ok' THEN (present // block_align) / sample_rate ELSE -1.0 END AS duration_seconds,
+       CASE WHEN status = 'ok' THEN data_offset END AS data_offset,
+       CASE WHEN saw_data THEN declared END AS declared_bytes,
+       CASE WHEN saw_data THEN present END AS present_bytes
+FROM clip_headers"""
