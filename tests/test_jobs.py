@@ -177,3 +177,19 @@ def test_clip_probe_table_agrees_with_probes_and_feeds_preprocessing(spark, root
     direct = corpus.processed_manifest(spark, root).select("audio_path", "text", "language", "split",
                                                           "duration_seconds")
     assert sorted(map(tuple, from_table.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_preprocessing_from_a_probe_table_reads_no_audio(spark, root):
+    from vaani.session import scratch_path
+
+    path = scratch_path(spark, "probe-table")
+    audio.clip_probe_table(spark, root, path)
+    from vaani.sources import tables as io
+
+    # No clip table is passed at all: durations must come from the probe table.
+    from_table = corpus.run_preprocess(spark, io.read_manifest_rows(spark, root), None,
+                                       scratch_path(spark, "processed"), probes=spark.read.parquet(path),
+                                       show_stats=False)
+    cols = ["audio_path", "text", "language", "split", "duration_seconds"]
+    assert sorted(map(tuple, from_table.select(*cols).collect())) == \
+        sorted(map(tuple, corpus.preprocess_manifest(spark, root).select(*cols).collect()))

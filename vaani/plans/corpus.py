@@ -39,16 +39,21 @@ def processed_manifest(spark: SparkSession, root: str, config: PreprocessConfig
     return processed.checkpoint() if reuse else processed
 
 
-def run_preprocess(spark: SparkSession, manifest: DataFrame, clips: DataFrame, output_path: str,
-                   config: PreprocessConfig | None = None, show_stats: bool = True) -> DataFrame:
+def run_preprocess(spark: SparkSession, manifest: DataFrame, clips: DataFrame | None, output_path: str,
+                   config: PreprocessConfig | None = None, show_stats: bool = True,
+                   probes: DataFrame | None = None) -> DataFrame:
     """The preprocessing job: clean, probe, bound, write, report.
 
-    The schema check runs before any work. The processed table is written
-    once (replacing earlier output); statistics are then computed from the
+    The schema check runs before any work. Clips are probed unless
+    ``probes`` (any table with audio_path and duration_seconds, such as a
+    clip probe table) is given. The processed table is written once
+    (replacing earlier output); statistics are then computed from the
     written Parquet instead of recomputing the probe.
     """
     M.require_columns(manifest)
-    processed = M.preprocess(manifest, P.probe_clips(clips), config)
+    if probes is None:
+        probes = P.probe_clips(clips)
+    processed = M.preprocess(manifest, probes, config)
     sinks.write_processed(processed, output_path)
     written = io.read_processed(spark, output_path)
     if show_stats:
@@ -56,11 +61,17 @@ def run_preprocess(spark: SparkSession, manifest: DataFrame, clips: DataFrame, o
     return written
 
 
-def preprocess_manifest(spark: SparkSession, root: str,
-                        config: PreprocessConfig | None = None) -> DataFrame:
-    """Raw manifest rows and clip audio to the processed manifest (written)."""
-    return run_preprocess(spark, io.read_manifest_rows(spark, root), io.read_clip_audio(spark, root),
-                          scratch_path(spark, "processed_manifest"), config)
+def preprocess_manifest(spark: SparkSession, root: str, config: PreprocessConfig | None = None,
+                        probe_table: str | None = None) -> DataFrame:
+    """Raw manifest rows and clip audio to the processed manifest (written).
+
+    With ``probe_table`` (the folder a clip probe table was written to),
+    durations come from that table and no audio is read.
+    """
+    probes = spark.read.parquet(probe_table) if probe_table else None
+    clips = None if probe_table else io.read_clip_audio(spark, root)
+    return run_preprocess(spark, io.read_manifest_rows(spark, root), clips,
+                          scratch_path(spark, "processed_manifest"), config, probes=probes)
 
 
 def corpus_stats(spark: SparkSession, root: str) -> DataFrame:
