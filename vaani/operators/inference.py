@@ -98,12 +98,21 @@ def transcribe(clips: DataFrame, model_factory: ModelFactory, run_id: str, batch
     return payloads(clips, prefix_bytes).mapInArrow(run, "run_id string, audio_path string, prediction string")
 
 
-def clips_for(references: DataFrame, clips: DataFrame) -> DataFrame:
+def clips_for(references: DataFrame, clips: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
     """The clips named by ``references``: a semi join on path, so each clip
-    is transcribed once however many transcripts name it. Adaptive
-    execution broadcasts the path list when it is small; otherwise clip
-    bytes are shuffled once, before decoding."""
-    return clips.join(references.select("audio_path").distinct(), "audio_path", "left_semi")
+    is decoded once however many transcripts name it.
+
+    Adaptive execution broadcasts the path list when it is small. When it
+    is not, clip bytes must be shuffled, and ``candidates`` (a superset of
+    the wanted paths that is a plain filter over a table scan, such as raw
+    manifest rows of the split) lets Spark's runtime bloom filter prune the
+    clip scan before that shuffle; the exact paths are then applied on the
+    already partitioned rows.
+    """
+    wanted = references.select("audio_path").distinct()
+    if candidates is not None:
+        clips = clips.join(candidates.select("audio_path"), "audio_path", "left_semi")
+    return clips.join(wanted, "audio_path", "left_semi")
 
 
 def evaluation_summary(errors: DataFrame) -> DataFrame:

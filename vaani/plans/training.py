@@ -50,6 +50,12 @@ def decode_token_labels(spark: SparkSession, root: str) -> DataFrame:
         "example_id", "audio_path", "split", L.decode_labels("labels").alias("text"))
 
 
+def split_candidates(spark: SparkSession, root: str, split: str) -> DataFrame:
+    """Raw manifest rows whose lower-cased split matches: a superset of the
+    split's processed rows that is a plain filter over the manifest scan."""
+    return io.read_manifest_rows(spark, root).where(F.lower("split") == F.lit(split))
+
+
 def utterance_id(cols=KEY_COLUMNS):
     """A stable key for a manifest row: SHA-256 of its four key columns as JSON."""
     return F.sha2(F.to_json(F.struct(*cols)), 256)
@@ -67,7 +73,7 @@ def prepare_training_examples(spark: SparkSession, root: str, split: str = "trai
     if max_samples:
         rows = rows.orderBy("audio_path", "text", "language").limit(max_samples)
     labelled = rows.select("audio_path", utterance_id().alias("utterance_id"), L.tokenize("text").alias("labels"))
-    clips = I.clips_for(rows, io.read_clip_audio(spark, root))
+    clips = I.clips_for(rows, io.read_clip_audio(spark, root), split_candidates(spark, root, split))
     feats = log_mel_features(clips)
     return (labelled.join(feats, "audio_path")
             .select("utterance_id", F.col("features").alias("input_features"), "n_mels", "n_frames", "labels"))
@@ -79,7 +85,8 @@ def transcribe_clips(spark: SparkSession, root: str, split: str = "test",
     """Every clip of a split through the supplied model: one prediction per
     clip and run."""
     refs = processed_manifest(spark, root).where(F.col("split") == split)
-    return I.transcribe(I.clips_for(refs, io.read_clip_audio(spark, root)), model_factory, run_id)
+    clips = I.clips_for(refs, io.read_clip_audio(spark, root), split_candidates(spark, root, split))
+    return I.transcribe(clips, model_factory, run_id)
 
 
 def evaluate_split_with_model(spark: SparkSession, root: str, split: str = "test",
@@ -92,6 +99,7 @@ def evaluate_split_with_model(spark: SparkSession, root: str, split: str = "test
     so the model runs once per clip even though pairing reads them twice.
     """
     refs = processed_manifest(spark, root, reuse=True).where(F.col("split") == split)
-    preds = I.transcribe(I.clips_for(refs, io.read_clip_audio(spark, root)), model_factory, run_id).checkpoint()
+    clips = I.clips_for(refs, io.read_clip_audio(spark, root), split_candidates(spark, root, split))
+    preds = I.transcribe(clips, model_factory, run_id).checkpoint()
     pairs = SC.pair_predictions(refs, preds)
     return I.evaluation_summary(SC.utterance_errors(pairs))

@@ -25,6 +25,10 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.files.openCostInBytes": "1048576",
+    # Runtime bloom filters prune clip scans before a semi join shuffles
+    # their bytes; the filter is capped in size (spark.sql.optimizer.runtime.
+    # bloomFilter.maxNumBits), so a large list of wanted paths may build it.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "2g",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
