@@ -34,3 +34,33 @@ def test_tokenize_round_trip(spark):
 def test_decode_skips_masks_and_specials(spark):
     df = spark.createDataFrame([([1, 675 + 3, -100, 1913 + 3, 2, -100],)], "ids array<int>")
     assert df.select(L.decode_labels("ids")).first()[0] == "hello"
+
+
+def _collate_plainly(rows, batch_size, bos):
+    """The collator written out directly, for comparison."""
+    rows = sorted(rows)
+    out = {}
+    for start in range(0, len(rows), batch_size):
+        batch = rows[start:start + batch_size]
+        width = max(len(labels) for _, labels in batch)
+        padded = [(eid, labels + [-100] * (width - len(labels))) for eid, labels in batch]
+        strip = all(p and p[0] == bos for _, p in padded)
+        for slot, (eid, p) in enumerate(padded):
+            out[eid] = (start // batch_size, slot, p[1:] if strip else p)
+    return out
+
+
+def test_collator_matches_a_plain_implementation(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = []
+    for eid in rng.sample(range(10_000), 150):
+        n = rng.choice([0, 1, 2, 3, 5, 8, 30])
+        start = [1] if rng.random() < 0.85 else []
+        rows.append((eid, start + [rng.randint(3, 60) for _ in range(n)] + [2] * (n > 0)))
+    df = spark.createDataFrame([(e, "train", l) for e, l in rows], "example_id long, split string, labels array<int>")
+    for batch_size in (1, 3, 4):
+        got = {r.example_id: (r.batch_id, r.slot, r.labels)
+               for r in L.collate_batches(df, batch_size=batch_size).collect()}
+        assert got == _collate_plainly(rows, batch_size, 1)
