@@ -73,3 +73,24 @@ def test_symbols_skip_the_surrogate_block(spark):
 def test_longest_repeat(spark, text, expected):
     df = spark.createDataFrame([(text,)], "p string")
     assert df.select(longest_repeat(words("p"))).first()[0] == expected
+
+
+def test_unusual_characters_and_separators(spark):
+    rng = random.Random(23)
+    # Made-up words: supplementary characters, decomposed accents, danda, case pairs.
+    vocab = ["😀", "a😀", "é", "é", "।", "Ab", "ab", "నమ", "​"]
+    seps = [" ", "\t", "\n", "\r", "\f", "  \t"]
+    pairs = []
+    for _ in range(150):
+        a = [rng.choice(vocab) for _ in range(rng.randint(0, 12))]
+        b = [rng.choice(vocab) for _ in range(rng.randint(0, 12))]
+        join = lambda ws: "".join(w + rng.choice(seps) for w in ws)
+        pairs.append((rng.choice(seps) + join(a), join(b)))
+    got = _score(spark, pairs)
+    for (t, p), row in zip(pairs, got):
+        tw = [w for w in t.replace("\t", " ").replace("\n", " ").replace("\r", " ").replace("\f", " ").split(" ") if w]
+        pw = [w for w in p.replace("\t", " ").replace("\n", " ").replace("\r", " ").replace("\f", " ").split(" ") if w]
+        assert row["rw"] == len(tw)
+        assert row["we"] == edit_distance(tw, pw)
+        assert row["ce"] == edit_distance(" ".join(tw), " ".join(pw))
+        assert row["rc"] == len(" ".join(tw))
