@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaani.llm.words import words_of
 from vaani.llm.workspace import read_documents
 
 # Short phrases whose every occurrence is reported, with their labels.
@@ -53,14 +54,6 @@ NOTICES = {
     ),
 }
 
-# ASCII letters and digits make words, as does everything beyond ASCII; the rest separates.
-FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
-             for b in range(256))
-
-
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(FOLD).split()
-
 
 @dataclass
 class State:
