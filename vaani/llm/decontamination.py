@@ -14,10 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaani.llm.workspace import read_documents, stored
+from vaani.llm.workspace import broadcast_if_small, read_documents, stored
 
 RUN = 5
-BROADCAST_ROWS = 2_000_000  # 16 bytes each; longer item lists are joined by a shuffle
 
 WORDS = r"filter(split(lower(coalesce({}, '')), '[^\\p{{L}}\\p{{N}}]+'), w -> w <> '')"
 HASHES = f"""case when size(words) >= {RUN} then transform(sequence(0, size(words) - {RUN}),
@@ -50,15 +49,14 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = 0.8) -> D
     not searched.
     """
     sketch = stored(smallest_hashes(items.where("item_id is not null"), containment), "item-hashes")
-    if sketch.count() <= BROADCAST_ROWS:
-        sketch = F.broadcast(sketch)
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     hashes = docs.select("doc_id", F.expr(WORDS.format("text")).alias("words")).select(
         "doc_id", F.explode(F.expr(HASHES)).alias("hash"))
-    candidates = stored(hashes.join(sketch, "hash").select("doc_id", "item_id").distinct(), "candidates")
+    candidates = stored(hashes.join(broadcast_if_small(sketch), "hash").groupBy("doc_id").agg(
+        F.collect_set("item_id").alias("items")), "candidates")
     shingles = items.select("item_id", F.expr(WORDS.format("text")).alias("words")).select(
         "item_id", F.expr(SHINGLES).alias("wanted"))
-    held = docs.join(candidates.groupBy("doc_id").agg(F.collect_set("item_id").alias("items")), "doc_id").select(
+    held = docs.join(broadcast_if_small(candidates, "size(items) + 1"), "doc_id").select(
         "doc_id", "items", F.expr(WORDS.format("text")).alias("words")).select(
         "doc_id", "items", F.expr(SHINGLES).alias("there")).select(
         "doc_id", F.explode("items").alias("item_id"), "there")
@@ -78,4 +76,4 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` without those that hold a benchmark item."""
     items = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
     leaks = stored(find_items(docs, items).select(F.col("doc_id").alias("leak_id")).distinct(), "leaks")
-    return docs.join(leaks, docs["doc_id"] == F.col("leak_id"), "left_anti")
+    return docs.join(broadcast_if_small(leaks), docs["doc_id"] == F.col("leak_id"), "left_anti")

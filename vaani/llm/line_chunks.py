@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaani.llm.workspace import read_documents, stored
+from vaani.llm.workspace import broadcast_if_small, read_documents, stored
 
 PRIME = (1 << 61) - 1
 BASE = 0x1B873593CC9E2D51 % PRIME
@@ -80,7 +80,7 @@ def repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
     repeated = pieces.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     marked = stored(in_long_runs(pieces.join(repeated, "hash"), min_words).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "stop", "first_word", "last_word")).alias("marks")), "marks")
-    texts = docs.join(marked, "doc_id").select("doc_id", F.split("text", "\n").alias("lines"), F.explode("marks").alias("mark"))
+    texts = docs.join(broadcast_if_small(marked, "4 * size(marks) + 1"), "doc_id").select("doc_id", F.split("text", "\n").alias("lines"), F.explode("marks").alias("mark"))
     copies = texts.select("doc_id", "mark.*", F.expr("array_join(slice(lines, mark.start + 1, mark.stop - mark.start), '\n')").alias("piece"))
     first = copies.groupBy("piece").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     again = copies.join(first, "piece").where("struct(doc_id, start) <> first").select(
@@ -101,7 +101,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     # The lines are the one element of an outer array, so that a text is split once, not once a line.
     kept = F.expr("""transform(array(split(text, '\n')), lines -> array_join(transform(
         array_except(sequence(0L, size(lines) - 1L), repeated), at -> lines[cast(at as int)]), '\n'))[0]""")
-    joined = docs.join(found, docs["doc_id"] == found["repeat_id"], "left")
+    joined = docs.join(broadcast_if_small(found, "size(repeated) + 1"), docs["doc_id"] == found["repeat_id"], "left")
     return joined.select(*[F.when(F.col("repeated").isNull(), docs[c]).otherwise(kept).alias(c) if c == "text" else docs[c]
                            for c in docs.columns],
                          F.coalesce(F.size("repeated"), F.lit(0)).alias("removed_lines"))
