@@ -80,7 +80,8 @@ def repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
     repeated = pieces.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     marked = stored(in_long_runs(pieces.join(repeated, "hash"), min_words).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "stop", "first_word", "last_word")).alias("marks")), "marks")
-    texts = docs.join(broadcast_if_small(marked, "4 * size(marks) + 1"), "doc_id").select("doc_id", F.split("text", "\n").alias("lines"), F.explode("marks").alias("mark"))
+    wanted = broadcast_if_small(marked.select("doc_id"))
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").join(marked, "doc_id").select("doc_id", F.split("text", "\n").alias("lines"), F.explode("marks").alias("mark"))
     copies = texts.select("doc_id", "mark.*", F.expr("array_join(slice(lines, mark.start + 1, mark.stop - mark.start), '\n')").alias("piece"))
     first = copies.groupBy("piece").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     again = copies.join(first, "piece").where("struct(doc_id, start) <> first").select(
