@@ -30,9 +30,9 @@ def block_grams(texts: list[str | None], order: int) -> tuple[np.ndarray, list[n
 
     Where a text has fewer than n words up to there, the hash is 0.
     """
-    words = [words_of(text) for text in texts]
-    sizes = np.array([len(w) for w in words], np.int64)
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for text in words for w in text), np.uint64, int(sizes.sum()))
+    hashed = [np.fromiter(map(xxhash.xxh3_64_intdigest, words_of(text)), np.uint64) for text in texts]
+    sizes = np.array([len(x) for x in hashed], np.int64)
+    hashes = np.concatenate([*hashed, np.zeros(0, np.uint64)])
     place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     grams = [hashes | np.uint64(1)]
     for n in range(1, order):
@@ -54,7 +54,7 @@ def by_shard(grams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def score_documents(docs: DataFrame, order: int = 2, backoff: float = 0.4, min_count: int = 2,
-                    block_bytes: int = 32 << 20) -> DataFrame:
+                    block_bytes: int = 24 << 20) -> DataFrame:
     """doc_id, n_words, ``log_score`` (natural, summed over the words) and ``mean_log_score``.
 
     All rows of ``docs`` (doc_id, text) feed the counts and are scored. A text
