@@ -36,6 +36,28 @@ def test_decode_skips_masks_and_specials(spark):
     assert df.select(L.decode_labels("ids")).first()[0] == "hello"
 
 
+def test_decode_keeps_every_id(spark):
+    df = spark.createDataFrame([([1, 675 + 3, 51002, 60000, 1913 + 3, 2],)], "ids array<int>")
+    assert df.select(L.decode_labels("ids")).first()[0] == "he<id:51002><id:60000>llo"
+
+
+def test_callers_tokenizer_makes_the_ids_and_the_text(spark):
+    class Letters:
+        """A made-up tokenizer: one id per code point."""
+
+        n_vocab = 0x110000
+
+        def encode_ordinary(self, text):
+            return list(map(ord, text))
+
+        def decode(self, ids):
+            return "".join(map(chr, ids))
+
+    df = spark.createDataFrame([("ab",)], "text string").select(L.tokenize("text", tokenizer=Letters).alias("ids"))
+    row = df.select("ids", L.decode_labels("ids", tokenizer=Letters).alias("text")).first()
+    assert (row.ids, row.text) == ([1, 97 + 3, 98 + 3, 2], "ab")
+
+
 def _collate_plainly(rows, batch_size, bos):
     """The collator written out directly, for comparison."""
     rows = sorted(rows)

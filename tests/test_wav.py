@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from vaani.operators import audio, probe
 from vaani.functions import wav
 from wavgen import wav_bytes
 
@@ -101,3 +102,24 @@ def test_prefix_walk_agrees_with_full_walk(blob, k):
     if full["status"] == wav.OK:
         assert 0 <= full["present_bytes"] <= full["declared_bytes"]
         assert full["data_offset"] + full["present_bytes"] <= len(blob)
+
+
+def _file(rate: int, fmt_size: int = 16) -> bytes:
+    fmt = struct.pack("<HHIIHH", 1, 1, rate, 0, 2, 16)[:fmt_size]
+    body = b"WAVEfmt " + struct.pack("<I", fmt_size) + fmt + b"data" + struct.pack("<I", 8) + bytes(8)
+    return b"RIFF" + struct.pack("<I", len(body)) + body
+
+
+def test_extreme_headers_do_not_fail_the_job(spark):
+    files = {"zero": _file(0), "one": _file(1), "large": _file(2**31), "largest": _file(2**32 - 1), "short": _file(8000, 14)}
+    clips = spark.createDataFrame(list(files.items()), "audio_path string, content binary")
+    probed = probe.probe_clips(clips)
+    found = {r.audio_path: (r.duration_seconds, r.sample_rate) for r in probed.collect()}
+    assert found == {"zero": (-1.0, None), "one": (4.0, 1), "large": (-1.0, None), "largest": (-1.0, None), "short": (0.0005, 8000)}
+    assert {r.audio_path: r.error is None for r in audio.decode_waveforms(clips).collect()}["large"] is False
+
+
+def test_headers_are_walked_once(spark):
+    clips = spark.createDataFrame([("a", _file(8000))], "audio_path string, content binary")
+    plan = probe.probe_clips(clips)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2

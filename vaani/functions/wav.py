@@ -15,9 +15,12 @@ import numpy as np
 OK = "ok"
 NOT_RIFF = "not_riff"          # empty, junk, or not RIFF....WAVE
 NO_DATA = "no_data"            # walked to the end without fmt + data
-BAD_FMT = "bad_fmt"            # fmt chunk too short, zero rate or block size
+BAD_FMT = "bad_fmt"            # fmt chunk too short, impossible rate, zero block size
 NEED_MORE = "need_more"        # the walk left the bytes handed in
 
+# Rates are reported as 32-bit integers; a larger one is no rate.
+MAX_RATE = 2**31 - 1
+
 FORMAT_PCM = 1
 FORMAT_FLOAT = 3
 
@@ -61,16 +64,18 @@ def walk_header(buf: bytes, total_len: int) -> dict:
         (size,) = struct.unpack_from("<I", buf, pos + 4)
         body = pos + 8
         if chunk_id == b"fmt ":
-            if body + 16 > total_len:
+            needed = 16 if size >= 16 else 14  # the oldest headers end before the bits per sample
+            if body + needed > total_len:
                 out["status"] = NO_DATA
                 return out
-            if size < 16:
+            if size < 14:
                 out["status"] = BAD_FMT
                 return out
-            if body + 16 > n:
+            if body + needed > n:
                 out["status"] = NEED_MORE
                 return out
-            tag, channels, rate, _byte_rate, align, bits = struct.unpack_from("<HHIIHH", buf, body)
+            tag, channels, rate, _byte_rate, align = struct.unpack_from("<HHIIH", buf, body)
+            bits = struct.unpack_from("<H", buf, body + 14)[0] if size >= 16 else None
             out.update(format_tag=tag, channels=channels, sample_rate=rate,
                        block_align=align, bits_per_sample=bits)
             have_fmt = True
@@ -80,7 +85,7 @@ def walk_header(buf: bytes, total_len: int) -> dict:
             out["present_bytes"] = max(0, min(size, total_len - body))
             out["data_offset"] = body
             if have_fmt:
-                if not out["sample_rate"] or not out["block_align"] or not out["channels"]:
+                if not 0 < out["sample_rate"] <= MAX_RATE or not out["block_align"] or not out["channels"]:
                     out["status"] = BAD_FMT
                     return out
                 out["status"] = OK
@@ -95,15 +100,6 @@ def frames_of(header: dict) -> int | None:
     return header["present_bytes"] // header["block_align"]
 
 
-def sample_width(format_tag: int | None, bits: int | None) -> str | None:
-    """The decodable encodings: 16-bit integer PCM and 32-bit float."""
-    if format_tag == FORMAT_PCM and bits == 16:
-        return "pcm16"
-    if format_tag == FORMAT_FLOAT and bits == 32:
-        return "float32"
-    return None
-
-
 def decode_mono(payload: bytes, encoding: str, channels: int, block_align: int) -> np.ndarray:
     """Decode whole frames of a data payload and average the channels.
 

@@ -57,18 +57,20 @@ class EnergySegmentModel:
 
 
 def transcribe(clips: DataFrame, model_factory: ModelFactory, run_id: str, batch_size: int = 8,
-               max_new_tokens: int | None = None, prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
-    """One prediction per readable clip: run_id, audio_path, prediction.
+               max_new_tokens: int | None = None, prefix_bytes: int = PREFIX_BYTES,
+               tokenizer: L.TokenizerFactory = L.load_tokenizer) -> DataFrame:
+    """One prediction per readable clip: run_id, audio_path, prediction,
+    decoded with the model's own ``tokenizer``.
 
     Unreadable clips get a null prediction (a failed decode).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = model_factory()
-        enc = L.load_tokenizer()
+        enc = tokenizer()
 
         def decode_ids(seq: Sequence[int]) -> str:
             seq = list(seq)[:max_new_tokens] if max_new_tokens else list(seq)
-            return enc.decode([i - L.ID_OFFSET for i in seq if i >= L.ID_OFFSET])
+            return L.decode_known(enc, [i for i in seq if i >= L.ID_OFFSET], L.ID_OFFSET)
 
         def transcribe_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
             predictions: dict[str, str | None] = {}

@@ -22,11 +22,11 @@ PREFIX_BYTES = 4096
 
 HEADER_TYPE = T.StructType([
     T.StructField("status", T.StringType()),
-    T.StructField("format_tag", T.IntegerType()),
-    T.StructField("channels", T.IntegerType()),
-    T.StructField("sample_rate", T.IntegerType()),
-    T.StructField("block_align", T.IntegerType()),
-    T.StructField("bits_per_sample", T.IntegerType()),
+    T.StructField("format_tag", T.LongType()),
+    T.StructField("channels", T.LongType()),
+    T.StructField("sample_rate", T.LongType()),
+    T.StructField("block_align", T.LongType()),
+    T.StructField("bits_per_sample", T.LongType()),
     T.StructField("data_offset", T.LongType()),
     T.StructField("declared_bytes", T.LongType()),
     T.StructField("present_bytes", T.LongType()),
@@ -49,26 +49,22 @@ def _walk_batch(head: pd.Series, total: pd.Series) -> pd.DataFrame:
 _walk_headers = pandas_udf(_walk_batch, HEADER_TYPE).asNondeterministic()
 
 
-def header_struct(content: Column | str = "content", prefix_bytes: int = PREFIX_BYTES) -> Column:
-    """A struct column describing the WAV header of ``content``.
+def with_header(clips: DataFrame, content: str = "content", name: str = "hdr",
+                prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
+    """Add a struct column describing the WAV header of ``content``.
 
     Fields: status ('ok', 'not_riff', 'no_data', 'bad_fmt'), format_tag,
     channels, sample_rate, block_align, bits_per_sample, data_offset (0-based
     byte offset of the samples), declared_bytes and present_bytes of the data
-    chunk, and saw_data.
+    chunk, and saw_data. The walk over the prefix is a column of its own, so
+    that Spark makes it once however often its fields are used.
     """
-    content = F.col(content) if isinstance(content, str) else content
-    total = F.length(content)
-    first = _walk_headers(F.substring(content, 1, prefix_bytes), total)
+    total, first = F.length(content), F.col("_prefix_walk")
     needs_all = first["status"] == F.lit(wav.NEED_MORE)
-    second = _walk_headers(F.when(needs_all, content), total)
-    return F.when(needs_all, second).otherwise(first)
-
-
-def with_header(clips: DataFrame, content: str = "content", name: str = "hdr",
-                prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
-    """Add the header struct as column ``name``."""
-    return clips.withColumn(name, header_struct(content, prefix_bytes))
+    return (clips.withColumn("_prefix_walk", _walk_headers(F.substring(content, 1, prefix_bytes), total))
+            .withColumn("_full_walk", _walk_headers(F.when(needs_all, F.col(content)), total))
+            .withColumn(name, F.when(needs_all, F.col("_full_walk")).otherwise(first))
+            .drop("_prefix_walk", "_full_walk"))
 
 
 def _readable(hdr: Column) -> Column:

@@ -35,21 +35,22 @@ walk AS (
   FROM hx
   UNION ALL
   SELECT audio_path, h, n, step + 1,
-         CASE WHEN id = '666D7420' AND body + 16 <= n AND size >= 16 THEN body + size + size % 2
+         CASE WHEN id = '666D7420' AND body + 14 <= n AND size >= 14 AND (size < 16 OR body + 16 <= n) THEN body + size + size % 2
               WHEN id = '64617461' AND format_tag IS NOT NULL THEN pos
               WHEN id = '666D7420' THEN pos
               ELSE body + size + size % 2 END,
-         CASE WHEN id = '666D7420' AND body + 16 <= n AND size >= 16 THEN {_le(_at('body', 2), 2)} ELSE format_tag END,
-         CASE WHEN id = '666D7420' AND body + 16 <= n AND size >= 16 THEN {_le(_at('body + 2', 2), 2)} ELSE channels END,
-         CASE WHEN id = '666D7420' AND body + 16 <= n AND size >= 16 THEN {_le(_at('body + 4', 4), 4)} ELSE sample_rate END,
-         CASE WHEN id = '666D7420' AND body + 16 <= n AND size >= 16 THEN {_le(_at('body + 12', 2), 2)} ELSE block_align END,
-         CASE WHEN id = '666D7420' AND body + 16 <= n AND size >= 16 THEN {_le(_at('body + 14', 2), 2)} ELSE bits END,
+         CASE WHEN id = '666D7420' AND body + 14 <= n AND size >= 14 AND (size < 16 OR body + 16 <= n) THEN {_le(_at('body', 2), 2)} ELSE format_tag END,
+         CASE WHEN id = '666D7420' AND body + 14 <= n AND size >= 14 AND (size < 16 OR body + 16 <= n) THEN {_le(_at('body + 2', 2), 2)} ELSE channels END,
+         CASE WHEN id = '666D7420' AND body + 14 <= n AND size >= 14 AND (size < 16 OR body + 16 <= n) THEN {_le(_at('body + 4', 4), 4)} ELSE sample_rate END,
+         CASE WHEN id = '666D7420' AND body + 14 <= n AND size >= 14 AND (size < 16 OR body + 16 <= n) THEN {_le(_at('body + 12', 2), 2)} ELSE block_align END,
+         CASE WHEN id = '666D7420' AND body + 16 <= n AND size >= 16 THEN {_le(_at('body + 14', 2), 2)}
+              WHEN id = '666D7420' AND body + 14 <= n AND size >= 14 THEN NULL ELSE bits END,
          CASE WHEN id = '64617461' THEN size ELSE declared END,
          CASE WHEN id = '64617461' THEN greatest(0, least(size, n - body)) ELSE present END,
          CASE WHEN id = '64617461' THEN body ELSE data_offset END,
          saw_data OR id = '64617461',
-         CASE WHEN id = '666D7420' AND body + 16 > n THEN 'no_data'
-              WHEN id = '666D7420' AND size < 16 THEN 'bad_fmt'
+         CASE WHEN id = '666D7420' AND body + CASE WHEN size >= 16 THEN 16 ELSE 14 END > n THEN 'no_data'
+              WHEN id = '666D7420' AND size < 14 THEN 'bad_fmt'
               WHEN id = '64617461' AND format_tag IS NOT NULL THEN 'ok'
               ELSE NULL END
   FROM (

@@ -45,9 +45,11 @@ def tokenize_transcripts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_token_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Text of each token label sequence, masks and special ids removed."""
+    """Text of each token label sequence, masks and special ids removed, with
+    the number of ids that the vocabulary does not hold."""
     return io.read_token_labels(spark, root).select(
-        "example_id", "audio_path", "split", L.decode_labels("labels").alias("text"))
+        "example_id", "audio_path", "split", L.decode_labels("labels").alias("text"),
+    ).withColumn("unknown_ids", F.regexp_count("text", F.lit("<id:[0-9]+>")))
 
 
 def split_candidates(spark: SparkSession, root: str, split: str) -> DataFrame:
@@ -62,8 +64,10 @@ def utterance_id(cols=KEY_COLUMNS):
 
 
 def prepare_training_examples(spark: SparkSession, root: str, split: str = "train",
-                              max_samples: int | None = None) -> DataFrame:
-    """Model inputs for a split: utterance_id, log-mel features and labels.
+                              max_samples: int | None = None,
+                              tokenizer: L.TokenizerFactory = L.load_tokenizer) -> DataFrame:
+    """Model inputs for a split: utterance_id, log-mel features and labels
+    made with the model's own ``tokenizer``.
 
     Labels are computed on the (small) manifest rows; features once per
     clip; the two meet on audio_path. Only the key, features and labels are
@@ -72,7 +76,7 @@ def prepare_training_examples(spark: SparkSession, root: str, split: str = "trai
     rows = processed_manifest(spark, root, reuse=True).where(F.col("split") == split)
     if max_samples:
         rows = rows.orderBy("audio_path", "text", "language").limit(max_samples)
-    labelled = rows.select("audio_path", utterance_id().alias("utterance_id"), L.tokenize("text").alias("labels"))
+    labelled = rows.select("audio_path", utterance_id().alias("utterance_id"), L.tokenize("text", tokenizer=tokenizer).alias("labels"))
     clips = I.clips_for(rows, io.read_clip_audio(spark, root), split_candidates(spark, root, split))
     feats = log_mel_features(clips)
     return (labelled.join(feats, "audio_path")
