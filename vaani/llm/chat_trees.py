@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -72,14 +73,14 @@ def choose_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         F.lit(1).cast("long").alias("steps")), "jumps")]
     limit = messages.count()
     while jumps[-1].where("up is not null").limit(1).count() and 1 << (len(jumps) - 1) <= limit:
-        last = jumps[-1]
-        above = last.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("further"),
-                            F.col("total").alias("more"), F.col("steps").alias("farther"))
-        jumps.append(stored(last.join(above, ["tree_id", "up"], "left").select(
-            "tree_id", "message_id", F.col("further").alias("up"),
-            (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("steps") + F.coalesce("farther", F.lit(0))).alias("steps")), "jumps"))
-    reached = jumps[-1].where("up is null")
+        # Messages that have reached their root stay as they are; others may still jump to them.
+        there = reduce(DataFrame.unionByName, [j.where("up is null") for j in jumps[:-1]], jumps[-1])
+        above = there.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("further"),
+                             F.col("total").alias("more"), F.col("steps").alias("farther"))
+        jumps.append(stored(jumps[-1].where("up is not null").join(above, ["tree_id", "up"]).select(
+            "tree_id", "message_id", F.col("further").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("steps") + F.col("farther")).alias("steps")), "jumps"))
+    reached = reduce(DataFrame.unionByName, [j.where("up is null") for j in jumps])
     answered = messages.where("parent_id is not null").select("tree_id", F.col("parent_id").alias("message_id"))
     order = Window.partitionBy("tree_id").orderBy(F.desc(F.col("total") / F.col("steps")), F.desc("steps"), "message_id")
     leaves = reached.join(answered.distinct(), ["tree_id", "message_id"], "left_anti")
