@@ -74,6 +74,19 @@ def test_cutoffs_reject_junk_and_keep_good_documents(spark):
     assert {r.doc_id for r in found if r.kept} == {i for i, _ in good}
 
 
+def test_toxic_words_are_learnt_and_clean_documents_kept(spark):
+    # Insults and their labels are made up for this test.
+    clean = [(i, " ".join(prose(i, 60))) for i in range(1500)]
+    toxic = [(i, " ".join(prose(i, 60) + ["Zzrude,", "qqvile"])) for i in range(1500, 1600)]
+    unlabelled = [(5000, " ".join(prose(5000, 60) + ["zzrude! QQVILE"])), (5001, " ".join(prose(5001, 60)))]
+    labels = spark.createDataFrame([(i, 1, int(i >= 1500)) for i, _ in clean + toxic],
+                                   "doc_id long, quality int, toxic int")
+    docs = table(spark, clean + toxic + unlabelled)
+    assert {b"zzrude", b"qqvile"} <= quality_rules.learn_toxic_words(docs, labels).keys()
+    kept = {r.doc_id for r in quality_rules.judge(docs, labels).where("kept").select("row.doc_id").collect()}
+    assert kept == {i for i, _ in clean} | {5001}
+
+
 def test_long_document_with_a_test_item_is_found(spark):
     item = prose(1, 30)
     edited = item[:29] + ["other"]

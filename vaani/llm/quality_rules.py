@@ -10,13 +10,19 @@ allowed rejections are divided among the rules, so that with probability
 ``1 - error`` no stratum loses more than ``max_false_rejection`` of its good
 documents to all learnt rules together. A stratum with too few labels to prove
 anything keeps its documents, apart from the fixed base rules.
+
+The toxicity rule adds up the evidence of words that labelled toxic documents
+hold far more often than others. The words come from one half of the labelled
+texts, the cutoff from the other half, so the test stays valid. It has a limit
+of its own, as toxic texts are often well written.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from types import MappingProxyType
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +31,17 @@ from pyspark.sql import functions as F
 
 from vaani.llm.workspace import read_documents, stored
 
-RULES = ("symbol_share", "upper_share", "shout_share", "dup_line_share", "repeat_share")
+STYLE_RULES = ("symbol_share", "upper_share", "shout_share", "dup_line_share", "repeat_share")
+RULES = (*STYLE_RULES, "toxicity")
 CUTOFFS = (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.15, 0.1, 0.075, 0.05, 0.03, 0.02, 0.01)
+# Equal texts fall into the same half, so no text is both learnt from and tested on.
+FITTING_HALF = "text is not null and pmod(xxhash64(text, 'half'), 2) = 0"
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 SPACES = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 UPPER = bytes(range(65, 91))
+LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b > 96 and b < 123 or b > 127 else 32 for b in range(256))
+HALF_SCORE = 5.0  # evidence, in natural log odds, that scores 0.5
 
 
 def repeated_words(words: list) -> int:
@@ -47,7 +58,14 @@ def repeated_words(words: list) -> int:
     return total
 
 
-def measure(text: str | None) -> tuple:
+def word_features(raw: bytes) -> set[bytes]:
+    """Distinct words of a UTF-8 text (runs of letters, A-Z in lower case) and
+    their first three bytes, which tell inflected and compound forms."""
+    words = set(raw.translate(LETTERS).split())
+    return words | {word[:3] + b"*" for word in words}
+
+
+def measure(text: str | None, evidence: Mapping[bytes, float] = MappingProxyType({})) -> tuple:
     """The five base measures, then the rule scores in the order of RULES."""
     text = text or ""
     raw = text.encode()
@@ -64,12 +82,51 @@ def measure(text: str | None) -> tuple:
     repeated = repeated_words(words)
     size = max(chars, 1)
     shouts = raw.count(b"!") + raw.count(b"?")
+    toxic = sum(evidence[word] for word in word_features(raw) & evidence.keys()) if evidence else 0.0
     return (len(words), chars, symbols, repeats, repeated,
             symbols / size, (len(raw) - len(raw.translate(None, UPPER))) / size, shouts / size,
-            repeats / max(lines, 1), repeated / max(len(words), 1))
+            repeats / max(lines, 1), repeated / max(len(words), 1), toxic / (toxic + HALF_SCORE))
+
 
+def learn_toxic_words(docs: DataFrame, labels: DataFrame, fit_documents: int = 20_000, min_documents: int = 5,
+                      min_share: float = 0.05, min_evidence: float = 3.0,
+                      max_words: int = 1_000) -> dict[bytes, float]:
+    """Words and word beginnings that speak for a toxic text, with their log odds.
 
-def with_measures(docs: DataFrame, keep: list[str]) -> DataFrame:
+    Learnt from at most ``fit_documents`` different labelled texts of the
+    fitting half, from words in at least ``min_documents`` and ``min_share`` of
+    the toxic ones, so that the vocabulary of a few copied texts does not count. Labels
+    without a ``toxic`` column, or without toxic texts, give no words.
+    """
+    if "toxic" not in labels.columns:
+        return {}
+    marks = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    fit = (docs.where(FITTING_HALF).select("doc_id", "text").join(marks, "doc_id")
+           .groupBy(F.xxhash64("text").alias("order")).agg(F.max("toxic").alias("toxic"), F.first("text").alias("text"))
+           .orderBy("order").limit(fit_documents))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                # The empty word stands for the document itself.
+                found = [b"", *word_features(text.encode())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found, pa.binary()), pa.array([toxic] * len(found), pa.int32())], ["word", "toxic"])
+
+    words = fit.select(F.col("toxic").cast("int"), "text").mapInArrow(run, "word binary, toxic int")
+    counts = stored(words.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("toxic"),
+                                              F.count_if(F.col("toxic") != 1).alias("clean")), "toxic-words")
+    total = counts.where(F.length("word") == 0).first()
+    if total is None:
+        return {}
+    odds = F.log((F.col("toxic") + 0.5) / (total.toxic + 1) / ((F.col("clean") + 0.5) / (total.clean + 1)))
+    best = (counts.where((F.length("word") > 0) & (F.col("toxic") >= max(min_documents, min_share * total.toxic)))
+            .select("word", odds.alias("odds")).where(F.col("odds") > min_evidence)
+            .orderBy(F.desc("odds"), "word").limit(max_words))
+    return {bytes(row.word): row.odds for row in best.collect()}
+
+
+def with_measures(docs: DataFrame, keep: list[str], evidence: Mapping[bytes, float]) -> DataFrame:
     """``keep`` columns of each row beside the measures and scores of its ``text``."""
     source = docs.select(F.struct(*[docs[c] for c in keep]).alias("row"), docs["text"].alias("measured"))
     scores = ", ".join(f"{rule} double" for rule in RULES)
@@ -79,7 +136,7 @@ def with_measures(docs: DataFrame, keep: list[str]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(zip(*map(measure, batch.column(1).to_pylist()))) or [[] for _ in names]
+            found = list(zip(*(measure(text, evidence) for text in batch.column(1).to_pylist()))) or [[] for _ in names]
             kinds = [pa.int64()] * 5 + [pa.float64()] * len(RULES)
             columns = [pa.array(values, kind) for values, kind in zip(found, kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["row", *names])
@@ -108,21 +165,27 @@ def strictest_cutoff(rejected: list[int], good: int, share: float, error: float)
     return chosen
 
 
-def learn_cutoffs(docs: DataFrame, labels: DataFrame, max_false_rejection: float = 0.02,
-                  error: float = 0.05) -> DataFrame:
+def learn_cutoffs(docs: DataFrame, labels: DataFrame, evidence: Mapping[bytes, float],
+                  max_false_rejection: float = 0.02, max_false_toxic: float = 0.02, error: float = 0.05) -> DataFrame:
     """One row per stratum: ``stratum`` and the cutoff of each rule.
 
-    ``labels`` (doc_id, quality) marks good documents with quality 1; rows
-    with nulls or without a document say nothing and are left out.
+    ``labels`` (doc_id, quality and, if known, toxic) marks good documents with
+    quality 1; those marked toxic are not good. Rows with nulls or without a
+    document say nothing and are left out. The style rules share
+    ``max_false_rejection``; the toxicity rule may reject ``max_false_toxic``.
     """
-    measured = with_measures(docs, ["doc_id", "lang"]).select(
-        F.col("row.doc_id").alias("doc_id"), F.coalesce("row.lang", F.lit("")).alias("stratum"), *RULES)
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    above = [F.sum((F.col(rule) > cutoff).cast("long")) for rule in RULES for cutoff in CUTOFFS]
+    measured = with_measures(docs.withColumn("fitted", F.expr(FITTING_HALF)), ["doc_id", "lang", "fitted"], evidence)
+    measured = measured.select(F.col("row.doc_id").alias("doc_id"), F.col("row.fitted").alias("fitted"),
+                               F.coalesce("row.lang", F.lit("")).alias("stratum"), *RULES)
+    clean = "coalesce(toxic, 0) = 0" if "toxic" in labels.columns else "true"
+    good = labels.where("quality = 1").where(clean).select("doc_id").distinct()
+    usable = {rule: F.lit(True) for rule in STYLE_RULES} | {"toxicity": ~F.col("fitted")}
+    above = [F.count_if(usable[rule] & (F.col(rule) > cutoff)) for rule in RULES for cutoff in CUTOFFS]
     counts = stored(measured.join(good, "doc_id").groupBy("stratum").agg(
-        F.count("*").alias("good"), F.array(*above).alias("rejected")), "rule-counts")
+        F.array(*[F.count_if(usable[rule]) for rule in RULES]).alias("good"),
+        F.array(*above).alias("rejected")), "rule-counts")
     tests = max(counts.count(), 1) * len(RULES)
-    share = max_false_rejection / len(RULES)
+    shares = [max_false_rejection / len(STYLE_RULES)] * len(STYLE_RULES) + [max_false_toxic]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,8 +193,8 @@ def learn_cutoffs(docs: DataFrame, labels: DataFrame, max_false_rejection: float
             for row in batch.to_pylist():
                 parts = [row["rejected"][i * len(CUTOFFS):(i + 1) * len(CUTOFFS)] for i in range(len(RULES))]
                 rows.append({"stratum": row["stratum"]} | {
-                    f"max_{rule}": strictest_cutoff(part, row["good"], share, error / tests)
-                    for rule, part in zip(RULES, parts)})
+                    f"max_{rule}": strictest_cutoff(part, good, share, error / tests)
+                    for rule, part, good, share in zip(RULES, parts, row["good"], shares)})
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)
 
@@ -149,8 +212,9 @@ def judge(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None, **l
     its own; repeated rows are judged alike, each on its own.
     """
     keep = keep or ["doc_id"]
-    cutoffs = learn_cutoffs(docs, labels, **limits)
-    found = with_measures(docs, keep + [c for c in ["lang"] if c not in keep])
+    evidence = learn_toxic_words(docs, labels)
+    cutoffs = learn_cutoffs(docs, labels, evidence, **limits)
+    found = with_measures(docs, keep + [c for c in ["lang"] if c not in keep], evidence)
     found = found.withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
     found = found.join(cutoffs, F.coalesce(found["row.lang"], F.lit("")) == cutoffs["stratum"], "left")
     broken = F.lit(False)
