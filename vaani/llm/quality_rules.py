@@ -88,32 +88,34 @@ def measure(text: str | None, evidence: Mapping[bytes, float] = MappingProxyType
             repeats / max(lines, 1), repeated / max(len(words), 1), toxic / (toxic + HALF_SCORE))
 
 
-def learn_toxic_words(docs: DataFrame, labels: DataFrame, fit_documents: int = 20_000, min_documents: int = 5,
+def learn_toxic_words(docs: DataFrame, labels: DataFrame, fit_documents: int = 40_000, min_documents: int = 5,
                       min_share: float = 0.05, min_evidence: float = 3.0,
                       max_words: int = 1_000) -> dict[bytes, float]:
     """Words and word beginnings that speak for a toxic text, with their log odds.
 
-    Learnt from at most ``fit_documents`` different labelled texts of the
-    fitting half, from words in at least ``min_documents`` and ``min_share`` of
+    Learnt from ``fit_documents`` labelled documents at most, of which the
+    fitting half is read and equal texts count once, from words in at least ``min_documents`` and ``min_share`` of
     the toxic ones, so that the vocabulary of a few copied texts does not count. Labels
     without a ``toxic`` column, or without toxic texts, give no words.
     """
     if "toxic" not in labels.columns:
         return {}
-    marks = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    fit = (docs.where(FITTING_HALF).select("doc_id", "text").join(marks, "doc_id")
-           .groupBy(F.xxhash64("text").alias("order")).agg(F.max("toxic").alias("toxic"), F.first("text").alias("text"))
-           .orderBy("order").limit(fit_documents))
+    marks = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id")
+             .agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_documents))
+    # The drawn ids are bounded, so they travel to the texts and not the other way.
+    fit = docs.where(FITTING_HALF).select("doc_id", "text").join(F.broadcast(stored(marks, "toxic-marks")), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for toxic, copy, text in zip(*(column.to_pylist() for column in batch.columns)):
                 # The empty word stands for the document itself.
                 found = [b"", *word_features(text.encode())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found, pa.binary()), pa.array([toxic] * len(found), pa.int32())], ["word", "toxic"])
+                    [pa.array(found, pa.binary()), pa.array([toxic] * len(found), pa.int32()),
+                     pa.array([copy] * len(found), pa.int64())], ["word", "toxic", "copy"])
 
-    words = fit.select(F.col("toxic").cast("int"), "text").mapInArrow(run, "word binary, toxic int")
+    words = (fit.select("toxic", F.xxhash64("text"), "text").mapInArrow(run, "word binary, toxic int, copy long")
+             .groupBy("word", "copy").agg(F.max("toxic").alias("toxic")))
     counts = stored(words.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("toxic"),
                                               F.count_if(F.col("toxic") != 1).alias("clean")), "toxic-words")
     total = counts.where(F.length("word") == 0).first()
