@@ -1,10 +1,14 @@
+from inspect import signature
+from types import FunctionType
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from vaani.operators import audio as A
 from vaani.operators import scoring as SC
-from vaani.plans import training
+from vaani.operators.alignment import align_words, script_errors
+from vaani.plans import audio, corpus, scoring, training
 from vaani.session import scratch_path
 from wavgen import wav_bytes
 
@@ -60,12 +64,9 @@ def test_written_wav_files_decode_to_normalized_16k(spark):
 
 
 def test_evaluate_with_a_supplied_model(spark, data_dir):
-    from functools import partial
-
-    from vaani.operators.inference import EnergySegmentModel
+    def silent():
+        return lambda waveforms: [""] * len(waveforms)
 
-    # A voicing margin no clip reaches: the model never emits a token.
-    silent = partial(EnergySegmentModel, margin=1e9)
     root = f"{data_dir}/sf0.01"
     got = training.evaluate_split_with_model(spark, root, model_factory=silent, run_id="silent").first()
     refs = training.processed_manifest(spark, root).where(F.col("split") == "test").count()
@@ -84,11 +85,58 @@ def test_corpus_rates_as_fractions_and_percent(spark):
 
 
 def test_transcription_does_not_depend_on_partitioning(spark, data_dir):
-    from vaani.operators.inference import EnergySegmentModel, transcribe
+    from vaani.operators.inference import transcribe
     from vaani.sources import tables as io
 
     clips = io.read_clip_audio(spark, f"{data_dir}/sf0.01")
-    one = transcribe(clips.coalesce(1), EnergySegmentModel, "r", batch_size=3).collect()
-    many = transcribe(clips.repartition(5), EnergySegmentModel, "r", batch_size=8).collect()
+    model = training.stored_model(spark, f"{data_dir}/sf0.01")
+    one = transcribe(clips.coalesce(1), model, "r", batch_size=3).collect()
+    many = transcribe(clips.repartition(5), model, "r", batch_size=8).collect()
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
     assert len(one) == clips.count()
+    assert any(r.prediction for r in one)
+
+
+def test_candidate_is_ranked_beside_registered_runs(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    got = {(r.run_id, r.split): r for r in training.evaluate_candidate_model(spark, root).collect()}
+    known = {(r.run_id, r.split): r for r in scoring.evaluation_metrics(spark, root).collect()}
+    assert got.keys() == known.keys() | {("candidate", "validation"), ("candidate", "test")}
+    for key, row in known.items():
+        assert (got[key].num_samples, got[key].wer, got[key].cer) == (row.num_samples, row.wer, row.cer)
+    for (_, split), row in got.items():
+        assert row.wer_rank == 1 + sum(o.wer < row.wer for o in got.values() if o.split == split)
+
+
+def test_alignment_prefers_pairs_then_deletions():
+    assert align_words("a b c".split(), "a x c d".split()) == [("a", "a"), ("b", "x"), ("c", "c"), ("", "d")]
+    assert align_words("a b".split(), ["z"]) == [("a", ""), ("b", "z")]
+    assert align_words([], ["z"]) == [("", "z")] and align_words(["z"], []) == [("z", "")]
+
+
+def test_word_confusions_add_up_to_the_edits(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    by = ["run_id", "split", "language"]
+    found = scoring.word_confusions(spark, root).groupBy(by).agg(F.sum("occurrences").alias("n")).collect()
+    edits = scoring.per_utterance_errors(spark, root).groupBy(by).agg(F.sum("word_edits").alias("n")).collect()
+    assert found and sorted(map(tuple, found)) == sorted(tuple(r) for r in edits if r.n)
+
+
+def test_script_errors_on_code_mixed_speech(spark):
+    pairs = spark.createDataFrame([("r", "test", "hi-en", "मेरा phone है 12 ।", "मेरा fone 12 ।")],
+                                  "run_id string, split string, language string, text string, prediction string")
+    found = {r.script: (r.ref_words, r.substituted, r.deleted) for r in script_errors(pairs).collect()}
+    assert found == {"native": (2, 1, 0), "latin": (1, 0, 1), "other": (2, 0, 0)}
+
+
+def test_probe_table_replaces_every_read_of_audio(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    path = scratch_path(spark, "probes")
+    audio.clip_probe_table(spark, root).write.parquet(path)
+    jobs = [job for module in (corpus, scoring) for name, job in vars(module).items()
+            if isinstance(job, FunctionType) and job.__module__ == module.__name__
+            and "probe_table" in signature(job).parameters]
+    assert len(jobs) > 30
+    for job in jobs:
+        plan = job(spark, root, probe_table=path)._jdf.queryExecution().optimizedPlan().toString()
+        assert "content#" not in plan, job.__name__

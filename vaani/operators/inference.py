@@ -1,13 +1,14 @@
 """Batch transcription with a caller-supplied speech model.
 
-A model factory is called once per task inside the Python worker; the model
-it returns maps a stack of log-mel feature matrices to token id sequences.
-Clips are decoded, resampled, featurized and transcribed in one Arrow pass,
-``batch_size`` clips at a time, and the ids are decoded to text.
+A model factory is called once per task inside the Python worker. The model
+it returns turns 16 kHz waveforms into text, so features and vocabulary are
+its own. Clips are decoded, resampled and transcribed in one Arrow pass,
+``batch_size`` clips at a time.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
 from typing import Callable, Iterator, Protocol, Sequence
 
 import numpy as np
@@ -16,86 +17,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaani.functions import dsp
-from vaani.operators import labels as L
 from vaani.operators.audio import ROWS_PER_OUTPUT_BATCH, _decode_rows, payloads
 from vaani.operators.probe import PREFIX_BYTES
 
 
 class SpeechModel(Protocol):
-    def __call__(self, features: np.ndarray) -> Sequence[Sequence[int]]:
-        """(batch, n_mels, n_frames) float32 -> token ids per clip."""
+    def __call__(self, waveforms: Sequence[np.ndarray]) -> Sequence[str]:
+        """Mono float samples at 16 kHz -> one text per clip."""
 
 
 ModelFactory = Callable[[], SpeechModel]
 
 
-class EnergySegmentModel:
-    """A stand-in model with no learned weights.
+class FrameModel:
+    """A one-layer model: filters over 25 ms frames, then a token for each frame.
 
-    It marks frames whose mean log-mel energy rises ``margin`` above the
-    clip's quietest frame (the padding after a clip sits at the floor), and
-    emits one token per contiguous voiced segment, the token id taken from
-    the segment's length in frames. It exercises the transcription job end
-    to end; it recognises nothing.
+    Repeated tokens count once; only tokens of kind 'text' are written.
     """
 
-    def __init__(self, margin: float = 0.2, min_frames: int = 3, offset: int = L.ID_OFFSET):
-        self.margin = margin
-        self.min_frames = min_frames
-        self.offset = offset
-
-    def __call__(self, features: np.ndarray) -> list[list[int]]:
-        out = []
-        for matrix in features:
-            energy = matrix.mean(axis=0)
-            voiced = energy > energy.min() + self.margin
-            edges = np.flatnonzero(np.diff(np.concatenate([[0], voiced.astype(np.int8), [0]])))
-            starts, ends = edges[0::2], edges[1::2]
-            lengths = ends - starts
-            out.append([int(n) + self.offset for n in lengths if n >= self.min_frames])
-        return out
+    def __init__(self, filters: list, tokens: list):
+        self.taps = np.array([f["taps"] for f in filters], dtype=np.float32).T
+        self.bias = np.array([f["bias"] for f in filters], dtype=np.float32)
+        self.weights = np.array([t["weights"] for t in tokens], dtype=np.float32).T
+        self.token_bias = np.array([t["bias"] for t in tokens], dtype=np.float32)
+        self.pieces = [t["piece"] if t["kind"] == "text" else "" for t in tokens]
+
+    def __call__(self, waveforms: Sequence[np.ndarray]) -> list[str]:
+        width = len(self.taps)
+        texts = []
+        for x in waveforms:
+            frames = np.pad(x, (0, -len(x) % width)).reshape(-1, width).astype(np.float32)
+            hidden = np.maximum(frames @ self.taps + self.bias, 0)
+            best = (hidden @ self.weights + self.token_bias).argmax(axis=1)
+            texts.append("".join(self.pieces[token] for token, _ in groupby(best)))
+        return texts
+
+
+def frame_model(filters: DataFrame, tokens: DataFrame) -> ModelFactory:
+    """A factory of the model that two tables describe: ``filters`` (filter_id,
+    taps, bias) and ``tokens`` (token_id, piece, kind, weights, bias). They are
+    the weights of one small model, so they travel with the job."""
+    layers = [[row.asDict() for row in table.orderBy(key).collect()]
+              for table, key in ((filters, "filter_id"), (tokens, "token_id"))]
+    return lambda: FrameModel(*layers)
 
 
 def transcribe(clips: DataFrame, model_factory: ModelFactory, run_id: str, batch_size: int = 8,
-               max_new_tokens: int | None = None, prefix_bytes: int = PREFIX_BYTES,
-               tokenizer: L.TokenizerFactory = L.load_tokenizer) -> DataFrame:
-    """One prediction per readable clip: run_id, audio_path, prediction,
-    decoded with the model's own ``tokenizer``.
+               prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
+    """One prediction per clip: run_id, audio_path, prediction.
 
     Unreadable clips get a null prediction (a failed decode).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = model_factory()
-        enc = tokenizer()
-
-        def decode_ids(seq: Sequence[int]) -> str:
-            seq = list(seq)[:max_new_tokens] if max_new_tokens else list(seq)
-            return L.decode_known(enc, [i for i in seq if i >= L.ID_OFFSET], L.ID_OFFSET)
-
-        def transcribe_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
-            predictions: dict[str, str | None] = {}
-            paths: list[str] = []
-            order: list[str] = []
-            feats: list[np.ndarray] = []
-            for path, x, rate, _err in _decode_rows(chunk):
-                order.append(path)
-                if x is None:
-                    predictions[path] = None
-                    continue
-                paths.append(path)
-                feats.append(dsp.log_mel(dsp.resample(x, rate)))
-            for start in range(0, len(paths), batch_size):
-                ids = model(np.stack(feats[start:start + batch_size]))
-                for path, seq in zip(paths[start:start + batch_size], ids):
-                    predictions[path] = decode_ids(seq)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([run_id] * len(order), pa.string()), pa.array(order, pa.string()),
-                 pa.array([predictions[p] for p in order], pa.string())],
-                names=["run_id", "audio_path", "prediction"])
-
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_PER_OUTPUT_BATCH):
-                yield transcribe_chunk(batch.slice(start, ROWS_PER_OUTPUT_BATCH))
+                rows = list(_decode_rows(batch.slice(start, ROWS_PER_OUTPUT_BATCH)))
+                texts: list[str | None] = [None] * len(rows)
+                readable = [i for i, row in enumerate(rows) if row[1] is not None]
+                for first in range(0, len(readable), batch_size):
+                    chosen = readable[first:first + batch_size]
+                    for i, text in zip(chosen, model([dsp.resample(rows[i][1], rows[i][2]) for i in chosen])):
+                        texts[i] = text
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([run_id] * len(rows), pa.string()), pa.array([row[0] for row in rows], pa.string()),
+                     pa.array(texts, pa.string())], names=["run_id", "audio_path", "prediction"])
 
     return payloads(clips, prefix_bytes).mapInArrow(run, "run_id string, audio_path string, prediction string")
 

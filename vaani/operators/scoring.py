@@ -9,8 +9,11 @@ the JVM (see ``vaani.functions.text``).
 
 from __future__ import annotations
 
-import math
+import zlib
+from typing import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -245,41 +248,35 @@ def empty_predictions(pairs: DataFrame) -> DataFrame:
                  F.count_if(blank).alias("blank_predictions")))
 
 
-# Poisson(1) cumulative probabilities P(K <= k) for k = 0..15; the tail
-# beyond 15 has probability below 1e-13 and is folded into 16.
-_POISSON1_CDF = tuple(sum(math.exp(-1.0) / math.factorial(j) for j in range(k + 1)) for k in range(16))
-
-
-def _poisson_weight(u: Column) -> Column:
-    weight = F.lit(len(_POISSON1_CDF))
-    for k in reversed(range(len(_POISSON1_CDF))):
-        weight = F.when(u < _POISSON1_CDF[k], F.lit(k)).otherwise(weight)
-    return weight
-
-
 def bootstrap_wer(errors: DataFrame, replicates: int = 1000, confidence: float = 0.95,
                   split: str = "test", seed: int = 17) -> DataFrame:
     """Bootstrap confidence interval of each run's WER on one split.
 
-    Each replicate draws a Poisson(1) weight per utterance (the Poisson
-    bootstrap, the partition-friendly form of resampling with replacement),
-    seeded by a hash of the utterance key, replicate and seed, so a
-    recomputed task draws the same weights. Weighted sums per (run,
-    replicate) aggregate map-side before one shuffle; the interval is the
-    percentile range of the replicate WERs.
+    Each replicate gives every utterance a Poisson(1) weight (the Poisson
+    bootstrap, the partition-friendly form of resampling with replacement).
+    Utterances of a run with equal counts are drawn together: n of them weigh
+    Poisson(n) in sum, so the work grows with the different counts, not with
+    the utterances. Seeds come from the group itself, so a recomputed task
+    draws the same weights. The interval is the percentile range of the
+    replicate WERs.
     """
     test = errors.where(F.col("split") == split)
-    rep = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate")
-    # The key is hashed once per utterance, so replicate rows carry a 64-bit
-    # id instead of the transcript text.
-    uid = F.xxhash64("run_id", *KEY_COLUMNS).alias("uid")
-    drawn = test.select("run_id", uid, "word_edits", "ref_words").select("*", rep)
-    h = F.xxhash64("uid", "replicate", F.lit(seed))
-    u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
-    weighted = drawn.withColumn("w", _poisson_weight(u))
-    per_rep = (weighted.groupBy("run_id", "replicate")
-               .agg(F.try_divide(F.sum(F.col("w") * F.col("word_edits")).cast("double"),
-                                 F.sum(F.col("w") * F.col("ref_words"))).alias("rep_wer")))
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums: dict[str, np.ndarray] = {}
+            for run_id, edits, words, n in zip(*(column.to_pylist() for column in batch.columns)):
+                rng = np.random.default_rng([seed, zlib.crc32(run_id.encode()), edits, words])
+                total = sums.setdefault(run_id, np.zeros((2, replicates), dtype=np.int64))
+                total += rng.poisson(n, replicates) * np.array([[edits], [words]])
+            for run_id, (edits, words) in sums.items():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([run_id] * replicates, pa.string()), pa.array(np.arange(replicates)), pa.array(edits),
+                     pa.array(words)], names=["run_id", "replicate", "edits", "words"])
+
+    per_rep = (test.groupBy("run_id", "word_edits", "ref_words").agg(F.count(F.lit(1)).alias("n"))
+               .mapInArrow(draw, "run_id string, replicate long, edits long, words long")
+               .groupBy("run_id", "replicate").agg(_rate_expr("edits", "words").alias("rep_wer")))
     lo, hi = (1 - confidence) / 2, 1 - (1 - confidence) / 2
     intervals = (per_rep.groupBy("run_id")
                  .agg(F.percentile(F.col("rep_wer"), F.array(F.lit(lo), F.lit(hi))).alias("ci"),

@@ -19,13 +19,16 @@ from vaani.sources import sinks
 from vaani.sources import tables as io
 
 
-def clip_probes(spark: SparkSession, root: str) -> DataFrame:
-    """Duration, rate and channels of every clip under ``root``."""
+def clip_probes(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
+    """Duration, rate and channels of every clip under ``root``, taken from
+    ``probe_table`` when one is given."""
+    if probe_table:
+        return spark.read.parquet(probe_table).select("audio_path", "duration_seconds", "sample_rate", "channels")
     return P.probe_clips(io.read_clip_audio(spark, root))
 
 
 def processed_manifest(spark: SparkSession, root: str, config: PreprocessConfig | None = None,
-                       reuse: bool = False) -> DataFrame:
+                       reuse: bool = False, probe_table: str | None = None) -> DataFrame:
     """The processed manifest.
 
     Probing reads every clip's bytes, the costliest step of most jobs. A
@@ -35,7 +38,7 @@ def processed_manifest(spark: SparkSession, root: str, config: PreprocessConfig
     executor never sends the job back to the clip bytes. Single-branch jobs
     stay one lazy plan, which already probes each clip once.
     """
-    processed = M.preprocess(io.read_manifest_rows(spark, root), clip_probes(spark, root), config)
+    processed = M.preprocess(io.read_manifest_rows(spark, root), clip_probes(spark, root, probe_table), config)
     return processed.checkpoint() if reuse else processed
 
 
@@ -74,14 +77,14 @@ def preprocess_manifest(spark: SparkSession, root: str, config: PreprocessConfig
                           scratch_path(spark, "processed_manifest"), config, probes=probes)
 
 
-def corpus_stats(spark: SparkSession, root: str) -> DataFrame:
+def corpus_stats(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
     """Usable clips and hours per language and split."""
-    return S.corpus_stats(processed_manifest(spark, root))
+    return S.corpus_stats(processed_manifest(spark, root, probe_table=probe_table))
 
 
-def smoke_run_summary(spark: SparkSession, root: str) -> DataFrame:
+def smoke_run_summary(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
     """One-row run summary, also written as one JSON object."""
-    summary = S.run_summary(processed_manifest(spark, root))
+    summary = S.run_summary(processed_manifest(spark, root, probe_table=probe_table))
     path = scratch_path(spark, "run_summary")
     sinks.write_json_lines(summary, path)
     return spark.read.schema(summary.schema).json(path)
@@ -97,9 +100,9 @@ def normalize_manifest(spark: SparkSession, root: str) -> DataFrame:
     return M.normalize_manifest(io.read_manifest_rows(spark, root))
 
 
-def rejection_breakdown(spark: SparkSession, root: str) -> DataFrame:
+def rejection_breakdown(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
     """Raw rows per first rejecting rule, plus kept rows."""
-    return M.rejection_breakdown(io.read_manifest_rows(spark, root), clip_probes(spark, root))
+    return M.rejection_breakdown(io.read_manifest_rows(spark, root), clip_probes(spark, root, probe_table=probe_table))
 
 
 def attach_audio_bytes(spark: SparkSession, root: str) -> DataFrame:
@@ -118,15 +121,15 @@ def missing_audio_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_split_rows(spark: SparkSession, root: str, split: str = "test",
-                      max_samples: int | None = None) -> DataFrame:
+                      max_samples: int | None = None, probe_table: str | None = None) -> DataFrame:
     """One split of the processed manifest, optionally capped in key order."""
-    rows = M.select_split(processed_manifest(spark, root), split)
+    rows = M.select_split(processed_manifest(spark, root, probe_table=probe_table), split)
     return M.cap_samples(rows, max_samples, ["audio_path", "text", "language"])
 
 
-def export_manifest_csv(spark: SparkSession, root: str) -> DataFrame:
+def export_manifest_csv(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
     """Write the processed manifest as CSV and read it back as strings."""
-    processed = processed_manifest(spark, root)
+    processed = processed_manifest(spark, root, probe_table=probe_table)
     path = scratch_path(spark, "processed_csv")
     sinks.write_manifest_csv(processed, path)
     return io.read_manifest_csv(spark, path, multi_line=True)
@@ -137,78 +140,78 @@ def manifest_batch_audit(spark: SparkSession, root: str, late_hours: float = 72.
     return M.manifest_batch_audit(io.read_manifest_rows(spark, root), late_hours)
 
 
-def split_leakage_report(spark: SparkSession, root: str) -> DataFrame:
+def split_leakage_report(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
     """Clips that occur in two or more splits, which leaks test audio into training."""
-    return S.split_leakage_report(processed_manifest(spark, root))
+    return S.split_leakage_report(processed_manifest(spark, root, probe_table=probe_table))
 
 
-def speaker_split_overlap(spark: SparkSession, root: str) -> DataFrame:
+def speaker_split_overlap(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
     """Speakers with rows in two or more splits, with rows per split, for speaker-disjoint evaluation."""
-    return S.speaker_split_overlap(processed_manifest(spark, root))
+    return S.speaker_split_overlap(processed_manifest(spark, root, probe_table=probe_table))
 
 
-def dataset_hours_report(spark: SparkSession, root: str) -> DataFrame:
+def dataset_hours_report(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
     """Hours, clips and distinct speakers per language and split, per language and overall."""
-    return S.dataset_hours_report(processed_manifest(spark, root))
+    return S.dataset_hours_report(processed_manifest(spark, root, probe_table=probe_table))
 
 
-def speaker_hours(spark: SparkSession, root: str) -> DataFrame:
+def speaker_hours(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
     """Hours and clips per speaker and language, with each speaker's share of the language."""
-    return S.speaker_hours(processed_manifest(spark, root, reuse=True))
+    return S.speaker_hours(processed_manifest(spark, root, reuse=True, probe_table=probe_table))
 
 
-def top_speakers_by_hours(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def top_speakers_by_hours(spark: SparkSession, root: str, k: int = 10, probe_table: str | None = None) -> DataFrame:
     """The k speakers with the most hours per language, to cap over-represented voices."""
-    return S.top_speakers_by_hours(processed_manifest(spark, root), k)
+    return S.top_speakers_by_hours(processed_manifest(spark, root, probe_table=probe_table), k)
 
 
-def duration_histogram(spark: SparkSession, root: str) -> DataFrame:
+def duration_histogram(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
     """Clips and hours per language in one-second duration bins."""
-    return S.duration_histogram(processed_manifest(spark, root))
+    return S.duration_histogram(processed_manifest(spark, root, probe_table=probe_table))
 
 
-def duration_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+def duration_quantiles_approx(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
     """Approximate median, 90th and 99th percentile duration per language and split."""
-    return S.duration_quantiles_approx(processed_manifest(spark, root))
+    return S.duration_quantiles_approx(processed_manifest(spark, root, probe_table=probe_table))
 
 
-def distinct_speakers_approx(spark: SparkSession, root: str) -> DataFrame:
+def distinct_speakers_approx(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
     """Approximate distinct speakers per language and split, cheap enough for every delivery."""
-    return S.distinct_speakers_approx(processed_manifest(spark, root))
+    return S.distinct_speakers_approx(processed_manifest(spark, root, probe_table=probe_table))
 
 
-def transcript_reuse(spark: SparkSession, root: str) -> DataFrame:
+def transcript_reuse(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
     """Transcripts read for three or more distinct clips, and how they spread over splits."""
-    return S.transcript_reuse(processed_manifest(spark, root))
+    return S.transcript_reuse(processed_manifest(spark, root, probe_table=probe_table))
 
 
-def speaking_rate_outliers(spark: SparkSession, root: str) -> DataFrame:
+def speaking_rate_outliers(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
     """Rows whose characters per second suggest misaligned audio or a truncated transcript."""
-    return S.speaking_rate_outliers(processed_manifest(spark, root))
+    return S.speaking_rate_outliers(processed_manifest(spark, root, probe_table=probe_table))
 
 
-def daily_intake_hours(spark: SparkSession, root: str) -> DataFrame:
+def daily_intake_hours(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
     """Usable hours per UTC arrival day and language, keyed by each key's first arrival, with a running total."""
-    keyed = M.first_arrivals(io.read_manifest_rows(spark, root), clip_probes(spark, root))
+    keyed = M.first_arrivals(io.read_manifest_rows(spark, root), clip_probes(spark, root, probe_table=probe_table))
     return S.daily_intake_hours(keyed)
 
 
-def vocabulary_frequency(spark: SparkSession, root: str) -> DataFrame:
+def vocabulary_frequency(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
     """Word occurrences and utterance counts per language in training transcripts."""
-    return T.vocabulary_frequency(processed_manifest(spark, root))
+    return T.vocabulary_frequency(processed_manifest(spark, root, probe_table=probe_table))
 
 
-def oov_rate(spark: SparkSession, root: str) -> DataFrame:
+def oov_rate(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
     """Share of validation and test words never seen in the same language's training transcripts."""
-    return T.oov_rate(processed_manifest(spark, root, reuse=True))
+    return T.oov_rate(processed_manifest(spark, root, reuse=True, probe_table=probe_table))
 
 
-def character_inventory(spark: SparkSession, root: str) -> DataFrame:
+def character_inventory(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
     """Code-point counts per language, exposing stray scripts and invisible characters."""
-    return T.character_inventory(processed_manifest(spark, root))
+    return T.character_inventory(processed_manifest(spark, root, probe_table=probe_table))
 
 
-def script_mismatch_rows(spark: SparkSession, root: str) -> DataFrame:
+def script_mismatch_rows(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
     """Rows whose letters are mostly outside the script block their language tag implies."""
-    return T.script_mismatch_rows(processed_manifest(spark, root))
+    return T.script_mismatch_rows(processed_manifest(spark, root, probe_table=probe_table))
 

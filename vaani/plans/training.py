@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaani.config import KEY_COLUMNS
@@ -11,6 +11,8 @@ from vaani.operators import inference as I
 from vaani.operators import scoring as SC
 from vaani.operators.audio import log_mel_features
 from vaani.plans.corpus import processed_manifest
+from vaani.session import scratch_path
+from vaani.sources import sinks
 from vaani.sources import tables as io
 
 
@@ -33,15 +35,16 @@ def label_padding_waste(spark: SparkSession, root: str, batch_size: int = 4) ->
     return L.padding_waste(collated[0].unionByName(collated[1]))
 
 
-def label_manifest_consistency(spark: SparkSession, root: str) -> DataFrame:
+def label_manifest_consistency(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
     """Token label examples that no longer match the processed manifest."""
     return L.stale_labels(io.read_token_labels(spark, root), io.read_manifest_rows(spark, root),
-                          processed_manifest(spark, root, reuse=True))
+                          processed_manifest(spark, root, reuse=True, probe_table=probe_table))
 
 
-def tokenize_transcripts(spark: SparkSession, root: str) -> DataFrame:
+def tokenize_transcripts(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
     """Token ids with start and end ids for every processed transcript."""
-    return processed_manifest(spark, root).select(*KEY_COLUMNS, L.tokenize("text").alias("labels"))
+    processed = processed_manifest(spark, root, probe_table=probe_table)
+    return processed.select(*KEY_COLUMNS, L.tokenize("text").alias("labels"))
 
 
 def decode_token_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -52,10 +55,10 @@ def decode_token_labels(spark: SparkSession, root: str) -> DataFrame:
     ).withColumn("unknown_ids", F.regexp_count("text", F.lit("<id:[0-9]+>")))
 
 
-def split_candidates(spark: SparkSession, root: str, split: str) -> DataFrame:
+def split_candidates(spark: SparkSession, root: str, *splits: str) -> DataFrame:
     """Raw manifest rows whose lower-cased split matches: a superset of the
-    split's processed rows that is a plain filter over the manifest scan."""
-    return io.read_manifest_rows(spark, root).where(F.lower("split") == F.lit(split))
+    splits' processed rows that is a plain filter over the manifest scan."""
+    return io.read_manifest_rows(spark, root).where(F.lower("split").isin(*splits))
 
 
 def utterance_id(cols=KEY_COLUMNS):
@@ -65,7 +68,8 @@ def utterance_id(cols=KEY_COLUMNS):
 
 def prepare_training_examples(spark: SparkSession, root: str, split: str = "train",
                               max_samples: int | None = None,
-                              tokenizer: L.TokenizerFactory = L.load_tokenizer) -> DataFrame:
+                              tokenizer: L.TokenizerFactory = L.load_tokenizer,
+                              probe_table: str | None = None) -> DataFrame:
     """Model inputs for a split: utterance_id, log-mel features and labels
     made with the model's own ``tokenizer``.
 
@@ -73,37 +77,66 @@ def prepare_training_examples(spark: SparkSession, root: str, split: str = "trai
     clip; the two meet on audio_path. Only the key, features and labels are
     kept.
     """
-    rows = processed_manifest(spark, root, reuse=True).where(F.col("split") == split)
+    rows = processed_manifest(spark, root, reuse=True, probe_table=probe_table).where(F.col("split") == split)
     if max_samples:
         rows = rows.orderBy("audio_path", "text", "language").limit(max_samples)
-    labelled = rows.select("audio_path", utterance_id().alias("utterance_id"), L.tokenize("text", tokenizer=tokenizer).alias("labels"))
+    labelled = rows.select("audio_path", utterance_id().alias("utterance_id"),
+                           L.tokenize("text", tokenizer=tokenizer).alias("labels"))
     clips = I.clips_for(rows, io.read_clip_audio(spark, root), split_candidates(spark, root, split))
     feats = log_mel_features(clips)
     return (labelled.join(feats, "audio_path")
             .select("utterance_id", F.col("features").alias("input_features"), "n_mels", "n_frames", "labels"))
 
 
-def transcribe_clips(spark: SparkSession, root: str, split: str = "test",
-                     model_factory: I.ModelFactory = I.EnergySegmentModel,
-                     run_id: str = "energy_segments") -> DataFrame:
-    """Every clip of a split through the supplied model: one prediction per
-    clip and run."""
-    refs = processed_manifest(spark, root).where(F.col("split") == split)
+def stored_model(spark: SparkSession, root: str) -> I.ModelFactory:
+    """The speech model whose weights and vocabulary lie under ``root``."""
+    return I.frame_model(io.read_table(spark, root, "model_filters"), io.read_table(spark, root, "model_tokens"))
+
+
+def transcribe_clips(spark: SparkSession, root: str, split: str = "test", model_factory: I.ModelFactory | None = None,
+                     run_id: str = "candidate", probe_table: str | None = None) -> DataFrame:
+    """Every clip of a split through a model, by default the one stored under
+    ``root``: one prediction per clip and run."""
+    refs = processed_manifest(spark, root, probe_table=probe_table).where(F.col("split") == split)
     clips = I.clips_for(refs, io.read_clip_audio(spark, root), split_candidates(spark, root, split))
-    return I.transcribe(clips, model_factory, run_id)
+    return I.transcribe(clips, model_factory or stored_model(spark, root), run_id)
 
 
 def evaluate_split_with_model(spark: SparkSession, root: str, split: str = "test",
-                              model_factory: I.ModelFactory = I.EnergySegmentModel,
-                              run_id: str = "energy_segments") -> DataFrame:
-    """Transcribe one split with the supplied model and score it:
-    split, num_samples, wer, cer.
+                              model_factory: I.ModelFactory | None = None, run_id: str = "candidate",
+                              probe_table: str | None = None) -> DataFrame:
+    """Transcribe one split with a model and score it: split, num_samples,
+    wer, cer, also written as JSON.
 
     Predictions (one short row per clip) are checkpointed before pairing,
     so the model runs once per clip even though pairing reads them twice.
     """
-    refs = processed_manifest(spark, root, reuse=True).where(F.col("split") == split)
+    refs = processed_manifest(spark, root, reuse=True, probe_table=probe_table).where(F.col("split") == split)
     clips = I.clips_for(refs, io.read_clip_audio(spark, root), split_candidates(spark, root, split))
-    preds = I.transcribe(clips, model_factory, run_id).checkpoint()
-    pairs = SC.pair_predictions(refs, preds)
-    return I.evaluation_summary(SC.utterance_errors(pairs))
+    preds = I.transcribe(clips, model_factory or stored_model(spark, root), run_id).checkpoint()
+    return written_metrics(spark, I.evaluation_summary(SC.utterance_errors(SC.pair_predictions(refs, preds))),
+                           scratch_path(spark, "split_metrics"))
+
+
+def written_metrics(spark: SparkSession, metrics: DataFrame, path: str) -> DataFrame:
+    """``metrics`` as JSON lines in ``path``, replacing earlier output, read back."""
+    sinks.write_json_lines(metrics, path)
+    return spark.read.schema(metrics.schema).json(path)
+
+
+def evaluate_candidate_model(spark: SparkSession, root: str, model_factory: I.ModelFactory | None = None,
+                             run_id: str = "candidate", output_path: str | None = None,
+                             probe_table: str | None = None) -> DataFrame:
+    """Judge a model before release: its error rates on the held-out splits
+    beside those of all registered runs, ranked by WER and written as JSON."""
+    held_out = ("validation", "test")
+    refs = processed_manifest(spark, root, reuse=True, probe_table=probe_table).where(F.col("split").isin(*held_out))
+    clips = I.clips_for(refs, io.read_clip_audio(spark, root), split_candidates(spark, root, *held_out))
+    preds = I.transcribe(clips, model_factory or stored_model(spark, root), run_id).checkpoint()
+    runs = io.read_hypotheses(spark, root).select(*preds.columns).unionByName(preds)
+    rates = SC.error_rates(SC.utterance_errors(SC.pair_predictions(refs, runs)), ["run_id", "split"])
+    # One row per run and split, so the ranking window is small.
+    rank = F.rank().over(Window.partitionBy("split").orderBy(F.asc_nulls_last("wer")))
+    ranked = rates.select("run_id", "split", "num_samples", "wer", "cer",
+                          F.when(F.col("wer").isNotNull(), rank).alias("wer_rank"))
+    return written_metrics(spark, ranked, output_path or scratch_path(spark, "candidate_metrics"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaani.config import REQUIRED_COLUMNS
 from vaani.session import ship_package
 
 MANIFEST_COLUMNS = ("audio_path", "text", "language", "split", "speaker_id", "source",
@@ -73,6 +72,13 @@ def read_processed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("pathGlobFilter", "*.parquet").parquet(path)
 
 
+def _qualified(spark: SparkSession, root: str) -> str:
+    """``root`` as file listings spell it: absolute, with its scheme and a final slash."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system.makeQualified(path).toString().rstrip("/") + "/"
+
+
 def read_audio_folder(spark: SparkSession, root: str, glob: str = "*.wav",
                       recursive: bool = True) -> DataFrame:
     """Loose audio files under ``root`` as a clip table.
@@ -80,15 +86,13 @@ def read_audio_folder(spark: SparkSession, root: str, glob: str = "*.wav",
     audio_path is made relative to ``root`` so it matches manifest paths.
     Note that the binary-file source skips zero-byte files.
     """
-    prefix = root.rstrip("/") + "/"
+    prefix = _qualified(spark, root)
     files = (spark.read.format("binaryFile")
              .option("pathGlobFilter", glob)
              .option("recursiveFileLookup", recursive)
              .load(root))
-    qualified = F.regexp_replace("path", r"^file:", "")
     return files.select(
-        F.when(qualified.startswith(prefix), F.substring(qualified, len(prefix) + 1, 1 << 30))
-        .otherwise(qualified).alias("audio_path"),
+        F.substring("path", len(prefix) + 1, 1 << 30).alias("audio_path"),
         F.col("modificationTime").alias("modification_time"),
         F.col("length"),
         F.col("content"))
@@ -99,17 +103,11 @@ def file_paths(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
 
     Selecting only path columns lets the binary-file source skip the content.
     """
-    prefix = root.rstrip("/") + "/"
+    prefix = _qualified(spark, root)
     files = (spark.read.format("binaryFile")
              .option("pathGlobFilter", glob)
              .option("recursiveFileLookup", True)
              .load(root)
              .select("path"))
-    qualified = F.regexp_replace("path", r"^file:", "")
     return files.select(
-        F.when(qualified.startswith(prefix), F.substring(qualified, len(prefix) + 1, 1 << 30))
-        .otherwise(qualified).alias("audio_path"))
-
-
-def has_required(df: DataFrame) -> bool:
-    return all(c in df.columns for c in REQUIRED_COLUMNS)
+        F.substring("path", len(prefix) + 1, 1 << 30).alias("audio_path"))
