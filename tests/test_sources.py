@@ -47,3 +47,15 @@ def test_processed_folder_skips_other_files(spark):
     with open(os.path.join(path, "processed_manifest.csv"), "w") as fh:
         fh.write("audio_path,duration_seconds\na.wav,1.5\n")
     assert [tuple(r) for r in io.read_processed(spark, path).collect()] == [("a.wav", 1.5)]
+
+
+def test_audio_folder_paths_do_not_depend_on_how_the_root_is_written(spark, tmp_path):
+    import os
+
+    from vaani.sources.tables import file_paths, read_audio_folder
+
+    (tmp_path / "a b").mkdir()
+    (tmp_path / "a b" / "x.wav").write_bytes(b"RIFF")
+    for root in (str(tmp_path), os.path.relpath(tmp_path), f"file://{tmp_path}/"):
+        assert [r.audio_path for r in read_audio_folder(spark, root).collect()] == ["a b/x.wav"]
+        assert [r.audio_path for r in file_paths(spark, root).collect()] == ["a b/x.wav"]
