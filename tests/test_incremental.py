@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from vaani.operators import probe as P
+from vaani.plans.incremental import refresh_probes
 from vaani.session import scratch_path
 from vaani.streaming import changelog, deliveries
 from wavgen import wav_bytes
@@ -41,16 +42,16 @@ def test_merging_in_steps_equals_merging_at_once(spark):
     probes = _clips(spark)
     manifest = _deliveries(spark)
     at_once = scratch_path(spark, "merge-once")
-    assert deliveries.apply_deliveries(spark, manifest, probes, at_once) == 3
+    assert deliveries.apply_deliveries(spark, manifest, at_once) == 3
     stepped = scratch_path(spark, "merge-steps")
     first = manifest.where(F.col("batch_file") == "d1.csv")
-    assert deliveries.apply_deliveries(spark, first, probes, stepped) == 1
-    assert deliveries.apply_deliveries(spark, manifest, probes, stepped) == 2
-    assert deliveries.apply_deliveries(spark, manifest, probes, stepped) == 0
+    assert deliveries.apply_deliveries(spark, first, stepped) == 1
+    assert deliveries.apply_deliveries(spark, manifest, stepped) == 2
+    assert deliveries.apply_deliveries(spark, manifest, stepped) == 0
 
     def rows(path):
         return sorted((r.audio_path, r.text, r.speaker_id, r.received_at, r.duration_seconds)
-                      for r in deliveries.merged_table(spark, path).collect())
+                      for r in deliveries.merged_table(spark, path, probes).collect())
 
     got = rows(stepped)
     assert got == rows(at_once)
@@ -60,6 +61,34 @@ def test_merging_in_steps_equals_merging_at_once(spark):
     assert dict((g[0], g[2]) for g in got)["c.wav"] == "spk_y"
 
 
+def test_first_delivery_without_a_usable_row(spark):
+    # Made-up deliveries: the first holds nothing but a null text.
+    manifest = spark.createDataFrame([_row("a.wav", None, "d1.csv", 1), _row("b.wav", "two", "d2.csv", 2)], MANIFEST)
+    table, probes = scratch_path(spark, "merge-empty"), _clips(spark)
+    assert deliveries.apply_deliveries(spark, manifest.where("batch_file = 'd1.csv'"), table) == 1
+    assert deliveries.merged_table(spark, table, probes).count() == 0
+    assert deliveries.apply_deliveries(spark, manifest, table) == 1
+    assert [r.text for r in deliveries.merged_table(spark, table, probes).collect()] == ["two"]
+
+
+def test_refresh_probes_only_new_and_changed_clips(spark):
+    table = scratch_path(spark, "probes")
+
+    def refreshed(*clips):
+        rows = [(path, T0 + dt.timedelta(hours=hours), wav_bytes(np.zeros(frames, dtype=np.int16), rate=1000))
+                for path, hours, frames in clips]
+        df = spark.createDataFrame(rows, "audio_path string, modification_time timestamp, content binary")
+        return {r.audio_path: r.duration_seconds for r in refresh_probes(spark, df, table).collect()}
+
+    assert refreshed(("a.wav", 0, 1000), ("b.wav", 0, 2000)) == {"a.wav": 1.0, "b.wav": 2.0}
+    for _ in range(2):  # nothing new
+        assert refreshed(("a.wav", 0, 1000), ("b.wav", 0, 2000)) == {"a.wav": 1.0, "b.wav": 2.0}
+    # b.wav was replaced and c.wav is new. a.wav differs but keeps its time, which shows that it is not read again.
+    assert refreshed(("a.wav", 0, 9000), ("b.wav", 1, 3000), ("c.wav", 1, 500)) == \
+        {"a.wav": 1.0, "b.wav": 3.0, "c.wav": 0.5}
+    assert changelog.read_log(spark, table).count() == 4
+
+
 def test_changelog_batches_replace_themselves(spark):
     table = scratch_path(spark, "log")
     first = spark.createDataFrame([("k1", 1), ("k2", 2)], "key string, v int")

@@ -3,6 +3,7 @@ import os
 
 import numpy as np
 
+from vaani.config import PreprocessConfig
 from vaani.session import scratch_path
 from vaani.streaming import jobs
 from wavgen import wav_bytes
@@ -61,7 +62,7 @@ def test_manifest_ingest_keeps_latest_row_per_key_across_restarts(spark):
     def run():
         stream = spark.readStream.schema(MANIFEST).option("maxFilesPerTrigger", 1).option(
             "recursiveFileLookup", True).parquet(source)
-        jobs.ingest_manifest(stream, probes, table, checkpoint).awaitTermination()
+        jobs.ingest_manifest(stream, table, checkpoint).awaitTermination()
 
     # Made-up deliveries: a repeat, a later re-delivery, a too-short clip.
     first = [row("a.wav", "Hello", "spk_1", 1, "b1"), row("a.wav", "hello", "spk_1", 1, "b1"),
@@ -72,5 +73,26 @@ def test_manifest_ingest_keeps_latest_row_per_key_across_restarts(spark):
         f"{source}/w2")
     run()
     got = [(r.audio_path, r.text, r.speaker_id, r.batch_file, r.duration_seconds)
-           for r in jobs.processed_table(spark, table).collect()]
+           for r in jobs.processed_table(spark, table, probes).collect()]
     assert got == [("a.wav", "hello", "spk_9", "b2", 2.0)]
+    # The clip of a row that arrived earlier is replaced by a longer one.
+    later = spark.createDataFrame([("a.wav", 2.0), ("b.wav", 4.0)], "audio_path string, duration_seconds double")
+    assert sorted(r.text for r in jobs.processed_table(spark, table, later).collect()) == ["hello", "short"]
+
+
+def test_intake_counts_a_key_once_even_weeks_later(spark):
+    base = scratch_path(spark, "intake-stream")
+    source, table, checkpoint = f"{base}/source", f"{base}/table", f"{base}/checkpoint"
+    os.makedirs(source)
+    probes = spark.createDataFrame([("a.wav", 3600.0), ("b.wav", 1800.0)],
+                                   "audio_path string, duration_seconds double")
+    config = PreprocessConfig(max_duration_seconds=7200.0)
+    # Made-up deliveries: "a" comes again three weeks after its first recording day.
+    for day, path in ((1, "a.wav"), (15, "b.wav"), (22, "a.wav"), (23, "b.wav")):
+        at = dt.datetime(2026, 2, day, 12)
+        spark.createDataFrame([(path, "hello", "en", "train", "spk", "studio", at, f"d{day}", at)], MANIFEST) \
+            .coalesce(1).write.parquet(f"{source}/w{day}")
+        stream = spark.readStream.schema(MANIFEST).option("recursiveFileLookup", True).parquet(source)
+        jobs.intake_hours(stream, table, checkpoint, config=config).awaitTermination()
+    got = sorted((r.day.day, r.num_samples, r.hours) for r in jobs.intake_table(spark, table, probes, config).collect())
+    assert got == [(1, 1, 1.0), (15, 1, 0.5)]

@@ -123,6 +123,13 @@ def attach_durations(df: DataFrame, probes: DataFrame) -> DataFrame:
             .select(*df.columns, "duration_seconds"))
 
 
+def usable_rows(df: DataFrame, probes: DataFrame, config: PreprocessConfig | None = None) -> DataFrame:
+    """Rows whose clip's probed duration lies within the configured bounds,
+    with that ``duration_seconds``."""
+    cfg = config or PreprocessConfig()
+    return filter_duration(attach_durations(df, probes), cfg.min_duration_seconds, cfg.max_duration_seconds)
+
+
 def preprocess(manifest: DataFrame, probes: DataFrame, config: PreprocessConfig | None = None) -> DataFrame:
     """Raw manifest rows to the processed manifest.
 
@@ -130,10 +137,7 @@ def preprocess(manifest: DataFrame, probes: DataFrame, config: PreprocessConfig
     durations within the configured inclusive bounds. Columns: the manifest's
     own, in order, plus ``duration_seconds``.
     """
-    cfg = config or PreprocessConfig()
-    cleaned = normalize_manifest(manifest, cfg)
-    return (attach_durations(cleaned, probes)
-            .transform(lambda d: filter_duration(d, cfg.min_duration_seconds, cfg.max_duration_seconds)))
+    return usable_rows(normalize_manifest(manifest, config), probes, config)
 
 
 REJECTION_REASONS = ("null", "language", "split", "text_length", "unreadable", "duration",
@@ -199,12 +203,10 @@ def first_arrivals(manifest: DataFrame, probes: DataFrame,
                    config: PreprocessConfig | None = None) -> DataFrame:
     """Processed keys with the earliest ``received_at`` of the raw rows that
     normalize to each, as ``first_received_at``, plus duration_seconds."""
-    cfg = config or PreprocessConfig()
-    keyed = (clean_rows(manifest, cfg)
+    keyed = (clean_rows(manifest, config)
              .groupBy(*KEY_COLUMNS)
              .agg(F.min("received_at").alias("first_received_at")))
-    return (attach_durations(keyed, probes)
-            .transform(lambda d: filter_duration(d, cfg.min_duration_seconds, cfg.max_duration_seconds)))
+    return usable_rows(keyed, probes, config)
 
 
 def filter_existing_audio(df: DataFrame, clips: DataFrame) -> DataFrame:

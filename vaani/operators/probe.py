@@ -10,6 +10,8 @@ scan side, before any shuffle, so clip bytes never travel between executors.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,19 +91,21 @@ def encoding_column(hdr: Column) -> Column:
             .otherwise(F.lit("other")))
 
 
-def probe_clips(clips: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
-    """One row per clip: audio_path, duration_seconds, sample_rate, channels.
+def probe_clips(clips: DataFrame, prefix_bytes: int = PREFIX_BYTES, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per clip: audio_path, duration_seconds, sample_rate, channels
+    and the columns of ``clips`` named by ``keep``.
 
     Unreadable files (empty, junk, cut before the samples, zero rate) get
     duration -1.0 and null rate and channels.
     """
     hdr = F.col("hdr")
     readable = _readable(hdr)
-    return (with_header(clips.select("audio_path", "content"), prefix_bytes=prefix_bytes)
+    return (with_header(clips.select("audio_path", "content", *keep), prefix_bytes=prefix_bytes)
             .select("audio_path",
                     duration_column(hdr).alias("duration_seconds"),
                     F.when(readable, hdr["sample_rate"]).cast("int").alias("sample_rate"),
-                    F.when(readable, hdr["channels"]).cast("int").alias("channels")))
+                    F.when(readable, hdr["channels"]).cast("int").alias("channels"),
+                    *keep))
 
 
 def truncated_clips(clips: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> DataFrame:

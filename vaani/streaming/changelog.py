@@ -1,8 +1,9 @@
 """Keyed changelog tables: the sink shared by streaming and incremental jobs.
 
 A changelog is a Parquet folder partitioned by ``batch``. Every micro-batch
-(or delivery) writes only its own partition, replacing it, so a retried
-batch rewrites the same files instead of adding copies. The current table
+(or merge) writes only its own partition, replacing it, so a retried batch
+rewrites the same files instead of adding copies. A batch without rows still
+writes its columns, so that the table can always be read. The current table
 is the latest row per key, chosen by an ordering column and then by batch;
 folding is an aggregate (``max_by``), so one key's history never has to be
 gathered into a window.
@@ -18,11 +19,7 @@ from pyspark.sql import functions as F
 
 def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     """Write one batch's rows as partition ``batch=<batch_id>``, replacing it."""
-    (df.withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch")
-     .parquet(table_path))
+    df.write.mode("overwrite").parquet(f"{table_path}/batch={int(batch_id)}")
 
 
 def read_log(spark: SparkSession, table_path: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """Incremental merge of delivered manifest files into the processed table.
 
-Each delivery (the rows of one ``batch_file``) is cleaned and probed like a
-full preprocessing run and merged by the four-column key: an existing key
-takes the incoming row when its ``received_at`` is later or equal.
-Deliveries apply in order of their earliest arrival, ties by file name.
+Each delivery (the rows of one ``batch_file``) is cleaned like a full
+preprocessing run and merged by the four-column key: an existing key takes
+the incoming row when its ``received_at`` is later or equal. Deliveries apply
+in order of their earliest arrival, ties by file name.
 
-All pending deliveries are merged in one job. Their rows are appended to a
-changelog partitioned by delivery order, and applied delivery names are
-recorded, so a re-run skips them. Folding the changelog (latest
-received_at, then latest delivery, per key) gives the same table as
-merging the deliveries one by one; replaying a partly written run cannot
-change it, because a row written twice folds the same way.
+All pending deliveries are merged in one job. Their rows become one batch of
+a changelog, and applied delivery names are recorded, so a re-run skips them.
+Folding the changelog (latest received_at, then latest delivery, per key)
+gives the same table as merging the deliveries one by one. A run that broke
+off before recording its deliveries is repeated over the same batch.
+
+Durations are joined when the table is read, so a row whose clip arrives
+after its delivery appears as soon as the clip has been probed.
 """
 
 from __future__ import annotations
@@ -32,11 +34,10 @@ def _applied(spark: SparkSession, log_path: str) -> DataFrame | None:
         return None
 
 
-def apply_deliveries(spark: SparkSession, manifest_rows: DataFrame, probes: DataFrame, table_path: str,
+def apply_deliveries(spark: SparkSession, manifest_rows: DataFrame, table_path: str,
                      config: PreprocessConfig | None = None) -> int:
     """Merge every delivery of ``manifest_rows`` not yet applied to the
     table at ``table_path``. Returns the number of deliveries applied."""
-    cfg = config or PreprocessConfig()
     M.require_columns(manifest_rows)
     log_path = f"{table_path}/_applied"
     data_path = f"{table_path}/rows"
@@ -53,22 +54,21 @@ def apply_deliveries(spark: SparkSession, manifest_rows: DataFrame, probes: Data
     pending = ordered.count()
     if pending == 0:
         return 0
-    rows = M.clean_rows(manifest_rows.join(ordered.select("batch_file", "seq"), "batch_file"), cfg)
+    rows = M.clean_rows(manifest_rows.join(ordered.select("batch_file", "seq"), "batch_file"), config)
     values = [c for c in rows.columns if c not in KEY_COLUMNS]
     per_key = (rows.groupBy(*KEY_COLUMNS, "seq")
                .agg(F.max_by(F.struct(*[c for c in values if c != "seq"]), F.col("received_at")).alias("_r")))
     per_key = per_key.select(*KEY_COLUMNS, "seq", *[F.col("_r")[c].alias(c) for c in values if c != "seq"])
-    kept = M.attach_durations(per_key, probes).transform(
-        lambda d: M.filter_duration(d, cfg.min_duration_seconds, cfg.max_duration_seconds))
-    (kept.withColumnRenamed("seq", "batch").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(data_path))
+    changelog.write_batch(per_key, data_path, start)
     ordered.select("batch_file", "seq").write.mode("append").parquet(log_path)
     return pending
 
 
-def merged_table(spark: SparkSession, table_path: str) -> DataFrame:
+def merged_table(spark: SparkSession, table_path: str, probes: DataFrame,
+                 config: PreprocessConfig | None = None) -> DataFrame:
     """The processed table: per key, the row with the latest received_at,
-    later deliveries winning ties."""
-    folded = changelog.fold_latest(spark.read.parquet(f"{table_path}/rows"), KEY_COLUMNS, ["received_at"])
+    later deliveries winning ties, where ``probes`` holds a usable clip."""
+    log = changelog.read_log(spark, f"{table_path}/rows")
+    folded = M.usable_rows(changelog.fold_latest(log, KEY_COLUMNS, ["received_at", "seq"]).drop("seq"), probes, config)
     ordered = [c for c in MANIFEST_COLUMNS if c in folded.columns]
     return folded.select(*ordered, *[c for c in folded.columns if c not in ordered])

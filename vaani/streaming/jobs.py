@@ -34,66 +34,63 @@ def _latest_per_key(rows: DataFrame) -> DataFrame:
     return folded.select(*KEY_COLUMNS, *[F.col("_r")[c].alias(c) for c in values])
 
 
-def ingest_manifest(manifest_stream: DataFrame, probes: DataFrame, table_path: str, checkpoint: str,
+def ingest_manifest(manifest_stream: DataFrame, table_path: str, checkpoint: str,
                     config: PreprocessConfig | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep the processed manifest current as manifest rows arrive.
 
-    Each micro-batch is cleaned, reduced to its latest row per key, given
-    its clips' durations from ``probes`` (a probe table, so every clip is
-    probed once, not once per batch), bounded by duration and written to
-    the changelog. ``processed_table`` folds it.
+    Each micro-batch is cleaned, reduced to its latest row per key and
+    written to the changelog, whether its clips have arrived or not.
+    ``processed_table`` folds it and joins the clips' durations.
     """
-    cfg = config or PreprocessConfig()
     M.require_columns(manifest_stream)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = _latest_per_key(M.clean_rows(batch, cfg))
-        kept = M.attach_durations(rows, probes).transform(
-            lambda d: M.filter_duration(d, cfg.min_duration_seconds, cfg.max_duration_seconds))
-        changelog.write_batch(kept, table_path, batch_id)
+        changelog.write_batch(_latest_per_key(M.clean_rows(batch, config)), table_path, batch_id)
 
     return _start(manifest_stream, sink, checkpoint, available_now)
 
 
-def processed_table(spark: SparkSession, table_path: str) -> DataFrame:
+def processed_table(spark: SparkSession, table_path: str, probes: DataFrame,
+                    config: PreprocessConfig | None = None) -> DataFrame:
     """The processed manifest kept by ``ingest_manifest``: per key, the row
-    received last."""
-    return changelog.fold_latest(changelog.read_log(spark, table_path), KEY_COLUMNS, ["received_at"])
+    received last. Durations come from ``probes``, such as the table that
+    ``probe_arrivals`` keeps, so a row waits for its clip and is never lost."""
+    rows = changelog.fold_latest(changelog.read_log(spark, table_path), KEY_COLUMNS, ["received_at"])
+    return M.usable_rows(rows, probes, config)
 
 
-def intake_hours(manifest_stream: DataFrame, probes: DataFrame, table_path: str, checkpoint: str,
+def intake_hours(manifest_stream: DataFrame, table_path: str, checkpoint: str,
                  watermark: str = "7 days", config: PreprocessConfig | None = None,
                  available_now: bool = True) -> StreamingQuery:
-    """Running usable hours per UTC recording day and language.
-
-    Rows without recorded_at are dropped; the rest are cleaned, given their
-    durations and bounded. A 7-day watermark on recorded_at bounds both the
-    dedup state (a key counts once) and the open day windows; rows later
-    than the watermark are not counted. Updated window totals go to a
-    changelog keyed by (day, language).
+    """Record which manifest keys came in and when they were recorded, for
+    running usable hours per day.
+
+    Rows without recorded_at are dropped; the rest are cleaned. A 7-day
+    watermark on recorded_at bounds the dedup state; rows later than the
+    watermark are not counted. The first sighting of each key goes to a
+    changelog. A key delivered again after its state has expired adds a
+    second sighting there, which ``intake_table`` leaves out.
     """
-    cfg = config or PreprocessConfig()
-    rows = M.clean_rows(manifest_stream.where(F.col("recorded_at").isNotNull()), cfg)
-    kept = M.attach_durations(rows, probes).transform(
-        lambda d: M.filter_duration(d, cfg.min_duration_seconds, cfg.max_duration_seconds))
-    daily = (kept.withWatermark("recorded_at", watermark)
-             .dropDuplicatesWithinWatermark(list(KEY_COLUMNS))
-             .groupBy(F.window("recorded_at", "1 day").alias("w"), "language")
-             .agg(F.count(F.lit(1)).alias("num_samples"), (F.sum("duration_seconds") / 3600.0).alias("hours"))
-             .select(utc_date(F.col("w.start")).alias("day"), "language", "num_samples", "hours"))
+    rows = M.clean_rows(manifest_stream.where(F.col("recorded_at").isNotNull()), config)
+    seen = (rows.withWatermark("recorded_at", watermark)
+            .dropDuplicatesWithinWatermark(list(KEY_COLUMNS))
+            .select(*KEY_COLUMNS, "recorded_at", "received_at"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         changelog.write_batch(batch, table_path, batch_id)
 
-    writer = (daily.writeStream.outputMode("update").foreachBatch(sink)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return _start(seen, sink, checkpoint, available_now)
 
 
-def intake_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current (day, language) totals kept by ``intake_hours``."""
-    return changelog.fold_latest(changelog.read_log(spark, table_path), ["day", "language"])
+def intake_table(spark: SparkSession, table_path: str, probes: DataFrame,
+                 config: PreprocessConfig | None = None) -> DataFrame:
+    """Usable clips and hours per UTC recording day and language so far; each
+    key counts once, on the recording day of its earliest received row."""
+    earliest = F.min_by("recorded_at", F.struct("received_at", "batch"))
+    keys = changelog.read_log(spark, table_path).groupBy(*KEY_COLUMNS).agg(earliest.alias("recorded_at"))
+    return (M.usable_rows(keys, probes, config)
+            .groupBy(utc_date("recorded_at").alias("day"), "language")
+            .agg(F.count(F.lit(1)).alias("num_samples"), (F.sum("duration_seconds") / 3600.0).alias("hours")))
 
 
 def score_predictions(hypotheses_stream: DataFrame, references: DataFrame, table_path: str, checkpoint: str,
