@@ -12,7 +12,7 @@ Python objects.
 from __future__ import annotations
 
 import hashlib
-from typing import Callable, Iterator
+from typing import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,9 @@ SILENCE_LEVEL = 0.001
 CLIP_LEVEL = 0.999
 PEAK = 0.95
 MIN_PEAK = 1e-8
+# Rates that clips can be resampled from. A header with a rate beyond these is
+# damaged: at 1 Hz, half a minute of samples would become billions.
+SOURCE_RATES = range(1_000, 384_001)
 
 _ERRORS = {
     wav.NOT_RIFF: "not a RIFF/WAVE file",
@@ -34,10 +37,10 @@ _ERRORS = {
 }
 
 
-def payloads(clips: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
+def payloads(clips: DataFrame, prefix_bytes: int = PREFIX_BYTES, keep: Sequence[str] = ()) -> DataFrame:
     """Per clip: audio_path, encoding, channels, block_align, sample_rate,
-    error (null when decodable) and payload (whole frames of sample bytes,
-    null when not decodable)."""
+    error (null when decodable), payload (whole frames of sample bytes,
+    null when not decodable) and the columns named by ``keep``."""
     hdr = F.col("hdr")
     enc = encoding_column(hdr)
     decodable = enc.isin("pcm16", "float32")
@@ -51,14 +54,15 @@ def payloads(clips: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
     nbytes = frames_column(hdr) * hdr["block_align"]
     payload = F.when(decodable, F.substring(F.col("content"), (hdr["data_offset"] + 1).cast("int"),
                                             nbytes.cast("int")))
-    return (with_header(clips.select("audio_path", "content"), prefix_bytes=prefix_bytes)
+    return (with_header(clips.select("audio_path", "content", *keep), prefix_bytes=prefix_bytes)
             .select("audio_path",
                     F.when(decodable, enc).alias("encoding"),
                     F.when(decodable, hdr["channels"]).alias("channels"),
                     F.when(decodable, hdr["block_align"]).alias("block_align"),
                     F.when(decodable, hdr["sample_rate"]).alias("sample_rate"),
                     error.alias("error"),
-                    payload.alias("payload")))
+                    payload.alias("payload"),
+                    *keep))
 
 
 def _decode_rows(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray | None, int | None, str | None]]:
@@ -92,13 +96,13 @@ ROWS_PER_OUTPUT_BATCH = 32
 
 
 def _arrow_pass(clips: DataFrame, build: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
-                prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
+                prefix_bytes: int = PREFIX_BYTES, keep: Sequence[str] = ()) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_PER_OUTPUT_BATCH):
                 yield build(batch.slice(start, ROWS_PER_OUTPUT_BATCH))
 
-    return payloads(clips, prefix_bytes).mapInArrow(run, schema)
+    return payloads(clips, prefix_bytes, keep).mapInArrow(run, schema)
 
 
 def decode_waveforms(clips: DataFrame) -> DataFrame:
@@ -169,40 +173,58 @@ def level_stats(clips: DataFrame, silence_level: float = SILENCE_LEVEL, clip_lev
                                      "silent_fraction double, clipped_samples bigint, is_silent boolean")
 
 
-def resample_waveforms(clips: DataFrame, target_rate: int = dsp.SAMPLE_RATE) -> DataFrame:
-    """Readable clips decoded to mono and converted to ``target_rate``.
+def resampled_clips(batch: pa.RecordBatch, target_rate: int = dsp.SAMPLE_RATE) -> list[tuple[int, str, int, np.ndarray]]:
+    """Row, path, source rate and converted samples of the readable clips
+    whose rate lies in ``SOURCE_RATES``."""
+    return [(i, path, rate, dsp.resample(x, rate, target_rate))
+            for i, (path, x, rate, _err) in enumerate(_decode_rows(batch))
+            if x is not None and (rate in SOURCE_RATES or rate == target_rate)]
+
+
+def _with_types(schema: str, clips: DataFrame, keep: Sequence[str]) -> str:
+    return ", ".join([schema, *(f"`{name}` {kind}" for name, kind in clips.select(*keep).dtypes)])
+
+
+def resample_waveforms(clips: DataFrame, target_rate: int = dsp.SAMPLE_RATE, keep: Sequence[str] = ()) -> DataFrame:
+    """Readable clips decoded to mono and converted to ``target_rate``, beside
+    the columns of ``clips`` named by ``keep``; clips with a rate outside
+    ``SOURCE_RATES`` count as unreadable.
 
     Columns: audio_path, source_rate, sample_rate, num_samples, samples.
     """
     def build(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [r for r in _decode_rows(batch) if r[1] is not None]
-        converted = [dsp.resample(r[1], r[2], target_rate) for r in rows]
+        rows = resampled_clips(batch, target_rate)
         return pa.RecordBatch.from_arrays(
-            [pa.array([r[0] for r in rows], pa.string()), pa.array([r[2] for r in rows], pa.int32()),
+            [pa.array([r[1] for r in rows], pa.string()), pa.array([r[2] for r in rows], pa.int32()),
              pa.array([target_rate] * len(rows), pa.int32()),
-             pa.array([c.size for c in converted], pa.int64()), _float_lists(converted)],
-            names=["audio_path", "source_rate", "sample_rate", "num_samples", "samples"])
+             pa.array([r[3].size for r in rows], pa.int64()), _float_lists([r[3] for r in rows]),
+             *[batch.column(c).take(pa.array([r[0] for r in rows], pa.int64())) for c in keep]],
+            names=["audio_path", "source_rate", "sample_rate", "num_samples", "samples", *keep])
 
-    return _arrow_pass(clips, build, "audio_path string, source_rate int, sample_rate int, "
-                                     "num_samples bigint, samples array<float>")
+    schema = "audio_path string, source_rate int, sample_rate int, num_samples bigint, samples array<float>"
+    return _arrow_pass(clips, build, _with_types(schema, clips, keep), keep=keep)
 
 
-def log_mel_features(clips: DataFrame, n_mels: int = dsp.N_MELS, seconds: int = dsp.SEGMENT_SECONDS) -> DataFrame:
-    """Log-mel features per readable clip, resampled to 16 kHz first.
+def log_mel_features(clips: DataFrame, n_mels: int = dsp.N_MELS, seconds: int = dsp.SEGMENT_SECONDS,
+                     keep: Sequence[str] = ()) -> DataFrame:
+    """Log-mel features per readable clip, resampled to 16 kHz first, beside
+    the columns of ``clips`` named by ``keep``.
 
     ``features`` is the (n_mels, n_frames) matrix flattened row by row. One
     matrix is n_mels x 100 x seconds floats (960 kB by default), so keep
     ``spark.sql.execution.arrow.maxRecordsPerBatch`` small for this job.
     """
     def build(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [r for r in _decode_rows(batch) if r[1] is not None]
-        feats = [dsp.log_mel(dsp.resample(r[1], r[2]), n_mels, seconds) for r in rows]
+        rows = resampled_clips(batch)
+        feats = [dsp.log_mel(x, n_mels, seconds) for _row, _path, _rate, x in rows]
         return pa.RecordBatch.from_arrays(
-            [pa.array([r[0] for r in rows], pa.string()), pa.array([n_mels] * len(rows), pa.int32()),
-             pa.array([f.shape[1] for f in feats], pa.int32()), _float_lists([f.reshape(-1) for f in feats])],
-            names=["audio_path", "n_mels", "n_frames", "features"])
+            [pa.array([r[1] for r in rows], pa.string()), pa.array([n_mels] * len(rows), pa.int32()),
+             pa.array([f.shape[1] for f in feats], pa.int32()), _float_lists([f.reshape(-1) for f in feats]),
+             *[batch.column(c).take(pa.array([r[0] for r in rows], pa.int64())) for c in keep]],
+            names=["audio_path", "n_mels", "n_frames", "features", *keep])
 
-    return _arrow_pass(clips, build, "audio_path string, n_mels int, n_frames int, features array<float>")
+    schema = "audio_path string, n_mels int, n_frames int, features array<float>"
+    return _arrow_pass(clips, build, _with_types(schema, clips, keep), keep=keep)
 
 
 def encode_normalized(clips: DataFrame, target_rate: int | None = None, peak: float = PEAK) -> DataFrame:
@@ -217,6 +239,8 @@ def encode_normalized(clips: DataFrame, target_rate: int | None = None, peak: fl
             if x is None:
                 continue
             if target_rate and rate != target_rate:
+                if rate not in SOURCE_RATES:
+                    continue
                 x, rate = dsp.resample(x, rate, target_rate), target_rate
             y = peak_normalized(x, peak)
             paths.append(path)

@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaani.functions import dsp
-from vaani.operators.audio import ROWS_PER_OUTPUT_BATCH, _decode_rows, payloads
+from vaani.operators.audio import ROWS_PER_OUTPUT_BATCH, payloads, resampled_clips
 from vaani.operators.probe import PREFIX_BYTES
 
 
@@ -72,15 +71,15 @@ def transcribe(clips: DataFrame, model_factory: ModelFactory, run_id: str, batch
         model = model_factory()
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_PER_OUTPUT_BATCH):
-                rows = list(_decode_rows(batch.slice(start, ROWS_PER_OUTPUT_BATCH)))
-                texts: list[str | None] = [None] * len(rows)
-                readable = [i for i, row in enumerate(rows) if row[1] is not None]
+                part = batch.slice(start, ROWS_PER_OUTPUT_BATCH)
+                texts: list[str | None] = [None] * part.num_rows
+                readable = resampled_clips(part)
                 for first in range(0, len(readable), batch_size):
                     chosen = readable[first:first + batch_size]
-                    for i, text in zip(chosen, model([dsp.resample(rows[i][1], rows[i][2]) for i in chosen])):
-                        texts[i] = text
+                    for (row, *_), text in zip(chosen, model([samples for *_, samples in chosen])):
+                        texts[row] = text
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([run_id] * len(rows), pa.string()), pa.array([row[0] for row in rows], pa.string()),
+                    [pa.array([run_id] * part.num_rows, pa.string()), part.column("audio_path"),
                      pa.array(texts, pa.string())], names=["run_id", "audio_path", "prediction"])
 
     return payloads(clips, prefix_bytes).mapInArrow(run, "run_id string, audio_path string, prediction string")

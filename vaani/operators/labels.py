@@ -10,9 +10,10 @@ batch starts with it.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from itertools import groupby
-from typing import Any, Callable, Iterator, Sequence
+from typing import Any, Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -164,6 +165,25 @@ def load_tokenizer(path: str | None = None):
     return tiktoken.Encoding("labels", pat_str=TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+class PieceTokenizer:
+    """A vocabulary of literal pieces: at each position the longest one that
+    matches is taken, and ``unknown_id`` stands for one code point where none
+    does. White space counts and nothing is normalized."""
+
+    def __init__(self, ids: Mapping[str, int], unknown_id: int):
+        longest_first = sorted(filter(None, ids), key=len, reverse=True)
+        self.pattern = re.compile("|".join([*map(re.escape, longest_first), "."]), re.DOTALL)
+        self.ids, self.unknown_id = dict(ids), unknown_id
+        self.pieces = {i: piece for piece, i in ids.items()}
+        self.n_vocab = max([unknown_id, *ids.values()]) + 1
+
+    def encode_ordinary(self, text: str) -> list[int]:
+        return [self.ids.get(piece, self.unknown_id) for piece in self.pattern.findall(text)]
+
+    def decode(self, ids: Sequence[int]) -> str:
+        return "".join(self.pieces.get(i, "\ufffd") for i in ids)
+
+
 def decode_known(tokenizer, ids: Sequence[int], offset: int) -> str:
     """Text of ``ids``; an id outside the vocabulary appears as ``<id:N>``."""
     parts = []

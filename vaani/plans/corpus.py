@@ -9,7 +9,8 @@ processed manifest, CSV exports, summaries) write them under the shared
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from vaani.config import PreprocessConfig
+
+from vaani.config import KEY_COLUMNS, PreprocessConfig
 from vaani.operators import manifest as M
 from vaani.operators import probe as P
 from vaani.operators import stats as S
@@ -77,6 +78,20 @@ def preprocess_manifest(spark: SparkSession, root: str, config: PreprocessConfig
                           scratch_path(spark, "processed_manifest"), config, probes=probes)
 
 
+def preprocess_files(spark: SparkSession, manifest_path: str, audio_root: str, output_path: str | None = None,
+                     config: PreprocessConfig | None = None) -> DataFrame:
+    """Manifest CSVs and a folder of loose clips to the processed manifest
+    (written): its key columns and duration_seconds.
+
+    Manifest paths are taken below ``audio_root``, which may be relative,
+    absolute or a URI. Rows whose file is missing or empty are left out.
+    """
+    written = run_preprocess(spark, io.read_manifest_csv(spark, manifest_path, multi_line=True),
+                             io.read_audio_folder(spark, audio_root, glob="*"),
+                             output_path or scratch_path(spark, "processed_manifest"), config)
+    return written.select(*KEY_COLUMNS, "duration_seconds")
+
+
 def corpus_stats(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
     """Usable clips and hours per language and split."""
     return S.corpus_stats(processed_manifest(spark, root, probe_table=probe_table))

@@ -9,7 +9,7 @@ from vaani.config import KEY_COLUMNS
 from vaani.operators import labels as L
 from vaani.operators import inference as I
 from vaani.operators import scoring as SC
-from vaani.operators.audio import log_mel_features
+from vaani.operators.audio import log_mel_features, resample_waveforms
 from vaani.plans.corpus import processed_manifest
 from vaani.session import scratch_path
 from vaani.sources import sinks
@@ -73,21 +73,61 @@ def prepare_training_examples(spark: SparkSession, root: str, split: str = "trai
     """Model inputs for a split: utterance_id, log-mel features and labels
     made with the model's own ``tokenizer``.
 
-    Labels are computed on the (small) manifest rows; features once per
-    clip; the two meet on audio_path. Only the key, features and labels are
-    kept.
+    Labels are made from the (small) manifest rows and joined to the clips
+    before features are computed, so that no feature matrix is shuffled; a
+    clip with two transcripts gives two examples. Only the key, features and
+    labels are kept.
     """
     rows = processed_manifest(spark, root, reuse=True, probe_table=probe_table).where(F.col("split") == split)
     if max_samples:
         rows = rows.orderBy("audio_path", "text", "language").limit(max_samples)
     labelled = rows.select("audio_path", utterance_id().alias("utterance_id"),
                            L.tokenize("text", tokenizer=tokenizer).alias("labels"))
-    clips = I.clips_for(rows, io.read_clip_audio(spark, root), split_candidates(spark, root, split))
-    feats = log_mel_features(clips)
-    return (labelled.join(feats, "audio_path")
+    clips = io.read_clip_audio(spark, root).join(
+        split_candidates(spark, root, split).select("audio_path"), "audio_path", "left_semi")
+    return (log_mel_features(clips.join(labelled, "audio_path"), keep=["utterance_id", "labels"])
             .select("utterance_id", F.col("features").alias("input_features"), "n_mels", "n_frames", "labels"))
 
 
+def build_training_batches(spark: SparkSession, root: str, split: str = "train", batch_size: int = 4,
+                           vocabulary: DataFrame | None = None, output_path: str | None = None,
+                           probe_table: str | None = None) -> DataFrame:
+    """Batches ready for a trainer: 16 kHz samples beside padded labels in the
+    vocabulary of the model to be trained, written as Parquet.
+
+    ``vocabulary`` (token_id, piece, kind: 'text', 'start', 'end' or
+    'unknown') is by default the one stored under ``root``. Examples are
+    ordered by audio_path, text and language; unknown_chars counts the code
+    points of a text that the vocabulary cannot write. Ranking and padding
+    handle narrow rows; the samples join them at the end.
+    """
+    tokens = vocabulary if vocabulary is not None else io.read_table(spark, root, "model_tokens")
+    # A model's vocabulary is bounded by its output layer, so it travels with the job.
+    pieces = tokens.select("kind", "piece", "token_id").collect()
+    special = {t.kind: t.token_id for t in pieces if t.kind != "text"}
+    tokenizer = L.PieceTokenizer({t.piece: t.token_id for t in pieces if t.kind == "text"}, special["unknown"])
+    key = ["audio_path", "text", "language"]
+    rows = processed_manifest(spark, root, probe_table=probe_table).where(F.col("split") == split)
+    labelled = rows.select(*key, L.tokenize("text", bos_id=special["start"], eos_id=special["end"], offset=0,
+                                            tokenizer=lambda: tokenizer).alias("labels"))
+    clips = io.read_clip_audio(spark, root).join(
+        split_candidates(spark, root, split).select("audio_path"), "audio_path", "left_semi")
+    examples_path = scratch_path(spark, "resampled_examples")
+    (resample_waveforms(clips.join(labelled, "audio_path"), keep=["text", "language", "labels"])
+     .select(*key, "labels", "samples").write.parquet(examples_path))
+    examples = spark.read.parquet(examples_path)
+    ranked = L.assign_batches(
+        examples.select(*key, "labels", F.struct(*key).alias("position"),
+                        F.size(F.filter("labels", lambda i: i == special["unknown"])).cast("bigint")
+                        .alias("unknown_chars")), batch_size, "position")
+    path = output_path or scratch_path(spark, "training_batches")
+    (L.pad_and_strip(ranked, special["start"]).join(examples.select(*key, "samples"), key)
+     .select("batch_id", "slot", *key, "samples", F.col("labels").cast("array<bigint>").alias("labels"),
+             "unknown_chars")
+     .write.mode("overwrite").parquet(path))
+    return spark.read.parquet(path)
+
+
 def stored_model(spark: SparkSession, root: str) -> I.ModelFactory:
     """The speech model whose weights and vocabulary lie under ``root``."""
     return I.frame_model(io.read_table(spark, root, "model_filters"), io.read_table(spark, root, "model_tokens"))

@@ -6,6 +6,8 @@ one file per partition; nothing is funnelled through the driver.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame
 
 
@@ -17,13 +19,13 @@ def write_processed(df: DataFrame, path: str, partition_by: list[str] | None = N
     writer.parquet(path)
 
 
-def write_manifest_csv(df: DataFrame, path: str) -> None:
+def write_manifest_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """CSV with a header, double-quote quoting with doubled embedded quotes.
 
     Leading and trailing spaces are kept, nulls are empty unquoted fields and
     empty strings are written as ``""`` so the two stay distinct on read.
     """
-    (df.write.mode("overwrite")
+    (df.write.mode("overwrite").partitionBy(*partition_by)
      .option("header", True)
      .option("quote", '"')
      .option("escape", '"')
