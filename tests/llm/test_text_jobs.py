@@ -151,6 +151,20 @@ def test_backoff_scores_match_plain_counting(spark):
         assert row.log_score == pytest.approx(sum(score(words[:i + 1], 3) for i in range(len(words))))
 
 
+def test_scores_look_beyond_neighbouring_words(spark):
+    # "b d" is the commoner pair, but after "a" the corpus goes on with "b c".
+    texts = ["a b c"] * 3 + ["x b d"] * 3 + ["a b d"]
+    found = {r.doc_id: r.log_score for r in ngram_scores.score_documents(table(spark, enumerate(texts))).collect()}
+    assert found[0] > found[6]
+
+
+def test_squeezed_values_come_back():
+    for kind in ("<u4", "<u8"):
+        for size in (0, 1, 1000):
+            values = np.random.default_rng(size).integers(0, 1 << 32, size, dtype=kind)
+            assert np.array_equal(ngram_scores.unsqueeze(ngram_scores.squeeze(values), kind), values)
+
+
 def test_repeated_passage_stays_once(spark):
     passage = "\n".join(" ".join(prose(s, 70)) for s in (70, 71))
     own = {i: " ".join(prose(i, 40)) for i in range(6)}

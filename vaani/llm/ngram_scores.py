@@ -44,22 +44,35 @@ def block_grams(texts: list[str | None], order: int) -> tuple[np.ndarray, list[n
 
 
 def by_shard(grams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct hashes ordered by shard, their counts, each n-gram's place among them, shard bounds."""
+    """Distinct hashes in ascending order, their counts, each n-gram's place among them, shard bounds.
+
+    A shard is a range of hashes, so the steps between its hashes are small.
+    """
     found, inverse, counts = np.unique(grams, return_inverse=True, return_counts=True)
-    shard = (found >> np.uint64(8)) % np.uint64(shards)
-    order = np.argsort(shard, kind="stable")
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
-    return found[order], counts[order], rank[inverse], np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
+    edges = np.array([(shard << 64) // shards for shard in range(shards)], np.uint64)
+    return found, counts, inverse, np.append(np.searchsorted(found, edges), len(found))
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """``values`` without loss: their number, then their bytes by significance, compressed."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unsqueeze(raw: bytes, kind: str) -> np.ndarray:
+    count, width = int.from_bytes(raw[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(raw[8:], count * width, "zstd", asbytes=True), np.uint8) if count else np.zeros(0, np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, count).T).view(kind).reshape(count)
 
 
-def score_documents(docs: DataFrame, order: int = 2, backoff: float = 0.4, min_count: int = 2,
+def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4, min_count: int = 2,
                     block_bytes: int = 24 << 20) -> DataFrame:
     """doc_id, n_words, ``log_score`` (natural, summed over the words) and ``mean_log_score``.
 
-    All rows of ``docs`` (doc_id, text) feed the counts and are scored. A text
-    without words, null or empty, scores 0 with a null mean; repeated rows
-    count and are scored one by one.
+    A word is judged by the ``order - 1`` words before it. All rows of ``docs``
+    (doc_id, text) feed the counts and are scored. A text without words, null
+    or empty, scores 0 with a null mean; repeated rows count and are scored
+    one by one.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
@@ -73,18 +86,19 @@ def score_documents(docs: DataFrame, order: int = 2, backoff: float = 0.4, min_c
             found, counts, _, bounds = by_shard(hashes, shards)
             for shard in range(shards):
                 part = slice(bounds[shard], bounds[shard + 1])
-                rows.append((table["block"][0].as_py(), shard, n, found[part].tobytes(), counts[part].astype("<u4").tobytes()))
+                rows.append((table["block"][0].as_py(), shard, n, squeeze(np.diff(found[part], prepend=np.uint64(0))),
+                             squeeze(counts[part].astype("<u4"))))
         return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()] * 2)],
                         ["block", "shard", "n", "grams", "counts"])
 
     def add_up(table: pa.Table) -> pa.Table:
-        sent = [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
-        counts = [np.frombuffer(x, "<u4") for x in table["counts"].to_pylist()]
+        sent = [np.cumsum(unsqueeze(x, "<u8"), dtype=np.uint64) for x in table["grams"].to_pylist()]
+        counts = [unsqueeze(x, "<u4") for x in table["counts"].to_pylist()]
         found, inverse = np.unique(np.concatenate(sent), return_inverse=True)
         totals = np.bincount(inverse, np.concatenate(counts), len(found)).astype("<u8")
         answers = np.split(totals[inverse], np.cumsum([len(x) for x in sent])[:-1])
         return pa.table([table["block"], table["shard"], table["n"],
-                         pa.array([np.minimum(x, 0xFFFFFFFF).astype("<u4").tobytes() for x in answers], pa.binary()),
+                         pa.array([squeeze(np.minimum(x, 0xFFFFFFFF).astype("<u4")) for x in answers], pa.binary()),
                          pa.array([int(totals.sum())] * len(sent), pa.int64())], ["block", "shard", "n", "totals", "seen"])
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -93,7 +107,7 @@ def score_documents(docs: DataFrame, order: int = 2, backoff: float = 0.4, min_c
         level, raw, seen = (answers[c].to_pylist() for c in ("n", "totals", "seen"))
         counts = []
         for n, hashes in enumerate(grams):
-            table = np.frombuffer(b"".join(x for x, at in zip(raw, level) if at == n), "<u4").astype(float)
+            table = np.concatenate([unsqueeze(x, "<u4") for x, at in zip(raw, level) if at == n]).astype(float)
             counts.append(np.where(hashes > 0, table[by_shard(hashes, shards)[2]], 0.0))
         words = sum(x for x, at in zip(seen, level) if at == 0)
         scores = np.log(np.maximum(counts[0], 1) / max(words, 1))
