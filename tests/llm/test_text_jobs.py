@@ -232,6 +232,17 @@ def test_near_copies_share_a_class(spark):
     assert found == expected
 
 
+def test_close_copies_in_a_looser_family_meet(spark):
+    # Every text shares the first 60 % of its words, so the smallest id leads most groups of sketches.
+    shared = prose(1, 120)
+    rows = [(i, " ".join(shared + prose(100 + i, 80))) for i in range(12)]
+    rows += [(i, " ".join(shared + prose(900 + i // 2, 79) + [f"end{i}"])) for i in range(12, 40)]
+    texts = near_copies.sketched(table(spark, rows)).select(F.col("doc_id").alias("first"), F.expr(
+        "transform(sketches, x -> 5L)").alias("sketches"))  # one sketch for all: no other group helps
+    found = near_copies.matching_pairs(texts, table(spark, rows), 0.8).collect()
+    assert {(r.a, r.b) for r in found} == {(i + 1, i) for i in range(12, 40, 2)}
+
+
 def test_packed_ids_are_the_tokenizers(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = [(i, " ".join(prose(i, n)) + "! Éa's, <|endoftext|>") for i, n in enumerate([3, 5000, 40, 700, 0, 900])]
