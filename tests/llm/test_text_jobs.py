@@ -174,6 +174,17 @@ def test_repeated_passage_stays_once(spark):
     assert found == {i: text if i in (0, 3, 4, 5) else own[i] for i, text in docs}
 
 
+def test_short_lines_and_blank_lines_do_not_hide_a_passage(spark):
+    docs, own = [], {}
+    for k in range(16):
+        passage = ("\n\n" if k % 2 else "\n").join(" ".join(prose(1000 + 2 * k + half, 30)) for half in (0, 1))
+        for i in (2 * k, 2 * k + 1):
+            own[i] = [" ".join(prose(2000 + 2 * i + side, 20)) for side in (0, 1)]
+            docs.append((i, f"{own[i][0]}\n{passage}\n{own[i][1]}"))
+    found = {r.doc_id: r.text for r in line_chunks.remove_repeats(table(spark, docs)).collect()}
+    assert found == {i: "\n".join(own[i]) if i % 2 else text for i, text in docs}
+
+
 def test_licence_places_and_notices():
     scanner = licence_scan.Scanner()
     text = "Made here. Released under the MIT License; CC-BY, all rights reserved. GNU General Public License"

@@ -3,7 +3,8 @@
 A text's lines are cut into chunks where a rolling hash over the line hashes
 says so. The cuts depend on the lines alone, so a passage is cut alike wherever
 it stands. A passage seldom starts and ends at a cut; therefore the beginnings
-and ends of chunks are looked up beside whole chunks. Pieces whose hash repeats
+and ends of chunks are looked up beside whole chunks, and so is every pair of
+neighbouring lines with words, which finds passages that no cut falls into. Pieces whose hash repeats
 anywhere are compared byte by byte, the first place keeps them, and where
 repeated pieces in a row reach the given number of words, their lines are
 removed from all other places.
@@ -26,7 +27,7 @@ PIECE = "start long, stop long, first_word long, last_word long, hash long"
 
 
 def pieces_of(text: str | None, long_line: int = 50) -> list[tuple[int, int, int, int, int]]:
-    """Chunks, their beginnings and their ends: lines [start, stop), words [first, last), hash.
+    """Chunks, their beginnings and ends, and pairs of neighbouring lines: lines [start, stop), words [first, last), hash.
 
     A chunk ends after a line whose hash is even (half of all lines), and
     before and after a line of ``long_line`` words or more.
@@ -47,15 +48,20 @@ def pieces_of(text: str | None, long_line: int = 50) -> list[tuple[int, int, int
     for start, stop in zip(cuts, cuts[1:]):
         spans.update((start, middle) for middle in range(start + 1, stop + 1))
         spans.update((middle, stop) for middle in range(start + 1, stop))
+    filled = [at for at in range(len(lines)) if words[at + 1] > words[at]]
+    spans.update((first, second + 1) for first, second in zip(filled, filled[1:]))
     return [(a, b, words[a], words[b], (rolling[b] - rolling[a] * powers[b - a]) % PRIME)
             for a, b in sorted(spans) if words[b] > words[a]]
 
 
 def in_long_runs(pieces: DataFrame, min_words: int) -> DataFrame:
-    """The pieces whose overlapping or adjoining neighbours reach ``min_words`` together."""
-    by_doc = Window.partitionBy("doc_id").orderBy("start", "stop")
+    """The pieces whose overlapping or adjoining neighbours reach ``min_words`` together.
+
+    Places are compared by words, so blank lines between two pieces do not part them.
+    """
+    by_doc = Window.partitionBy("doc_id").orderBy("first_word", "last_word", "start", "stop")
     before = by_doc.rowsBetween(Window.unboundedPreceding, -1)
-    starts = pieces.withColumn("opens", F.coalesce(F.col("start") > F.max("stop").over(before), F.lit(True)).cast("int"))
+    starts = pieces.withColumn("opens", F.coalesce(F.col("first_word") > F.max("last_word").over(before), F.lit(True)).cast("int"))
     runs = starts.withColumn("run", F.sum("opens").over(by_doc))
     whole = Window.partitionBy("doc_id", "run")
     return runs.withColumn("reach", F.max("last_word").over(whole) - F.min("first_word").over(whole)).where(
