@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -254,6 +255,11 @@ def test_close_copies_in_a_looser_family_meet(spark):
     assert {(r.a, r.b) for r in found} == {(i + 1, i) for i in range(12, 40, 2)}
 
 
+def test_packed_pieces_hold_their_ids(spark):
+    for row in packing.packed_pieces(spark, table(spark, [(1, "one two"), (2, None)]), "").collect():
+        assert len(row.ids) == 4 * row.length and zlib.crc32(row.ids) == row.ids_crc32
+
+
 def test_packed_ids_are_the_tokenizers(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = [(i, " ".join(prose(i, n)) + "! Éa's, <|endoftext|>") for i, n in enumerate([3, 5000, 40, 700, 0, 900])]

@@ -112,12 +112,12 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, tiers: tup
 
 
 def packed_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Where each piece of every document lies, with a checksum of its ids."""
+    """The token ids of each piece of every document, their checksum, and where the piece lies."""
     pieces = pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+    return pieces.select("doc_id", "start", "length", "ids", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset", "window", "step_group")
 
 
 def packing_report(spark: SparkSession, root: str) -> DataFrame:
-    """``packed_pieces`` of the documents under ``root``."""
-    return packed_pieces(spark, read_documents(spark, root), root)
+    """Where the pieces of the documents under ``root`` lie, with checksums in place of their ids."""
+    return packed_pieces(spark, read_documents(spark, root), root).drop("ids")
