@@ -88,6 +88,16 @@ def test_toxic_words_are_learnt_and_clean_documents_kept(spark):
     assert kept == {i for i, _ in clean} | {5001}
 
 
+def test_small_language_learns_its_own_toxic_words(spark):
+    # Insults and their labels are made up for this test.
+    rows = [(i, " ".join(prose(i, 20) + ["zzrude"] * (i < 600)), "en") for i in range(1200)]
+    rows += [(i, " ".join(prose(i, 20) + ["qqvil"] * (i < 1230)), "es") for i in range(1200, 1300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int("zzrude" in text or "qqvil" in text)) for i, text, _ in rows], "doc_id long, toxic int")
+    found = quality_rules.learn_toxic_words(docs, labels)
+    assert found[b"zzrude"].keys() == {"en"} and found[b"qqvil"].keys() == {"es"}
+
+
 def test_long_document_with_a_test_item_is_found(spark):
     item = prose(1, 30)
     edited = item[:29] + ["other"]

@@ -26,7 +26,7 @@ from types import MappingProxyType
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaani.llm.workspace import read_documents, stored
@@ -90,12 +90,13 @@ def measure(text: str | None, evidence: Mapping[bytes, float] = MappingProxyType
 
 def learn_toxic_words(docs: DataFrame, labels: DataFrame, fit_documents: int = 40_000, min_documents: int = 5,
                       min_share: float = 0.05, min_evidence: float = 3.0,
-                      max_words: int = 1_000) -> dict[bytes, float]:
-    """Words and word beginnings that speak for a toxic text, with their log odds.
+                      max_words: int = 1_000) -> dict[bytes, dict[str, float]]:
+    """Words and word beginnings that speak for a toxic text, with their log odds by language.
 
     Learnt from ``fit_documents`` labelled documents at most, of which the
     fitting half is read and equal texts count once, from words in at least ``min_documents`` and ``min_share`` of
-    the toxic ones, so that the vocabulary of a few copied texts does not count. Labels
+    the toxic ones, so that the vocabulary of a few copied texts does not count. Shares, odds and
+    ``max_words`` hold within each language, so that a small one learns its own words. Labels
     without a ``toxic`` column, or without toxic texts, give no words.
     """
     if "toxic" not in labels.columns:
@@ -103,34 +104,42 @@ def learn_toxic_words(docs: DataFrame, labels: DataFrame, fit_documents: int = 4
     marks = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id")
              .agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_documents))
     # The drawn ids are bounded, so they travel to the texts and not the other way.
-    fit = docs.where(FITTING_HALF).select("doc_id", "text").join(F.broadcast(stored(marks, "toxic-marks")), "doc_id")
+    fit = docs.where(FITTING_HALF).select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).join(F.broadcast(stored(marks, "toxic-marks")), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for toxic, copy, text in zip(*(column.to_pylist() for column in batch.columns)):
+            for lang, toxic, copy, text in zip(*(column.to_pylist() for column in batch.columns)):
                 # The empty word stands for the document itself.
                 found = [b"", *word_features(text.encode())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found, pa.binary()), pa.array([toxic] * len(found), pa.int32()),
-                     pa.array([copy] * len(found), pa.int64())], ["word", "toxic", "copy"])
+                    [pa.array([lang] * len(found), pa.string()), pa.array(found, pa.binary()), pa.array([toxic] * len(found), pa.int32()),
+                     pa.array([copy] * len(found), pa.int64())], ["lang", "word", "toxic", "copy"])
 
-    words = (fit.select("toxic", F.xxhash64("text"), "text").mapInArrow(run, "word binary, toxic int, copy long")
-             .groupBy("word", "copy").agg(F.max("toxic").alias("toxic")))
-    counts = stored(words.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("toxic"),
+    words = (fit.select("lang", "toxic", F.xxhash64("text"), "text").mapInArrow(run, "lang string, word binary, toxic int, copy long")
+             .groupBy("lang", "word", "copy").agg(F.max("toxic").alias("toxic")))
+    counts = stored(words.groupBy("lang", "word").agg(F.count_if(F.col("toxic") == 1).alias("toxic"),
                                               F.count_if(F.col("toxic") != 1).alias("clean")), "toxic-words")
-    total = counts.where(F.length("word") == 0).first()
-    if total is None:
-        return {}
-    odds = F.log((F.col("toxic") + 0.5) / (total.toxic + 1) / ((F.col("clean") + 0.5) / (total.clean + 1)))
-    best = (counts.where((F.length("word") > 0) & (F.col("toxic") >= max(min_documents, min_share * total.toxic)))
-            .select("word", odds.alias("odds")).where(F.col("odds") > min_evidence)
-            .orderBy(F.desc("odds"), "word").limit(max_words))
-    return {bytes(row.word): row.odds for row in best.collect()}
-
-
-def with_measures(docs: DataFrame, keep: list[str], evidence: Mapping[bytes, float]) -> DataFrame:
+    total = counts.where(F.length("word") == 0).select("lang", F.col("toxic").alias("all_toxic"), F.col("clean").alias("all_clean"))
+    odds = F.expr("ln((toxic + 0.5D) / (all_toxic + 1) / ((clean + 0.5D) / (all_clean + 1)))")
+    best = (counts.where(F.length("word") > 0).join(F.broadcast(total), "lang")
+            .where((F.col("toxic") >= min_documents) & (F.col("toxic") >= min_share * F.col("all_toxic")))
+            .select("lang", "word", odds.alias("odds")).where(F.col("odds") > min_evidence)
+            .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("odds"), "word")))
+            .where(F.col("place") <= max_words))
+    evidence: dict[bytes, dict[str, float]] = {}
+    for row in best.collect():
+        evidence.setdefault(bytes(row.word), {})[row.lang] = row.odds
+    return evidence
+
+
+def with_measures(docs: DataFrame, keep: list[str], evidence: Mapping[bytes, Mapping[str, float]]) -> DataFrame:
     """``keep`` columns of each row beside the measures and scores of its ``text``."""
-    source = docs.select(F.struct(*[docs[c] for c in keep]).alias("row"), docs["text"].alias("measured"))
+    source = docs.select(F.struct(*[docs[c] for c in keep]).alias("row"), docs["text"].alias("measured"),
+                         F.coalesce(docs["lang"], F.lit("")).alias("language"))
+    by_language: dict[str, dict[bytes, float]] = {}
+    for word, odds in evidence.items():
+        for language, value in odds.items():
+            by_language.setdefault(language, {})[word] = value
     scores = ", ".join(f"{rule} double" for rule in RULES)
     row_type = source.schema["row"].dataType.simpleString()
     schema = f"row {row_type}, {MEASURES}, {scores}"
@@ -138,7 +147,8 @@ def with_measures(docs: DataFrame, keep: list[str], evidence: Mapping[bytes, flo
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(zip(*(measure(text, evidence) for text in batch.column(1).to_pylist()))) or [[] for _ in names]
+            found = list(zip(*(measure(text, by_language.get(language, {}))
+                                for text, language in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())))) or [[] for _ in names]
             kinds = [pa.int64()] * 5 + [pa.float64()] * len(RULES)
             columns = [pa.array(values, kind) for values, kind in zip(found, kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["row", *names])
@@ -167,7 +177,7 @@ def strictest_cutoff(rejected: list[int], good: int, share: float, error: float)
     return chosen
 
 
-def learn_cutoffs(docs: DataFrame, labels: DataFrame, evidence: Mapping[bytes, float],
+def learn_cutoffs(docs: DataFrame, labels: DataFrame, evidence: Mapping[bytes, Mapping[str, float]],
                   max_false_rejection: float = 0.02, max_false_toxic: float = 0.02, error: float = 0.05) -> DataFrame:
     """One row per stratum: ``stratum`` and the cutoff of each rule.
 
