@@ -142,6 +142,18 @@ def test_terms_that_give_an_entity_away_are_removed(spark):
     assert found[10] == plain[0][1]
 
 
+def test_revealing_terms_far_from_the_entity_are_removed(spark):
+    # Made up: the rare word stands beside the address once, and far from it everywhere else.
+    far = " ".join(["so it goes on"] * 10)
+    told = [(0, f"Zebrafish: {far} the zebrafish keeper is anna@example.org {far} (ZEBRAFISH)")]
+    told += [(i, f"the zebrafish keeper {far} write to anna@example.org and {far}") for i in range(1, 4)]
+    plain = [(i, f"the keeper and {far} write to") for i in range(10, 60)]
+    found = {r.doc_id: r.text for r in disclosure.sanitise(table(spark, told + plain)).collect()}
+    assert found[0] == f": {far} the  keeper is [EMAIL] {far} ()"
+    assert found[1] == f"the  keeper {far} write to [EMAIL] and {far}"
+    assert found[10] == plain[0][1]
+
+
 def test_backoff_scores_match_plain_counting(spark):
     pick = random.Random(3)
     texts = [pick.choices("abcdefgh", k=pick.randint(0, 12)) for _ in range(40)]
