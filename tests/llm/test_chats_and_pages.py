@@ -40,6 +40,12 @@ def test_long_threads_keep_every_turn(spark):
     assert chat_trees.conversation_report(conversations.limit(0)).count() == 0
 
 
+def test_turns_without_a_conversation_are_left_out(spark):
+    turns = [(None, 1, "user", "a"), (None, 2, "user", "b"), (3, 1, "user", "c")]  # made up for the test
+    conversations = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    assert [(r.tree_id, r.text) for r in chat_trees.threads(conversations).collect()] == [(3, "c")]
+
+
 @pytest.mark.parametrize("frame_bytes", [1, 700, 1 << 20])
 def test_archives_read_back(spark, frame_bytes):
     rows = [(1, "http://a", "same"), (2, "http://b", "same"), (3, None, None), (4, "", ""), (5, "http://c\r\nX: y", "é" * 999), (5, "http://d", "own")]

@@ -122,11 +122,12 @@ def threads(conversations: DataFrame) -> DataFrame:
     """Linear conversations (conv_id, turn, role, text) as reply trees.
 
     Each turn answers the one before it; turns are ordered by number (nulls
-    first), equal numbers by role and text.
+    first), equal numbers by role and text. Turns without a conv_id are left
+    out, as nothing tells which of them belong together.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     place = F.row_number().over(order).cast("long")
-    return conversations.select(F.col("conv_id").alias("tree_id"), place.alias("message_id"), "role", "text").select(
+    return conversations.where("conv_id is not null").select(F.col("conv_id").alias("tree_id"), place.alias("message_id"), "role", "text").select(
         "*", F.expr("case when message_id > 1 then message_id - 1 end").alias("parent_id"), F.lit(0.0).alias("score"))
 
 
