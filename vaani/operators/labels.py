@@ -214,6 +214,17 @@ def tokenize(text: Column | str, prefix_ids: Sequence[int] = (), bos_id: int = B
     return _encode_batches(tuple(prefix_ids), bos_id, eos_id, offset, tokenizer)(col)
 
 
+def own_ids(text: Column | str, tokenizer: TokenizerFactory, start_ids: Sequence[int] = (),
+            end_ids: Sequence[int] = ()) -> Column:
+    """A text in the ids of the caller's ``tokenizer`` as they are, between ids that the model expects."""
+    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        enc = tokenizer()
+        for batch in texts:
+            yield pd.Series([None if t is None else [*start_ids, *enc.encode_ordinary(t), *end_ids] for t in batch])
+
+    return pandas_udf(encode, T.ArrayType(T.LongType()))(text)
+
+
 def _decode_batches(offset: int, tokenizer: TokenizerFactory):
     def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
         enc = tokenizer()

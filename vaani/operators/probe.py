@@ -108,6 +108,15 @@ def probe_clips(clips: DataFrame, prefix_bytes: int = PREFIX_BYTES, keep: Sequen
                     *keep))
 
 
+def decodable_clips(clips: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
+    """audio_path and duration_seconds of the clips whose samples can be decoded: 16-bit PCM or 32-bit float."""
+    hdr = F.col("hdr")
+    whole_blocks = hdr["block_align"] * 8 >= hdr["channels"] * hdr["bits_per_sample"]
+    return (with_header(clips.select("audio_path", "content"), prefix_bytes=prefix_bytes)
+            .where(encoding_column(hdr).isin("pcm16", "float32") & whole_blocks)
+            .select("audio_path", duration_column(hdr).alias("duration_seconds")))
+
+
 def truncated_clips(clips: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
     """WAV files cut short: the data chunk claims more bytes than follow it,
     or the file ends before any data chunk.

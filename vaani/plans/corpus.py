@@ -9,12 +9,14 @@ processed manifest, CSV exports, summaries) write them under the shared
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaani.config import KEY_COLUMNS, PreprocessConfig
 from vaani.operators import manifest as M
 from vaani.operators import probe as P
 from vaani.operators import stats as S
 from vaani.operators import text_stats as T
+from vaani.operators.splits import leak_free_splits
 from vaani.session import scratch_path
 from vaani.sources import sinks
 from vaani.sources import tables as io
@@ -230,3 +232,10 @@ def script_mismatch_rows(spark: SparkSession, root: str, probe_table: str | None
     """Rows whose letters are mostly outside the script block their language tag implies."""
     return T.script_mismatch_rows(processed_manifest(spark, root, probe_table=probe_table))
 
+
+def rebuild_leak_free_splits(spark: SparkSession, root: str) -> DataFrame:
+    """New splits in which no speaker and no recording stands twice, each with its former share of the hours."""
+    clips = io.read_clip_audio(spark, root).withColumn("content_sha256", F.sha2("content", 256))
+    probes = P.probe_clips(clips, keep=["content_sha256"]).checkpoint()
+    rows = M.usable_rows(M.clean_rows(io.read_manifest_rows(spark, root)), probes)
+    return leak_free_splits(rows.join(probes.select("audio_path", "content_sha256"), "audio_path"))

@@ -1,4 +1,4 @@
-"""Named job: merge manifest deliveries into the processed table, probing only clips not seen before."""
+"""Named jobs that follow manifest deliveries: the processed table and the corpus profile, probing new clips only."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vaani.operators import probe as P
 from vaani.session import scratch_path
 from vaani.sources import tables as io
-from vaani.streaming import changelog, deliveries
+from vaani.streaming import changelog, deliveries, profile
 
 
 def refresh_probes(spark: SparkSession, clips: DataFrame, path: str) -> DataFrame:
@@ -42,3 +42,13 @@ def incremental_manifest_upsert(spark: SparkSession, root: str, table_path: str
     deliveries.apply_deliveries(spark, manifest, table)
     deliveries.apply_deliveries(spark, manifest, table)
     return deliveries.merged_table(spark, table, probes)
+
+
+def profile_each_delivery(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """The corpus profile after each delivery of ``manifest_rows``: clips,
+    hours, speakers and clip lengths per language so far. Deliveries that the
+    profile at ``table_path`` already holds are skipped."""
+    table = table_path or scratch_path(spark, "delivery_profile")
+    probes = refresh_probes(spark, io.read_clip_audio(spark, root), f"{table}/_probes")
+    profile.profile_deliveries(spark, io.read_manifest_rows(spark, root), probes, table)
+    return profile.delivery_profiles(spark, table)

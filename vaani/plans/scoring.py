@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaani.config import PreprocessConfig
+from vaani.operators import agreement
 from vaani.operators import alignment as A
 from vaani.operators import scoring as SC
 from vaani.plans.corpus import processed_manifest
@@ -129,3 +130,9 @@ def code_mixed_errors(spark: SparkSession, root: str, probe_table: str | None =
     mixed = PreprocessConfig(allowed_languages=("hi-en", "te-en"))
     refs = processed_manifest(spark, root, mixed, probe_table=probe_table).where(F.col("split").isin(list(EVAL_SPLITS)))
     return A.script_errors(SC.pair_predictions(refs, io.read_hypotheses(spark, root)))
+
+
+def find_suspect_transcripts(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
+    """Held-out transcripts that are probably wrong: two runs agree with each other more than with them."""
+    refs = processed_manifest(spark, root, probe_table=probe_table).where(F.col("split").isin(list(EVAL_SPLITS)))
+    return agreement.suspect_transcripts(refs, io.read_hypotheses(spark, root))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from typing import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaani.config import KEY_COLUMNS
 from vaani.operators import labels as L
 from vaani.operators import inference as I
+from vaani.operators import manifest as M
+from vaani.operators import probe as P
 from vaani.operators import scoring as SC
 from vaani.operators.audio import log_mel_features, resample_waveforms
 from vaani.plans.corpus import processed_manifest
@@ -67,11 +72,14 @@ def utterance_id(cols=KEY_COLUMNS):
 
 
 def prepare_training_examples(spark: SparkSession, root: str, split: str = "train",
-                              max_samples: int | None = None,
-                              tokenizer: L.TokenizerFactory = L.load_tokenizer,
+                              max_samples: int | None = None, tokenizer: L.TokenizerFactory | None = None,
+                              start_ids: Sequence[int] = (), end_ids: Sequence[int] = (),
                               probe_table: str | None = None) -> DataFrame:
-    """Model inputs for a split: utterance_id, log-mel features and labels
-    made with the model's own ``tokenizer``.
+    """Model inputs for a split: utterance_id, log-mel features and labels.
+
+    A caller's ``tokenizer`` gives the labels its own ids, unshifted, between
+    ``start_ids`` (start, language and task, as the model expects them) and
+    ``end_ids``. Without one, labels are those of ``tokenize_transcripts``.
 
     Labels are made from the (small) manifest rows and joined to the clips
     before features are computed, so that no feature matrix is shuffled; a
@@ -81,14 +89,61 @@ def prepare_training_examples(spark: SparkSession, root: str, split: str = "trai
     rows = processed_manifest(spark, root, reuse=True, probe_table=probe_table).where(F.col("split") == split)
     if max_samples:
         rows = rows.orderBy("audio_path", "text", "language").limit(max_samples)
-    labelled = rows.select("audio_path", utterance_id().alias("utterance_id"),
-                           L.tokenize("text", tokenizer=tokenizer).alias("labels"))
+    labels = L.own_ids("text", tokenizer, start_ids, end_ids) if tokenizer else L.tokenize("text")
+    labelled = rows.select("audio_path", utterance_id().alias("utterance_id"), labels.alias("labels"))
     clips = io.read_clip_audio(spark, root).join(
         split_candidates(spark, root, split).select("audio_path"), "audio_path", "left_semi")
     return (log_mel_features(clips.join(labelled, "audio_path"), keep=["utterance_id", "labels"])
             .select("utterance_id", F.col("features").alias("input_features"), "n_mels", "n_frames", "labels"))
 
 
+def stored_vocabulary(tokens: DataFrame) -> tuple[L.PieceTokenizer, dict[str, int]]:
+    """The tokenizer that a table of token_id, piece and kind describes, and
+    the ids of its special tokens by kind. A model's vocabulary is bounded by
+    its output layer, so it travels with the job."""
+    pieces = tokens.select("kind", "piece", "token_id").collect()
+    special = {t.kind: t.token_id for t in pieces if t.kind != "text"}
+    return L.PieceTokenizer({t.piece: t.token_id for t in pieces if t.kind == "text"}, special["unknown"]), special
+
+
+@dataclass(frozen=True)
+class FinetuningRun:
+    """A planned run: its splits, and the ids that tell the model language and task."""
+
+    name: str
+    prefix: tuple[int, ...]
+    train_split: str = "train"
+    eval_split: str = "validation"
+
+
+FINETUNING_RUNS = (FinetuningRun("multilingual", (1010,)), FinetuningRun("te", (1001, 1010)),
+                   FinetuningRun("hi", (1002, 1010)), FinetuningRun("en", (1003, 1010)))
+
+
+def prepare_finetuning_runs(spark: SparkSession, root: str, runs: Sequence[FinetuningRun] = FINETUNING_RUNS,
+                            vocabulary: DataFrame | None = None) -> DataFrame:
+    """The examples of every planned run, labelled in the model's own token ids.
+
+    Labels are the start id, the run's prefix, the text's ids and the end id;
+    nothing is shifted, padded or cut. Each transcript is encoded once for all
+    runs, and clips that cannot be decoded give no examples. ``vocabulary`` is
+    by default the one stored under ``root``.
+    """
+    tokenizer, special = stored_vocabulary(
+        vocabulary if vocabulary is not None else io.read_table(spark, root, "model_tokens"))
+    rows = M.preprocess(io.read_manifest_rows(spark, root), P.decodable_clips(io.read_clip_audio(spark, root)))
+    wanted = F.array(*[
+        F.struct(F.lit(run.name).alias("run_name"), F.lit(role).alias("role"), F.lit(split).alias("split"),
+                 F.array(*map(F.lit, run.prefix)).cast("array<bigint>").alias("prefix"))
+        for run in runs for role, split in (("train", run.train_split), ("eval", run.eval_split))])
+    encoded = rows.where(F.col("split").isin([split for run in runs for split in (run.train_split, run.eval_split)])
+                         ).select(*KEY_COLUMNS, L.own_ids("text", lambda: tokenizer).alias("ids"))
+    labels = F.concat(F.array(F.lit(special["start"])), "run.prefix", "ids", F.array(F.lit(special["end"])))
+    return (encoded.withColumn("run", F.explode(F.filter(wanted, lambda run: run["split"] == F.col("split"))))
+            .select("run.run_name", "run.role", *KEY_COLUMNS, labels.cast("array<bigint>").alias("labels"))
+            .withColumn("num_tokens", F.size("labels").cast("bigint")))
+
+
 def build_training_batches(spark: SparkSession, root: str, split: str = "train", batch_size: int = 4,
                            vocabulary: DataFrame | None = None, output_path: str | None = None,
                            probe_table: str | None = None) -> DataFrame:
@@ -101,11 +156,8 @@ def build_training_batches(spark: SparkSession, root: str, split: str = "train",
     points of a text that the vocabulary cannot write. Ranking and padding
     handle narrow rows; the samples join them at the end.
     """
-    tokens = vocabulary if vocabulary is not None else io.read_table(spark, root, "model_tokens")
-    # A model's vocabulary is bounded by its output layer, so it travels with the job.
-    pieces = tokens.select("kind", "piece", "token_id").collect()
-    special = {t.kind: t.token_id for t in pieces if t.kind != "text"}
-    tokenizer = L.PieceTokenizer({t.piece: t.token_id for t in pieces if t.kind == "text"}, special["unknown"])
+    tokenizer, special = stored_vocabulary(
+        vocabulary if vocabulary is not None else io.read_table(spark, root, "model_tokens"))
     key = ["audio_path", "text", "language"]
     rows = processed_manifest(spark, root, probe_table=probe_table).where(F.col("split") == split)
     labelled = rows.select(*key, L.tokenize("text", bos_id=special["start"], eos_id=special["end"], offset=0,
@@ -144,9 +196,9 @@ def transcribe_clips(spark: SparkSession, root: str, split: str = "test", model_
 
 def evaluate_split_with_model(spark: SparkSession, root: str, split: str = "test",
                               model_factory: I.ModelFactory | None = None, run_id: str = "candidate",
-                              probe_table: str | None = None) -> DataFrame:
+                              output_path: str | None = None, probe_table: str | None = None) -> DataFrame:
     """Transcribe one split with a model and score it: split, num_samples,
-    wer, cer, also written as JSON.
+    wer, cer, also written as JSON to ``output_path``.
 
     Predictions (one short row per clip) are checkpointed before pairing,
     so the model runs once per clip even though pairing reads them twice.
@@ -155,7 +207,7 @@ def evaluate_split_with_model(spark: SparkSession, root: str, split: str = "test
     clips = I.clips_for(refs, io.read_clip_audio(spark, root), split_candidates(spark, root, split))
     preds = I.transcribe(clips, model_factory or stored_model(spark, root), run_id).checkpoint()
     return written_metrics(spark, I.evaluation_summary(SC.utterance_errors(SC.pair_predictions(refs, preds))),
-                           scratch_path(spark, "split_metrics"))
+                           output_path or scratch_path(spark, "split_metrics"))
 
 
 def written_metrics(spark: SparkSession, metrics: DataFrame, path: str) -> DataFrame:

@@ -34,13 +34,10 @@ def _applied(spark: SparkSession, log_path: str) -> DataFrame | None:
         return None
 
 
-def apply_deliveries(spark: SparkSession, manifest_rows: DataFrame, table_path: str,
-                     config: PreprocessConfig | None = None) -> int:
-    """Merge every delivery of ``manifest_rows`` not yet applied to the
-    table at ``table_path``. Returns the number of deliveries applied."""
-    M.require_columns(manifest_rows)
-    log_path = f"{table_path}/_applied"
-    data_path = f"{table_path}/rows"
+def pending_deliveries(spark: SparkSession, manifest_rows: DataFrame, log_path: str) -> tuple[DataFrame, int]:
+    """Deliveries of ``manifest_rows`` that the log does not name, and the
+    number the first of them gets: batch_file and seq, counted on in order of
+    the earliest arrival, ties by file name."""
     deliveries = manifest_rows.groupBy("batch_file").agg(F.min("received_at").alias("first_received_at"))
     applied = _applied(spark, log_path)
     start = 0
@@ -48,19 +45,29 @@ def apply_deliveries(spark: SparkSession, manifest_rows: DataFrame, table_path:
         deliveries = deliveries.join(applied.select("batch_file"), "batch_file", "left_anti")
         start = applied.agg(F.coalesce(F.max("seq") + 1, F.lit(0))).first()[0]
     # One row per delivery file: ordering them in a single window is cheap.
-    ordered = deliveries.withColumn(
-        "seq", (F.row_number().over(Window.orderBy("first_received_at", "batch_file")) - 1 + F.lit(start))
-        .cast("bigint")).checkpoint()
+    ordered = deliveries.select("batch_file", (
+        F.row_number().over(Window.orderBy("first_received_at", "batch_file")) - 1 + F.lit(start))
+        .cast("bigint").alias("seq"))
+    return ordered.checkpoint(), start
+
+
+def apply_deliveries(spark: SparkSession, manifest_rows: DataFrame, table_path: str,
+                     config: PreprocessConfig | None = None) -> int:
+    """Merge every delivery of ``manifest_rows`` not yet applied to the
+    table at ``table_path``. Returns the number of deliveries applied."""
+    M.require_columns(manifest_rows)
+    log_path = f"{table_path}/_applied"
+    ordered, start = pending_deliveries(spark, manifest_rows, log_path)
     pending = ordered.count()
     if pending == 0:
         return 0
-    rows = M.clean_rows(manifest_rows.join(ordered.select("batch_file", "seq"), "batch_file"), config)
+    rows = M.clean_rows(manifest_rows.join(ordered, "batch_file"), config)
     values = [c for c in rows.columns if c not in KEY_COLUMNS]
     per_key = (rows.groupBy(*KEY_COLUMNS, "seq")
                .agg(F.max_by(F.struct(*[c for c in values if c != "seq"]), F.col("received_at")).alias("_r")))
     per_key = per_key.select(*KEY_COLUMNS, "seq", *[F.col("_r")[c].alias(c) for c in values if c != "seq"])
-    changelog.write_batch(per_key, data_path, start)
-    ordered.select("batch_file", "seq").write.mode("append").parquet(log_path)
+    changelog.write_batch(per_key, f"{table_path}/rows", start)
+    ordered.write.mode("append").parquet(log_path)
     return pending
 
 
