@@ -16,10 +16,12 @@ from typing import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaani.functions import dsp, wav
+from vaani.functions.folders import open_folder
 from vaani.operators.probe import PREFIX_BYTES, encoding_column, frames_column, with_header
 
 SILENCE_LEVEL = 0.001
@@ -256,8 +258,8 @@ def encode_normalized(clips: DataFrame, target_rate: int | None = None, peak: fl
 
 
 def write_wav_files(encoded: DataFrame, folder: str) -> DataFrame:
-    """Write each encoded clip as a loose file under ``folder`` (any URI
-    that PyArrow's file systems open), named by its audio_path.
+    """Write each encoded clip as a loose file under ``folder`` (local,
+    ``s3a://`` or another URI that PyArrow's file systems open), named by its audio_path.
 
     Each file is written to a temporary name and renamed into place, so a
     retried task never leaves a partial file. Returns audio_path,
@@ -266,9 +268,7 @@ def write_wav_files(encoded: DataFrame, folder: str) -> DataFrame:
     base = folder.rstrip("/")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs as pafs
-
-        filesystem, root = pafs.FileSystem.from_uri(base)
+        filesystem, root = open_folder(base)
         for batch in batches:
             cols = batch.to_pydict()
             outs, sizes = [], []
@@ -277,9 +277,14 @@ def write_wav_files(encoded: DataFrame, folder: str) -> DataFrame:
                 parent = target.rsplit("/", 1)[0]
                 filesystem.create_dir(parent, recursive=True)
                 tmp = f"{target}.tmp-{hashlib.sha1(blob).hexdigest()[:12]}"
-                with filesystem.open_output_stream(tmp) as stream:
-                    stream.write(blob)
-                filesystem.move(tmp, target)
+                try:
+                    with filesystem.open_output_stream(tmp) as stream:
+                        stream.write(blob)
+                    filesystem.move(tmp, target)
+                except BaseException:
+                    if filesystem.get_file_info(tmp).type != pafs.FileType.NotFound:
+                        filesystem.delete_file(tmp)
+                    raise
                 outs.append(f"{base}/{path}")
                 sizes.append(len(blob))
             yield pa.RecordBatch.from_arrays(

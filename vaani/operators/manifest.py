@@ -221,12 +221,15 @@ def attach_audio(df: DataFrame, clips: DataFrame) -> DataFrame:
     """Each row with the bytes (``content``) and ``length`` of its clip.
 
     Rows are kept as they are, repeats included; a missing clip gives null.
-    The join shuffles clip bytes once, keyed by path; callers that only need
-    a few columns of the audio should probe or decode first and join the
-    narrow result instead.
+    The join shuffles clip bytes once, keyed by path, unless the clips are
+    stored in buckets (``vaani.sources.clip_files``); rows without a path go
+    around it. Callers that only need a few columns of the audio should probe
+    or decode first and join the narrow result instead.
     """
     audio = clips.select("audio_path", "length", "content")
-    return df.join(audio, "audio_path", "left").select(*df.columns, "length", "content")
+    named = df.where(F.col("audio_path").isNotNull()).join(audio, "audio_path", "left")
+    return named.select(*df.columns, "length", "content").unionByName(
+        df.where(F.col("audio_path").isNull()), allowMissingColumns=True)
 
 
 def missing_audio_report(manifest: DataFrame, clips: DataFrame) -> DataFrame:

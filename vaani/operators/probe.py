@@ -98,14 +98,18 @@ def probe_clips(clips: DataFrame, prefix_bytes: int = PREFIX_BYTES, keep: Sequen
     Unreadable files (empty, junk, cut before the samples, zero rate) get
     duration -1.0 and null rate and channels.
     """
+    return probed(with_header(clips.select("audio_path", "content", *keep), prefix_bytes=prefix_bytes), keep)
+
+
+def probed(headers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns of ``probe_clips`` from clips whose header is known as ``hdr``."""
     hdr = F.col("hdr")
     readable = _readable(hdr)
-    return (with_header(clips.select("audio_path", "content", *keep), prefix_bytes=prefix_bytes)
-            .select("audio_path",
-                    duration_column(hdr).alias("duration_seconds"),
-                    F.when(readable, hdr["sample_rate"]).cast("int").alias("sample_rate"),
-                    F.when(readable, hdr["channels"]).cast("int").alias("channels"),
-                    *keep))
+    return headers.select("audio_path",
+                          duration_column(hdr).alias("duration_seconds"),
+                          F.when(readable, hdr["sample_rate"]).cast("int").alias("sample_rate"),
+                          F.when(readable, hdr["channels"]).cast("int").alias("channels"),
+                          *keep)
 
 
 def decodable_clips(clips: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> DataFrame:

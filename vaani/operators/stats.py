@@ -90,8 +90,10 @@ def top_speakers_by_hours(processed: DataFrame, k: int = 10) -> DataFrame:
     """
     per = (processed.where(F.col("speaker_id").isNotNull())
            .groupBy("language", "speaker_id")
-           .agg(F.sum("duration_seconds").alias("total"), F.count(F.lit(1)).alias("num_samples")))
-    w = Window.partitionBy("language").orderBy(F.col("total").desc(), F.col("speaker_id").asc())
+           .agg(F.sum("duration_seconds").alias("total"), F.count(F.lit(1)).alias("num_samples"),
+                # Sums of doubles depend on their order; equal totals must tie exactly.
+                F.sum(F.col("duration_seconds").cast("decimal(18,9)")).alias("exact_total")))
+    w = Window.partitionBy("language").orderBy(F.col("exact_total").desc(), F.col("speaker_id").asc())
     return (per.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)
             .select("language", F.col("rank").cast("int").alias("rank"), "speaker_id",

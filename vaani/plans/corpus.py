@@ -20,6 +20,7 @@ from vaani.operators.splits import leak_free_splits
 from vaani.session import scratch_path
 from vaani.sources import sinks
 from vaani.sources import tables as io
+from vaani.sources.clip_files import probe_folder
 
 
 def clip_probes(spark: SparkSession, root: str, probe_table: str | None = None) -> DataFrame:
@@ -86,11 +87,12 @@ def preprocess_files(spark: SparkSession, manifest_path: str, audio_root: str, o
     (written): its key columns and duration_seconds.
 
     Manifest paths are taken below ``audio_root``, which may be relative,
-    absolute or a URI. Rows whose file is missing or empty are left out.
+    absolute or a URI. Only the headers of clips are read. Rows whose file is
+    missing or empty are left out.
     """
-    written = run_preprocess(spark, io.read_manifest_csv(spark, manifest_path, multi_line=True),
-                             io.read_audio_folder(spark, audio_root, glob="*"),
-                             output_path or scratch_path(spark, "processed_manifest"), config)
+    written = run_preprocess(spark, io.read_manifest_csv(spark, manifest_path, multi_line=True), None,
+                             output_path or scratch_path(spark, "processed_manifest"), config,
+                             probes=probe_folder(spark, audio_root))
     return written.select(*KEY_COLUMNS, "duration_seconds")
 
 

@@ -72,7 +72,7 @@ def read_processed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("pathGlobFilter", "*.parquet").parquet(path)
 
 
-def _qualified(spark: SparkSession, root: str) -> str:
+def qualified(spark: SparkSession, root: str) -> str:
     """``root`` as file listings spell it: absolute, with its scheme and a final slash."""
     path = spark._jvm.org.apache.hadoop.fs.Path(root)
     system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -86,7 +86,7 @@ def read_audio_folder(spark: SparkSession, root: str, glob: str = "*.wav",
     audio_path is made relative to ``root`` so it matches manifest paths.
     Note that the binary-file source skips zero-byte files.
     """
-    prefix = _qualified(spark, root)
+    prefix = qualified(spark, root)
     files = (spark.read.format("binaryFile")
              .option("pathGlobFilter", glob)
              .option("recursiveFileLookup", recursive)
@@ -103,7 +103,7 @@ def file_paths(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
 
     Selecting only path columns lets the binary-file source skip the content.
     """
-    prefix = _qualified(spark, root)
+    prefix = qualified(spark, root)
     files = (spark.read.format("binaryFile")
              .option("pathGlobFilter", glob)
              .option("recursiveFileLookup", True)

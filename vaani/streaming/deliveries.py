@@ -5,11 +5,11 @@ preprocessing run and merged by the four-column key: an existing key takes
 the incoming row when its ``received_at`` is later or equal. Deliveries apply
 in order of their earliest arrival, ties by file name.
 
-All pending deliveries are merged in one job. Their rows become one batch of
-a changelog, and applied delivery names are recorded, so a re-run skips them.
-Folding the changelog (latest received_at, then latest delivery, per key)
-gives the same table as merging the deliveries one by one. A run that broke
-off before recording its deliveries is repeated over the same batch.
+All pending deliveries are merged in one job into a table with one row per
+key (``vaani.sources.keyed_table``), and applied delivery names are recorded,
+so a re-run skips them. Of each key the latest received_at, then the latest
+delivery stays, as if the deliveries were merged one by one. A run that broke
+off before recording its deliveries is repeated over the same version.
 
 Durations are joined when the table is read, so a row whose clip arrives
 after its delivery appears as soon as the clip has been probed.
@@ -23,8 +23,8 @@ from pyspark.errors import AnalysisException
 
 from vaani.config import KEY_COLUMNS, PreprocessConfig
 from vaani.operators import manifest as M
+from vaani.sources import keyed_table
 from vaani.sources.tables import MANIFEST_COLUMNS
-from vaani.streaming import changelog
 
 
 def _applied(spark: SparkSession, log_path: str) -> DataFrame | None:
@@ -62,11 +62,7 @@ def apply_deliveries(spark: SparkSession, manifest_rows: DataFrame, table_path:
     if pending == 0:
         return 0
     rows = M.clean_rows(manifest_rows.join(ordered, "batch_file"), config)
-    values = [c for c in rows.columns if c not in KEY_COLUMNS]
-    per_key = (rows.groupBy(*KEY_COLUMNS, "seq")
-               .agg(F.max_by(F.struct(*[c for c in values if c != "seq"]), F.col("received_at")).alias("_r")))
-    per_key = per_key.select(*KEY_COLUMNS, "seq", *[F.col("_r")[c].alias(c) for c in values if c != "seq"])
-    changelog.write_batch(per_key, f"{table_path}/rows", start)
+    keyed_table.merge(rows, f"{table_path}/rows", start, KEY_COLUMNS, ["received_at", "seq"])
     ordered.write.mode("append").parquet(log_path)
     return pending
 
@@ -75,7 +71,6 @@ def merged_table(spark: SparkSession, table_path: str, probes: DataFrame,
                  config: PreprocessConfig | None = None) -> DataFrame:
     """The processed table: per key, the row with the latest received_at,
     later deliveries winning ties, where ``probes`` holds a usable clip."""
-    log = changelog.read_log(spark, f"{table_path}/rows")
-    folded = M.usable_rows(changelog.fold_latest(log, KEY_COLUMNS, ["received_at", "seq"]).drop("seq"), probes, config)
+    folded = M.usable_rows(keyed_table.read(spark, f"{table_path}/rows").drop("seq"), probes, config)
     ordered = [c for c in MANIFEST_COLUMNS if c in folded.columns]
     return folded.select(*ordered, *[c for c in folded.columns if c not in ordered])

@@ -1,9 +1,10 @@
 """Structured Streaming jobs: manifest ingest, intake hours, evaluation
 scores and clip probing, each resumable from its checkpoint.
 
-Sinks are keyed changelogs (``vaani.streaming.changelog``) written from
-``foreachBatch``: a batch id always maps to the same partition, so a batch
-replayed after a failure or restart overwrites itself. Progress lives in
+Sinks are written from ``foreachBatch``: the processed manifest as a keyed
+table (``vaani.sources.keyed_table``), the others as keyed changelogs
+(``vaani.streaming.changelog``). A batch id always maps to the same files, so a
+batch replayed after a failure or restart overwrites itself. Progress lives in
 the checkpoint folder the caller names, which must be on shared storage.
 """
 
@@ -18,6 +19,7 @@ from vaani.functions.time import utc_date
 from vaani.operators import manifest as M
 from vaani.operators import probe as P
 from vaani.operators import scoring as SC
+from vaani.sources import keyed_table
 from vaani.streaming import changelog
 
 
@@ -27,25 +29,18 @@ def _start(stream: DataFrame, sink, checkpoint: str, available_now: bool) -> Str
     return writer.start()
 
 
-def _latest_per_key(rows: DataFrame) -> DataFrame:
-    """One row per manifest key: the one received last (ties: any)."""
-    values = [c for c in rows.columns if c not in KEY_COLUMNS]
-    folded = rows.groupBy(*KEY_COLUMNS).agg(F.max_by(F.struct(*values), F.col("received_at")).alias("_r"))
-    return folded.select(*KEY_COLUMNS, *[F.col("_r")[c].alias(c) for c in values])
-
-
 def ingest_manifest(manifest_stream: DataFrame, table_path: str, checkpoint: str,
                     config: PreprocessConfig | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep the processed manifest current as manifest rows arrive.
 
-    Each micro-batch is cleaned, reduced to its latest row per key and
-    written to the changelog, whether its clips have arrived or not.
-    ``processed_table`` folds it and joins the clips' durations.
+    Each micro-batch is cleaned and merged by key into the stored table,
+    whether its clips have arrived or not; the row received last stays.
+    ``processed_table`` joins the clips' durations.
     """
     M.require_columns(manifest_stream)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(_latest_per_key(M.clean_rows(batch, config)), table_path, batch_id)
+        keyed_table.merge(M.clean_rows(batch, config), table_path, batch_id, KEY_COLUMNS, ["received_at"])
 
     return _start(manifest_stream, sink, checkpoint, available_now)
 
@@ -55,8 +50,7 @@ def processed_table(spark: SparkSession, table_path: str, probes: DataFrame,
     """The processed manifest kept by ``ingest_manifest``: per key, the row
     received last. Durations come from ``probes``, such as the table that
     ``probe_arrivals`` keeps, so a row waits for its clip and is never lost."""
-    rows = changelog.fold_latest(changelog.read_log(spark, table_path), KEY_COLUMNS, ["received_at"])
-    return M.usable_rows(rows, probes, config)
+    return M.usable_rows(keyed_table.read(spark, table_path), probes, config)
 
 
 def intake_hours(manifest_stream: DataFrame, table_path: str, checkpoint: str,
@@ -67,13 +61,12 @@ def intake_hours(manifest_stream: DataFrame, table_path: str, checkpoint: str,
 
     Rows without recorded_at are dropped; the rest are cleaned. A 7-day
     watermark on recorded_at bounds the dedup state; rows later than the
-    watermark are not counted. The first sighting of each key goes to a
-    changelog. A key delivered again after its state has expired adds a
-    second sighting there, which ``intake_table`` leaves out.
+    watermark are not counted. Each key goes to a changelog with every time it
+    was received at; ``intake_table`` counts the earliest.
     """
     rows = M.clean_rows(manifest_stream.where(F.col("recorded_at").isNotNull()), config)
     seen = (rows.withWatermark("recorded_at", watermark)
-            .dropDuplicatesWithinWatermark(list(KEY_COLUMNS))
+            .dropDuplicatesWithinWatermark([*KEY_COLUMNS, "received_at"])
             .select(*KEY_COLUMNS, "recorded_at", "received_at"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
