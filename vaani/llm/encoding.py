@@ -21,7 +21,7 @@ class WordEncoder:
     little-endian unsigned 32-bit values.
     """
 
-    def __init__(self, path: str, end_id: int, max_words: int = 700_000):
+    def __init__(self, path: str, end_id: int, max_words: int = 350_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)

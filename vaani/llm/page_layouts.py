@@ -77,7 +77,9 @@ def random_page(rng: random.Random, lines: Sequence[str]) -> str:
 
     main = [element(rng, ("h1",), MARK + line(12))] if rng.random() < 0.8 else []
     for _ in range(rng.randrange(1, 12)):
-        main.append(element(rng, MAIN_PARTS, MARK + line()))
+        # Articles have short lines too, and some repeat them.
+        part = element(rng, MAIN_PARTS, MARK + line(rng.choice((2, 4, 10_000, 10_000, 10_000, 10_000))))
+        main += [part] * (rng.randrange(2, 25) if rng.random() < 0.05 else 1)
         main += some(("advert", "sidebar", "form", "notice"), 0.04)
     if rng.random() < 0.3:
         main += some(("comments", "menu", "sidebar", "footer"), 0.5)

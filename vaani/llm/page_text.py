@@ -31,7 +31,7 @@ def train_labeller(pages: DataFrame, sample: int = 300, longest: int = 200_000,
         found = [list(text_blocks(page)) for batch in batches for page in batch.column(0).to_pylist()]
         lines = [block.text for blocks in found for block in blocks]
         examples = layouts(lines or ["text"], drawn)
-        examples += [(blocks, labels) for blocks in found if (labels := landmark_labels(blocks)) is not None]
+        examples += 2 * [(blocks, labels) for blocks in found if (labels := landmark_labels(blocks)) is not None]
         features, labeller = Features(), BlockLabeller()
         labeller.fit([features.page(blocks) for blocks, _ in examples], [labels for _, labels in examples])
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(labeller)])], ["labeller"])
