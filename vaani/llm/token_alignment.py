@@ -59,7 +59,7 @@ class Aligner:
     aligned once and remembered.
     """
 
-    def __init__(self, byte_level: str, pieces: str, max_words: int = 300_000):
+    def __init__(self, byte_level: str, pieces: str, max_words: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a = Tokenizer.from_file(byte_level)
         self.a.encode_special_tokens = True
