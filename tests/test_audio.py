@@ -65,6 +65,17 @@ def test_resample_keeps_tone_and_suppresses_alias():
     assert np.sqrt(np.mean(alias[500:-500] ** 2)) < 0.02
 
 
+@pytest.mark.parametrize("rate", [8000, 22050, 44101, 48000])
+@pytest.mark.parametrize("size", [1, 700])
+def test_resampled_values_match_the_kernel(rate, size):
+    x = np.random.default_rng(rate).uniform(-1, 1, size)
+    cutoff = min(1, 16000 / rate)
+    t = np.arange(-(-size * 16000 // rate))[:, None] * rate / 16000 - np.arange(size)
+    window = np.i0(8.6 * np.sqrt(np.maximum(0, 1 - (t * cutoff / 16) ** 2))) / np.i0(8.6) * (abs(t) <= 16 / cutoff)
+    direct = (cutoff * np.sinc(cutoff * t) * window) @ x
+    assert np.abs(dsp.resample(x, rate) - direct).max() < 1e-5
+
+
 def test_log_mel_matches_direct_dft():
     rng = np.random.default_rng(3)
     x = rng.standard_normal(16000).astype(np.float32) * 0.1

@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from vaani.functions import text
 from vaani.functions.text import char_edit_distance, longest_repeat, word_edit_distance, words
 
 
@@ -54,6 +55,26 @@ def test_matches_plain_dynamic_program(spark):
         assert row["ce"] == edit_distance(" ".join(tw), " ".join(pw))
 
 
+def test_long_texts_score_in_seconds(spark):
+    rng = random.Random(11)
+    spoken = [rng.choice("abcdefgh") + str(rng.randrange(3000)) for _ in range(20_000)]
+    # Marks that stand nowhere in the text make the fewest edits known.
+    changed = ["?" if i % 10 == 0 else word for i, word in enumerate(spoken)]
+    middle = spoken[:7000] + spoken[7003:]
+    got = _score(spark, [(" ".join(spoken), " ".join(changed)), (" ".join(spoken), " ".join(middle)), ("a b", "a c")])
+    assert [r.we for r in got] == [2000, 3, 1]
+    assert got[0].ce == sum(len(word) for word in spoken[::10]) and got[2].ce == 1
+
+
+def test_both_ways_of_counting_edits_agree(spark, monkeypatch):
+    rng = random.Random(5)
+    pairs = [(" ".join(rng.choices("abcd", k=rng.randrange(12))), " ".join(rng.choices("abcd", k=rng.randrange(12))))
+             for _ in range(300)]
+    short = _score(spark, pairs)
+    monkeypatch.setattr(text, "LONG_PAIR", -1)
+    assert _score(spark, pairs) == short
+
+
 def test_symbols_skip_the_surrogate_block(spark):
     from vaani.functions.text import FIRST_SYMBOL, SURROGATE_START, _symbol
 

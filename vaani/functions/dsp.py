@@ -43,33 +43,41 @@ def _polyphase(source_rate: int, target_rate: int, zero_crossings: int, beta: fl
     offsets = np.arange(-span, span + 1)
     frac = np.arange(up) / up
     table = _kaiser_sinc(frac[:, None] - offsets[None, :], cutoff, half_width, beta).astype(np.float32)
-    return up, down, span, offsets, table
+    return up, down, span, table
 
 
 def resample(x: np.ndarray, source_rate: int, target_rate: int = SAMPLE_RATE,
-             zero_crossings: int = 16, beta: float = 8.6, block: int = 4096) -> np.ndarray:
+             zero_crossings: int = 16, beta: float = 8.6, block: int = 64) -> np.ndarray:
     """Band-limited rate conversion by windowed-sinc interpolation.
 
     The output has ceil(len(x) * target / source) samples; output j sits at
     input position j * source / target. When lowering the rate the kernel's
     cutoff moves down to the new Nyquist frequency, which suppresses
-    aliasing. Kernels depend only on the output phase, so they are tabulated
-    once per rate pair; taps are applied in float32, in blocks that stay in
-    cache. Equal rates return the input unchanged.
+    aliasing. Output phases recur in cycles, so ``block`` neighbouring
+    outputs of every cycle are one product of the input, cut into windows a
+    cycle apart, with a matrix of their kernels. Equal rates return the
+    input unchanged.
     """
     x = np.asarray(x, dtype=np.float32)
     if source_rate == target_rate or x.size == 0:
         return x.copy()
-    up, down, span, offsets, table = _polyphase(source_rate, target_rate, zero_crossings, beta)
+    up, down, span, table = _polyphase(source_rate, target_rate, zero_crossings, beta)
     n_out = -(-x.size * target_rate // source_rate)
-    padded = np.concatenate([np.zeros(span + 1, np.float32), x, np.zeros(span + 2, np.float32)])
-    out = np.empty(n_out, dtype=np.float32)
-    for start in range(0, n_out, block):
-        j = np.arange(start, min(n_out, start + block), dtype=np.int64)
-        base, phase = np.divmod(j * down, up)
-        idx = base[:, None] + offsets[None, :] + (span + 1)
-        out[start:start + j.size] = np.einsum("ij,ij->i", padded[idx], table[phase])
-    return out
+    repeats = -(-block // up)  # short cycles are joined until they fill a block
+    cycle_out, cycle_in, taps = up * repeats, down * repeats, table.shape[1]
+    cycles = -(-n_out // cycle_out)
+    padded = np.zeros(cycles * cycle_in + taps, np.float32)
+    padded[span:span + x.size] = x
+    out = np.empty((cycles, cycle_out), np.float32)
+    for first in range(0, min(cycle_out, n_out), block):
+        places = np.arange(first, min(first + block, cycle_out))
+        base, phase = np.divmod(places * down, up)
+        start, base = base[0], base - base[0]
+        kernels = np.zeros((base[-1] + taps, places.size), np.float32)
+        kernels[base[:, None] + np.arange(taps), np.arange(places.size)[:, None]] = table[phase]
+        windows = np.lib.stride_tricks.sliding_window_view(padded[start:], len(kernels))[::cycle_in][:cycles]
+        out[:, first:first + places.size] = np.ascontiguousarray(windows) @ kernels
+    return out.reshape(-1)[:n_out]
 
 
 def _hz_to_mel(f: np.ndarray) -> np.ndarray:
