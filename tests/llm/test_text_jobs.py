@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -16,7 +17,8 @@ from vaani.llm import (decontamination, disclosure, licence_scan, line_chunks, n
                        quality_rules)
 from vaani.llm.encoding import WordEncoder
 
-DOCS = "doc_id long, text string, lang string, hash string, start long"
+CLASHING = ("spans", "repeated", "removed_lines", "copy_id", "leak_id", "repeat_id", "row", "version", "words")
+DOCS = ", ".join(["doc_id long, text string, lang string, hash string, start long", *(f"{c} long" for c in CLASHING)])
 
 
 def prose(seed: int, words: int) -> list[str]:
@@ -26,7 +28,7 @@ def prose(seed: int, words: int) -> list[str]:
 
 def table(spark, rows):
     """Documents with extra columns whose names the operators use themselves."""
-    return spark.createDataFrame([(i, text, "en", "x", 7) for i, text in rows], DOCS)
+    return spark.createDataFrame([(i, text, "en", "x", 7, *range(len(CLASHING))) for i, text in rows], DOCS)
 
 
 ODD = [(1, None), (2, ""), (3, " \n\t\n"), (4, "one two"), (4, "one two"), (None, "lost words here")]
@@ -39,7 +41,7 @@ def test_odd_rows_pass_every_text_operator(spark):
     for rows in (ODD, []):
         docs = table(spark, rows)
         assert quality_rules.judge(docs, labels, docs.columns).count() == len(rows)
-        assert decontamination.find_items(docs, items).count() == 0
+        assert [(r.doc_id, r.item_id) for r in decontamination.find_items(docs, items).collect()] == [(4, 2)] * bool(rows)
         assert disclosure.with_spans(docs).where("size(spans) > 0").count() == 0
         assert disclosure.sanitise(docs).columns == docs.columns
         assert ngram_scores.score_documents(docs).count() == len(rows)
@@ -109,6 +111,29 @@ def test_long_document_with_a_test_item_is_found(spark):
     assert found == {1: 26, 2: 25}
 
 
+def test_short_items_are_found_as_whole_word_rows(spark):
+    long = " ".join(prose(2, 20_000) + ["Blue,", "seven", "kites"] + prose(3, 50))
+    docs = table(spark, [(1, long), (2, "blue seven green kites"), (3, "blue seven kitesurfers"), (4, "kites")])
+    items = spark.createDataFrame([(1, "blue seven kites"), (2, "Kites!"), (3, "")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_items(docs, items).collect()}
+    assert found == {(1, 1), (1, 2), (2, 2), (4, 2)}
+
+
+def test_stages_keep_columns_with_clashing_names(spark):
+    item, passage = " ".join(prose(1, 30)), "\n".join(" ".join(prose(s, 70)) for s in (70, 71))
+    docs = table(spark, [(1, item), (2, passage + "\nx"), (3, passage), (4, passage), (5, None), (6, "write to ann@mail.example now")])
+    others = {r.doc_id: r[2:] for r in docs.collect()}
+    cut = line_chunks.cut_repeats(spark, docs, "")
+    left = near_copies.keep_one_copy(spark, docs, "")
+    clean = disclosure.sanitise(docs)
+    assert {r.doc_id: r.text for r in cut.collect()} == {r.doc_id: "" if r.doc_id in (3, 4) else r.text for r in docs.collect()}
+    assert [r.text for r in clean.where("doc_id = 6").collect()] == ["write to [EMAIL] now"]
+    assert sorted(r.doc_id for r in left.collect()) == [1, 2, 5, 6]
+    for result in (cut, left, clean):
+        assert result.columns == docs.columns
+        assert all(r[2:] == others[r.doc_id] for r in result.collect())
+
+
 def plain_spans(text):
     found = [(m.start(), 0, m.end(), "email") for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
     found += [(m.start(), 1, m.end(), "ip") for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
@@ -197,6 +222,32 @@ def test_repeated_passage_stays_once(spark):
     assert found == {i: text if i in (0, 3, 4, 5) else own[i] for i, text in docs}
 
 
+def test_many_equal_lines_take_seconds(spark):
+    docs = table(spark, [(1, "a\n" * 100_000), (2, "own words\n" + "a\n" * 60)])
+    begun = time.monotonic()
+    found = {r.doc_id: r.text for r in line_chunks.remove_repeats(docs).collect()}
+    assert time.monotonic() - begun < 60
+    assert found[1].count("a") < 50 and found[2].strip("\n") == "own words"
+
+
+def test_repeated_passages_match_a_plain_search(spark):
+    """Every passage of 50 words that stands in an earlier document goes, and nothing else."""
+    pick, fresh = random.Random(3), iter(range(10_000, 20_000))
+    passages = [[" ".join(prose(next(fresh), pick.randint(9, 30))) for _ in range(pick.randint(6, 12))] for _ in range(12)]
+    lines = {}
+    for doc in range(60):
+        parts = [[" ".join(prose(next(fresh), 12)) for _ in range(pick.randint(1, 5))]]
+        for passage in pick.sample(passages, 2):
+            parts += [passage, [" ".join(prose(next(fresh), 12))]]
+        lines[doc] = sum(parts, [])
+    seen, expected = set(), {}
+    for doc, own in lines.items():
+        expected[doc] = [line for line in own if line not in seen]
+        seen.update(own)
+    found = {r.doc_id: r.text for r in line_chunks.remove_repeats(table(spark, [(i, "\n".join(x)) for i, x in lines.items()])).collect()}
+    assert found == {i: "\n".join(x) for i, x in expected.items()}
+
+
 def test_short_lines_and_blank_lines_do_not_hide_a_passage(spark):
     docs, own = [], {}
     for k in range(16):

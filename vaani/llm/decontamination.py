@@ -6,7 +6,8 @@ item as sets, so similarity sketches of both would not meet. Instead, items are
 partitioned by size, and each partition keeps as many of an item's smallest
 shingle hashes as a document may miss, plus one. A document that holds the item
 must then contain at least one of them, however long it is, so the search
-loses nothing. Candidates are verified on the shingles themselves.
+loses nothing. Candidates are verified on the shingles themselves. Items of fewer
+words than a shingle are their own partition: each is looked up as a whole.
 """
 
 from __future__ import annotations
@@ -38,17 +39,33 @@ def smallest_hashes(items: DataFrame, containment: float) -> DataFrame:
         f"slice(hashes, 1, cast(floor({1 - containment} * ({largest}) + 1e-9) as int) + 1)")).alias("hash"))
 
 
+def find_short_items(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """(doc_id, item_id) for items of under five words whose words stand in a row in a document; None without such items."""
+    short = stored(items.select("item_id", F.expr(WORDS.format("text")).alias("words")).where(
+        F.size("words").between(1, RUN - 1)).select("item_id", F.size("words").alias("length"),
+                                                    F.array_join("words", " ").alias("phrase")), "short-items")
+    lengths = [row.length for row in short.select("length").distinct().collect()]  # at most four
+    if not lengths:
+        return None
+    phrases = [F.expr(f"""case when size(words) >= {n} then transform(sequence(1, size(words) - {n - 1}),
+        i -> array_join(slice(words, i, {n}), ' ')) else array() end""") for n in lengths]
+    found = docs.select("doc_id", F.expr(WORDS.format("text")).alias("words")).select(
+        "doc_id", F.explode(F.array_distinct(F.concat(*phrases))).alias("phrase"))
+    return found.join(broadcast_if_small(short), "phrase").select("doc_id", "item_id").distinct()
+
+
 def find_items(docs: DataFrame, items: DataFrame, containment: float = 0.8) -> DataFrame:
     """One row per document and test item that it holds.
 
     ``docs`` has doc_id and text, ``items`` item_id and text. Returns doc_id,
     item_id, ``found`` and ``shingles`` (distinct shingles of the item, in the
     document and in all) and ``containment``. Words are lower-cased letters
-    and digits. Texts under five words, empty and null ones hold nothing and
-    are found nowhere; repeated rows give one result; a row without an id is
-    not searched.
+    and digits. An item of under five words counts as one shingle. Texts
+    without words, empty and null ones hold nothing and are found nowhere;
+    repeated rows give one result; a row without an id is not searched.
     """
-    sketch = stored(smallest_hashes(items.where("item_id is not null"), containment), "item-hashes")
+    items = items.where("item_id is not null")
+    sketch = stored(smallest_hashes(items, containment), "item-hashes")
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     hashes = docs.select("doc_id", F.expr(WORDS.format("text")).alias("words")).select(
         "doc_id", F.explode(F.expr(HASHES)).alias("hash"))
@@ -60,11 +77,14 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = 0.8) -> D
         "doc_id", "items", F.expr(WORDS.format("text")).alias("words")).select(
         "doc_id", "items", F.expr(SHINGLES).alias("there")).select(
         "doc_id", F.explode("items").alias("item_id"), "there")
-    return held.join(shingles, "item_id").select(
+    found = held.join(shingles, "item_id").select(
         "doc_id", "item_id", F.expr("size(array_intersect(wanted, there))").alias("found"),
         F.size("wanted").alias("shingles")).withColumn(
         "containment", F.col("found") / F.col("shingles")).where(
         F.col("found") >= F.col("shingles") * F.lit(containment) - 1e-9).distinct()
+    short = find_short_items(docs, items)
+    return found if short is None else found.unionByName(short.select(
+        "*", F.lit(1).alias("found"), F.lit(1).alias("shingles"), F.lit(1.0).alias("containment")))
 
 
 def leak_report(spark: SparkSession, root: str) -> DataFrame:
@@ -76,4 +96,4 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` without those that hold a benchmark item."""
     items = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
     leaks = stored(find_items(docs, items).select(F.col("doc_id").alias("leak_id")).distinct(), "leaks")
-    return docs.join(broadcast_if_small(leaks), docs["doc_id"] == F.col("leak_id"), "left_anti")
+    return docs.join(broadcast_if_small(leaks), docs["doc_id"] == leaks["leak_id"], "left_anti")

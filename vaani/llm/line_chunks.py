@@ -1,11 +1,13 @@
 """Removal of passages that repeat across documents, by content-defined chunks.
 
-A text's lines are cut into chunks where a rolling hash over the line hashes
-says so. The cuts depend on the lines alone, so a passage is cut alike wherever
-it stands. A passage seldom starts and ends at a cut; therefore the beginnings
-and ends of chunks are looked up beside whole chunks, and so is every pair of
-neighbouring lines with words, which finds passages that no cut falls into. Pieces whose hash repeats
-anywhere are compared byte by byte, the first place keeps them, and where
+A text's lines are cut into chunks where a hash that rolls over the hashes of
+two lines in a row says so. The cuts depend on these lines alone, so a passage
+is cut alike wherever it stands. A passage seldom starts and ends at a cut;
+therefore the beginnings and ends of chunks are looked up beside whole chunks,
+and so is every pair of neighbouring lines with words, which finds passages that
+no cut falls into. A chunk has a bounded number of lines, so the pieces of a
+text grow in proportion to it. Pieces whose hash repeats anywhere are compared
+byte by byte, the first place keeps them, and where
 repeated pieces in a row reach the given number of words, their lines are
 removed from all other places.
 """
@@ -23,14 +25,17 @@ from vaani.llm.workspace import broadcast_if_small, read_documents, stored
 
 PRIME = (1 << 61) - 1
 BASE = 0x1B873593CC9E2D51 % PRIME
+WINDOW = 2
+LONGEST = 16
 PIECE = "start long, stop long, first_word long, last_word long, hash long"
 
 
 def pieces_of(text: str | None, long_line: int = 50) -> list[tuple[int, int, int, int, int]]:
     """Chunks, their beginnings and ends, and pairs of neighbouring lines: lines [start, stop), words [first, last), hash.
 
-    A chunk ends after a line whose hash is even (half of all lines), and
-    before and after a line of ``long_line`` words or more.
+    A chunk ends after a line if the rolling hash over it and the line before
+    is even (half of all lines), after ``LONGEST`` lines, and before and after
+    a line of ``long_line`` words or more.
     """
     lines = (text or "").encode().split(b"\n")
     words, rolling, powers = [0], [0], [1]
@@ -42,7 +47,9 @@ def pieces_of(text: str | None, long_line: int = 50) -> list[tuple[int, int, int
         powers.append(powers[-1] * BASE % PRIME)
         if count >= long_line and cuts[-1] != at:
             cuts.append(at)
-        if count >= long_line or value & 1 == 0 or at + 1 == len(lines):
+        first = max(0, at + 1 - WINDOW)
+        window = (rolling[-1] - rolling[first] * powers[at + 1 - first]) % PRIME
+        if count >= long_line or window & 1 == 0 or at + 1 - cuts[-1] == LONGEST or at + 1 == len(lines):
             cuts.append(at + 1)
     spans = set()
     for start, stop in zip(cuts, cuts[1:]):
@@ -82,13 +89,24 @@ def repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (ids, *zip(*rows))],
                                                  ["doc_id", "start", "stop", "first_word", "last_word", "hash"])
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, marks in zip(*(batch.column(i) for i in range(3))):
+                lines, places = text.as_py().split("\n"), marks.values.flatten()
+                for at in range(0, len(places[0]), 10_000):
+                    part = [place.slice(at, 10_000) for place in places]
+                    texts = ["\n".join(lines[start:stop]) for start, stop in zip(part[0].to_pylist(), part[1].to_pylist())]
+                    yield pa.RecordBatch.from_arrays([pa.array([doc_id.as_py()] * len(texts), pa.int64()), *part, pa.array(texts)],
+                                                     ["doc_id", "start", "stop", "first_word", "last_word", "piece"])
+
     pieces = stored(docs.select("doc_id", "text").mapInArrow(cut, f"doc_id long, {PIECE}"), "pieces")
     repeated = pieces.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     marked = stored(in_long_runs(pieces.join(repeated, "hash"), min_words).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "stop", "first_word", "last_word")).alias("marks")), "marks")
     wanted = broadcast_if_small(marked.select("doc_id"))
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").join(marked, "doc_id").select("doc_id", F.split("text", "\n").alias("lines"), F.explode("marks").alias("mark"))
-    copies = texts.select("doc_id", "mark.*", F.expr("array_join(slice(lines, mark.start + 1, mark.stop - mark.start), '\n')").alias("piece"))
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").join(marked, "doc_id")
+    copies = texts.select("doc_id", "text", "marks").mapInArrow(
+        read, "doc_id long, start long, stop long, first_word long, last_word long, piece string")
     first = copies.groupBy("piece").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     again = copies.join(first, "piece").where("struct(doc_id, start) <> first").select(
         "doc_id", "start", "stop", "first_word", "last_word")
@@ -96,32 +114,39 @@ def repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
         "doc_id").agg(F.collect_set("line").alias("repeated"))
 
 
+def without_repeats(docs: DataFrame, min_words: int) -> DataFrame:
+    """(row, removed_lines): each row of ``docs`` as one value, its text without repeated passages."""
+    found = stored(repeated_lines(docs.where("doc_id is not null"), min_words), "repeats").withColumnRenamed("doc_id", "repeat_id")
+    # The lines are the one element of an outer array, so that a text is split once, not once a line.
+    kept = F.expr("""transform(array(split(row.text, '\n')), lines -> array_join(transform(
+        array_except(sequence(0L, size(lines) - 1L), repeated), at -> lines[cast(at as int)]), '\n'))[0]""")
+    joined = docs.select(F.struct(*docs.columns).alias("row")).join(
+        broadcast_if_small(found, "size(repeated) + 1"), F.col("row.doc_id") == F.col("repeat_id"), "left")
+    return joined.select(F.col("row").withField("text", F.when(F.col("repeated").isNull(), F.col("row.text")).otherwise(kept)).alias("row"),
+                         F.coalesce(F.size("repeated"), F.lit(0)).alias("removed_lines"))
+
+
 def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``removed_lines``.
 
     A passage counts from ``min_words`` words on. The copy in the document with
     the smallest doc_id stays. Null and empty texts and rows without a doc_id
     stay as they are. A text that consists of repeats alone becomes empty.
-    Rows that share a doc_id lose the same lines.
+    Rows that share a doc_id lose the same lines. A column that is already
+    named ``removed_lines`` is replaced.
     """
-    found = stored(repeated_lines(docs.where("doc_id is not null"), min_words), "repeats").withColumnRenamed("doc_id", "repeat_id")
-    # The lines are the one element of an outer array, so that a text is split once, not once a line.
-    kept = F.expr("""transform(array(split(text, '\n')), lines -> array_join(transform(
-        array_except(sequence(0L, size(lines) - 1L), repeated), at -> lines[cast(at as int)]), '\n'))[0]""")
-    joined = docs.join(broadcast_if_small(found, "size(repeated) + 1"), docs["doc_id"] == found["repeat_id"], "left")
-    return joined.select(*[F.when(F.col("repeated").isNull(), docs[c]).otherwise(kept).alias(c) if c == "text" else docs[c]
-                           for c in docs.columns],
-                         F.coalesce(F.size("repeated"), F.lit(0)).alias("removed_lines"))
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"]
+    return without_repeats(docs, min_words).select(*kept, "removed_lines")
 
 
 def repeat_report(spark: SparkSession, root: str) -> DataFrame:
     """Every document under ``root`` without its repeated passages."""
-    return remove_repeats(read_documents(spark, root)).select("doc_id", "removed_lines", "text")
+    return remove_repeats(read_documents(spark, root).select("doc_id", "text")).select("doc_id", "removed_lines", "text")
 
 
-def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+def cut_repeats(spark: SparkSession, docs: DataFrame, root: str, min_words: int = 50) -> DataFrame:
     """``docs`` with repeated passages removed from their texts, and ``n_chars`` to match."""
-    cut = remove_repeats(docs)
+    row = F.col("row")
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")))
-    return cut.select(*docs.columns)
+        row = row.withField("n_chars", F.when(F.col("removed_lines") > 0, F.length("row.text")).otherwise(F.col("row.n_chars")))
+    return without_repeats(docs, min_words).select(row.alias("row")).select("row.*")

@@ -13,8 +13,12 @@ that only one place uses therefore never vouches for itself.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,32 +29,43 @@ from vaani.llm.workspace import read_documents
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def block_grams(texts: list[str | None], order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Words per text, and for n = 1..order the hash of the n-gram that ends at each word.
+def block_grams(texts: Iterable[str | None], order: int) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+    """Words per text, and one by one for n = 1..order the hash of the n-gram that ends at each word.
 
     Where a text has fewer than n words up to there, the hash is 0.
     """
     hashed = [np.fromiter(map(xxhash.xxh3_64_intdigest, words_of(text)), np.uint64) for text in texts]
     sizes = np.array([len(x) for x in hashed], np.int64)
     hashes = np.concatenate([*hashed, np.zeros(0, np.uint64)])
-    place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    grams = [hashes | np.uint64(1)]
-    for n in range(1, order):
-        longer = np.zeros_like(hashes)
-        longer[1:] = (grams[-1][:-1] * MIX + hashes[1:]) * MIX
-        longer ^= longer >> np.uint64(31)
-        grams.append(np.where(place >= n, longer | np.uint64(1), np.uint64(0)))
-    return sizes, grams
-
 
-def by_shard(grams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct hashes in ascending order, their counts, each n-gram's place among them, shard bounds.
-
-    A shard is a range of hashes, so the steps between its hashes are small.
-    """
-    found, inverse, counts = np.unique(grams, return_inverse=True, return_counts=True)
-    edges = np.array([(shard << 64) // shards for shard in range(shards)], np.uint64)
-    return found, counts, inverse, np.append(np.searchsorted(found, edges), len(found))
+    def grams() -> Iterator[np.ndarray]:
+        starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+        current = hashes | np.uint64(1)
+        yield current
+        for n in range(1, order):
+            longer = np.zeros_like(hashes)
+            longer[1:] = (current[:-1] * MIX + hashes[1:]) * MIX
+            longer ^= longer >> np.uint64(31)
+            longer |= np.uint64(1)
+            for early in range(n):
+                at = starts + early
+                longer[at[at < len(longer)]] = 0
+            current = longer
+            yield current
+
+    return sizes, grams()
+
+
+def answered(grams: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The count of each n-gram, from a ``table`` of counts in the order of the distinct hashes."""
+    order = np.argsort(grams)
+    ascending = grams[order]
+    place = np.zeros(len(grams), np.uint32)
+    np.cumsum(ascending[1:] != ascending[:-1], dtype=np.uint32, out=place[1:])
+    counts = np.empty(len(grams), np.uint32)
+    counts[order] = table[place]
+    counts[grams == 0] = 0
+    return counts
 
 
 def squeeze(values: np.ndarray) -> bytes:
@@ -79,17 +94,24 @@ def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4, min_c
     shards = blocks
     dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
 
-    def count(table: pa.Table) -> pa.Table:
-        _, grams = block_grams(table["text"].to_pylist(), order)
-        rows = []
-        for n, hashes in enumerate(grams):
-            found, counts, _, bounds = by_shard(hashes, shards)
+    def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A shard is a range of hashes, so the steps between its hashes are small.
+        edges = np.array([(shard << 64) // shards for shard in range(shards)], np.uint64)
+        texts = chain.from_iterable(batch.column("text").to_pylist() for batch in batches)
+        for n, hashes in enumerate(block_grams(texts, order)[1]):
+            found, counts = np.unique(hashes, return_counts=True)
+            bounds = np.append(np.searchsorted(found, edges), len(found))
+            rows = []
             for shard in range(shards):
                 part = slice(bounds[shard], bounds[shard + 1])
-                rows.append((table["block"][0].as_py(), shard, n, squeeze(np.diff(found[part], prepend=np.uint64(0))),
-                             squeeze(counts[part].astype("<u4"))))
-        return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()] * 2)],
-                        ["block", "shard", "n", "grams", "counts"])
+                # Every shard tells every block how many words it has seen, so only longer n-grams can be left out.
+                if n == 0 or part.start < part.stop:
+                    rows.append((key[0].as_py(), shard, n, squeeze(np.diff(found[part], prepend=np.uint64(0))),
+                                 squeeze(counts[part].astype("<u4"))))
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()] * 2)],
+                    ["block", "shard", "n", "grams", "counts"])
 
     def add_up(table: pa.Table) -> pa.Table:
         sent = [np.cumsum(unsqueeze(x, "<u8"), dtype=np.uint64) for x in table["grams"].to_pylist()]
@@ -104,19 +126,18 @@ def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4, min_c
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         sizes, grams = block_grams(texts["text"].to_pylist(), order)
         answers = answers.sort_by([("n", "ascending"), ("shard", "ascending")])
-        level, raw, seen = (answers[c].to_pylist() for c in ("n", "totals", "seen"))
-        counts = []
+        words = sum(answers.filter(pc.equal(answers["n"], 0))["seen"].to_pylist())
+        scores = context = None
         for n, hashes in enumerate(grams):
-            table = np.concatenate([unsqueeze(x, "<u4") for x, at in zip(raw, level) if at == n]).astype(float)
-            counts.append(np.where(hashes > 0, table[by_shard(hashes, shards)[2]], 0.0))
-        words = sum(x for x, at in zip(seen, level) if at == 0)
-        scores = np.log(np.maximum(counts[0], 1) / max(words, 1))
-        for n in range(1, order):
-            context = np.concatenate([[1.0], counts[n - 1][:-1]])[:len(scores)]
-            known = counts[n] >= min_count
-            there = grams[n] > 0
-            scores = np.where(known, np.log(np.maximum(counts[n], 1) / np.maximum(context, 1)),
-                              scores + np.where(there, np.log(backoff), 0.0))
+            parts = answers.filter(pc.equal(answers["n"], n))["totals"].to_pylist()
+            counts = answered(hashes, np.concatenate([np.zeros(0, "<u4"), *(unsqueeze(x, "<u4") for x in parts)]))
+            if n == 0:
+                scores = np.log(np.maximum(counts, 1) / max(words, 1))
+            else:
+                scores[hashes > 0] += np.log(backoff)
+                known = np.flatnonzero(counts >= min_count)
+                scores[known] = np.log(counts[known] / np.maximum(context[known - 1], 1))
+            context = counts
         ends = np.cumsum(sizes)
         running = np.concatenate([[0.0], np.cumsum(scores)])
         sums = running[ends] - running[ends - sizes]
