@@ -122,4 +122,20 @@ def test_extreme_headers_do_not_fail_the_job(spark):
 def test_headers_are_walked_once(spark):
     clips = spark.createDataFrame([("a", _file(8000))], "audio_path string, content binary")
     plan = probe.probe_clips(clips)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("ArrowEvalPython") == 2
+    assert plan.count("MapInArrow") == 1 and "ArrowEvalPython" not in plan  # which would hold the clips back
+
+
+def test_long_headers_are_walked_to_their_end(spark):
+    def clip(*chunks):
+        body = b"WAVE" + b"".join(name + struct.pack("<I", len(data)) + data + bytes(len(data) % 2) for name, data in chunks)
+        return b"RIFF" + struct.pack("<I", len(body)) + body
+
+    fmt, data = (b"fmt ", struct.pack("<HHIIHH", 1, 1, 8000, 0, 2, 16)), (b"data", bytes(16))
+    clips = [clip(fmt, data), clip((b"JUNK", bytes(7)), fmt, data), clip(fmt, (b"LIST", bytes(201)), data), clip(data, fmt, data),
+             clip(data, (b"LIST", bytes(90)), fmt, data), clip(*[(b"note", b"x")] * 40, fmt, data), clip(fmt, (b"LIST", bytes(99))),
+             clip(fmt, (b"LIST", bytes(20)))[:50], clip(fmt, data)[:30], b"RIFF", b"", b"\xff" * 300, None]
+    rows = spark.createDataFrame([(str(i), content) for i, content in enumerate(clips)], "audio_path string, content binary")
+    nothing = dict.fromkeys(probe.HEADER_TYPE.fieldNames())
+    for prefix in (12, 64, 100, 4096):
+        found = {int(r.audio_path): r.hdr.asDict() for r in probe.with_header(rows, prefix_bytes=prefix).collect()}
+        assert found == {i: nothing if c is None else wav.walk_header(c, len(c)) for i, c in enumerate(clips)}

@@ -1,12 +1,10 @@
 """Audio jobs over a table of clips: decode, resample, normalize, measure,
 featurize and encode.
 
-The header is walked once (``vaani.operators.probe``); the JVM then cuts
-each clip's sample payload out of its bytes, so Python workers receive only
-the samples and a few format fields. Each job crosses into Python once,
-with ``mapInArrow``, and does all of its per-clip work in that pass with
-NumPy. Output arrays are built as Arrow list arrays without per-sample
-Python objects.
+Each job crosses into Python once, with ``mapInArrow``, and does all of its
+per-clip work in that pass with NumPy: it walks the clip's header, decodes the
+samples behind it and works on them, a few clips at a time. Output arrays are
+built as Arrow list arrays without per-sample Python objects.
 """
 
 from __future__ import annotations
@@ -22,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vaani.functions import dsp, wav
 from vaani.functions.folders import open_folder
-from vaani.operators.probe import PREFIX_BYTES, encoding_column, frames_column, with_header
+from vaani.operators.probe import with_types
 
 SILENCE_LEVEL = 0.001
 CLIP_LEVEL = 0.999
@@ -37,48 +35,32 @@ _ERRORS = {
     wav.NO_DATA: "file ends before a fmt and data chunk",
     wav.BAD_FMT: "invalid fmt chunk",
 }
-
-
-def payloads(clips: DataFrame, prefix_bytes: int = PREFIX_BYTES, keep: Sequence[str] = ()) -> DataFrame:
-    """Per clip: audio_path, encoding, channels, block_align, sample_rate,
-    error (null when decodable), payload (whole frames of sample bytes,
-    null when not decodable) and the columns named by ``keep``."""
-    hdr = F.col("hdr")
-    enc = encoding_column(hdr)
-    decodable = enc.isin("pcm16", "float32")
-    status_error = F.coalesce(
-        F.element_at(F.create_map(*[x for k, v in _ERRORS.items() for x in (F.lit(k), F.lit(v))]),
-                     hdr["status"]),
-        F.lit("unreadable file"))
-    error = (F.when(enc == "unreadable", status_error)
-             .when(~decodable, F.concat(F.lit("unsupported format tag "), hdr["format_tag"].cast("string"),
-                                        F.lit(" at "), hdr["bits_per_sample"].cast("string"), F.lit(" bits"))))
-    nbytes = frames_column(hdr) * hdr["block_align"]
-    payload = F.when(decodable, F.substring(F.col("content"), (hdr["data_offset"] + 1).cast("int"),
-                                            nbytes.cast("int")))
-    return (with_header(clips.select("audio_path", "content", *keep), prefix_bytes=prefix_bytes)
-            .select("audio_path",
-                    F.when(decodable, enc).alias("encoding"),
-                    F.when(decodable, hdr["channels"]).alias("channels"),
-                    F.when(decodable, hdr["block_align"]).alias("block_align"),
-                    F.when(decodable, hdr["sample_rate"]).alias("sample_rate"),
-                    error.alias("error"),
-                    payload.alias("payload"),
-                    *keep))
+_ENCODINGS = {(wav.FORMAT_PCM, 16): "pcm16", (wav.FORMAT_FLOAT, 32): "float32"}
+
+
+def decode_clip(content: bytes | None) -> tuple[np.ndarray | None, int | None, str | None]:
+    """Mono samples and rate of a clip, or an error: 16-bit PCM and 32-bit float can be decoded."""
+    if content is None:
+        return None, None, "unreadable file"
+    header = wav.walk_header(content, len(content))
+    if header["status"] != wav.OK:
+        return None, None, _ERRORS[header["status"]]
+    kind = _ENCODINGS.get((header["format_tag"], header["bits_per_sample"]))
+    if kind is None:
+        bits = header["bits_per_sample"]
+        return None, None, ("unreadable file" if bits is None else
+                            f"unsupported format tag {header['format_tag']} at {bits} bits")
+    start, align = header["data_offset"], header["block_align"]
+    payload = memoryview(content)[start:start + wav.frames_of(header) * align]
+    try:
+        return wav.decode_mono(payload, kind, header["channels"], align), header["sample_rate"], None
+    except ValueError as exc:
+        return None, None, str(exc)
 
 
 def _decode_rows(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray | None, int | None, str | None]]:
-    cols = batch.to_pydict()
-    for path, enc, ch, align, rate, err, payload in zip(
-            cols["audio_path"], cols["encoding"], cols["channels"], cols["block_align"],
-            cols["sample_rate"], cols["error"], cols["payload"]):
-        if err is not None or payload is None:
-            yield path, None, None, err or "unreadable file"
-            continue
-        try:
-            yield path, wav.decode_mono(payload, enc, ch, align), rate, None
-        except ValueError as exc:
-            yield path, None, None, str(exc)
+    for path, content in zip(batch.column("audio_path").to_pylist(), batch.column("content")):
+        yield path, *decode_clip(content.as_py())
 
 
 def _float_lists(arrays: list[np.ndarray | None], dtype=pa.float32()) -> pa.Array:
@@ -98,13 +80,13 @@ ROWS_PER_OUTPUT_BATCH = 32
 
 
 def _arrow_pass(clips: DataFrame, build: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
-                prefix_bytes: int = PREFIX_BYTES, keep: Sequence[str] = ()) -> DataFrame:
+                keep: Sequence[str] = ()) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_PER_OUTPUT_BATCH):
                 yield build(batch.slice(start, ROWS_PER_OUTPUT_BATCH))
 
-    return payloads(clips, prefix_bytes, keep).mapInArrow(run, schema)
+    return clips.select("audio_path", "content", *keep).mapInArrow(run, schema)
 
 
 def decode_waveforms(clips: DataFrame) -> DataFrame:
@@ -183,10 +165,6 @@ def resampled_clips(batch: pa.RecordBatch, target_rate: int = dsp.SAMPLE_RATE) -
             if x is not None and (rate in SOURCE_RATES or rate == target_rate)]
 
 
-def _with_types(schema: str, clips: DataFrame, keep: Sequence[str]) -> str:
-    return ", ".join([schema, *(f"`{name}` {kind}" for name, kind in clips.select(*keep).dtypes)])
-
-
 def resample_waveforms(clips: DataFrame, target_rate: int = dsp.SAMPLE_RATE, keep: Sequence[str] = ()) -> DataFrame:
     """Readable clips decoded to mono and converted to ``target_rate``, beside
     the columns of ``clips`` named by ``keep``; clips with a rate outside
@@ -204,7 +182,7 @@ def resample_waveforms(clips: DataFrame, target_rate: int = dsp.SAMPLE_RATE, kee
             names=["audio_path", "source_rate", "sample_rate", "num_samples", "samples", *keep])
 
     schema = "audio_path string, source_rate int, sample_rate int, num_samples bigint, samples array<float>"
-    return _arrow_pass(clips, build, _with_types(schema, clips, keep), keep=keep)
+    return _arrow_pass(clips, build, with_types(schema, clips, keep), keep=keep)
 
 
 def log_mel_features(clips: DataFrame, n_mels: int = dsp.N_MELS, seconds: int = dsp.SEGMENT_SECONDS,
@@ -213,8 +191,7 @@ def log_mel_features(clips: DataFrame, n_mels: int = dsp.N_MELS, seconds: int =
     the columns of ``clips`` named by ``keep``.
 
     ``features`` is the (n_mels, n_frames) matrix flattened row by row. One
-    matrix is n_mels x 100 x seconds floats (960 kB by default), so keep
-    ``spark.sql.execution.arrow.maxRecordsPerBatch`` small for this job.
+    matrix is n_mels x 100 x seconds floats (960 kB by default).
     """
     def build(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = resampled_clips(batch)
@@ -226,7 +203,7 @@ def log_mel_features(clips: DataFrame, n_mels: int = dsp.N_MELS, seconds: int =
             names=["audio_path", "n_mels", "n_frames", "features", *keep])
 
     schema = "audio_path string, n_mels int, n_frames int, features array<float>"
-    return _arrow_pass(clips, build, _with_types(schema, clips, keep), keep=keep)
+    return _arrow_pass(clips, build, with_types(schema, clips, keep), keep=keep)
 
 
 def encode_normalized(clips: DataFrame, target_rate: int | None = None, peak: float = PEAK) -> DataFrame:

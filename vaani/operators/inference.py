@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaani.operators.audio import ROWS_PER_OUTPUT_BATCH, payloads, resampled_clips
-from vaani.operators.probe import PREFIX_BYTES
+from vaani.operators.audio import ROWS_PER_OUTPUT_BATCH, resampled_clips
 
 
 class SpeechModel(Protocol):
@@ -61,8 +60,7 @@ def frame_model(filters: DataFrame, tokens: DataFrame) -> ModelFactory:
     return lambda: FrameModel(*layers)
 
 
-def transcribe(clips: DataFrame, model_factory: ModelFactory, run_id: str, batch_size: int = 8,
-               prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
+def transcribe(clips: DataFrame, model_factory: ModelFactory, run_id: str, batch_size: int = 8) -> DataFrame:
     """One prediction per clip: run_id, audio_path, prediction.
 
     Unreadable clips get a null prediction (a failed decode).
@@ -82,7 +80,8 @@ def transcribe(clips: DataFrame, model_factory: ModelFactory, run_id: str, batch
                     [pa.array([run_id] * part.num_rows, pa.string()), part.column("audio_path"),
                      pa.array(texts, pa.string())], names=["run_id", "audio_path", "prediction"])
 
-    return payloads(clips, prefix_bytes).mapInArrow(run, "run_id string, audio_path string, prediction string")
+    return clips.select("audio_path", "content").mapInArrow(
+        run, "run_id string, audio_path string, prediction string")
 
 
 def clips_for(references: DataFrame, clips: DataFrame, candidates: DataFrame | None = None) -> DataFrame:

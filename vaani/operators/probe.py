@@ -1,22 +1,21 @@
 """Reading clip headers: duration, rate, channels, encoding and truncation.
 
 The probe walks each file's RIFF chunks in a Python worker, but only hands it
-the first ``prefix_bytes`` of every clip. Rows whose headers run past that
-prefix (a large metadata chunk ahead of the samples) take a second pass that
-receives the full bytes; every other row sends a null to that pass, so audio
-bytes cross into Python only where they are needed. Both passes run on the
-scan side, before any shuffle, so clip bytes never travel between executors.
+the first ``prefix_bytes`` of every clip. Clips whose headers run past that
+prefix (a large metadata chunk ahead of the samples) are handed over whole.
+Clips pass through one by one and are never held back while the worker is
+busy, so memory does not grow with the table. The pass runs on the scan side,
+before any shuffle, so clip bytes never travel between executors.
 """
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from vaani.functions import wav
 
@@ -34,39 +33,51 @@ HEADER_TYPE = T.StructType([
     T.StructField("present_bytes", T.LongType()),
     T.StructField("saw_data", T.BooleanType()),
 ])
-_FIELDS = HEADER_TYPE.fieldNames()
+_ARROW_KINDS = {"string": pa.string(), "bigint": pa.int64(), "boolean": pa.bool_()}
+HEADER_ARROW_TYPE = pa.struct([(field.name, _ARROW_KINDS[field.dataType.simpleString()]) for field in HEADER_TYPE])
 
 
-def _walk_batch(head: pd.Series, total: pd.Series) -> pd.DataFrame:
-    rows = []
-    for buf, size in zip(head, total):
-        if buf is None or size is None or pd.isna(size):
-            rows.append(dict.fromkeys(_FIELDS))
-        else:
-            rows.append(wav.walk_header(bytes(buf), int(size)))
-    return pd.DataFrame(rows, columns=_FIELDS).astype(object).where(
-        lambda d: d.notna(), None)
+def with_types(schema: str, clips: DataFrame, keep: Sequence[str]) -> str:
+    """``schema`` followed by the columns of ``clips`` named by ``keep``."""
+    return ", ".join([schema, *(f"`{name}` {kind}" for name, kind in clips.select(*keep).dtypes)])
 
 
-_walk_headers = pandas_udf(_walk_batch, HEADER_TYPE).asNondeterministic()
+def _ends_within(prefix_bytes: int) -> Column:
+    """Whether the header walk over ``head`` ends without the bytes that follow it.
+
+    Sixteen chunks are followed. A header with more of them counts as longer.
+    """
+    size = "conv(concat({}), 16, 10)".format(", ".join(f"hex(substring(head, int(s.at) + {i}, 1))" for i in (7, 6, 5, 4)))
+    return F.expr(f"""size <= {prefix_bytes} or substring(head, 1, 4) <> X'52494646' or substring(head, 9, 4) <> X'57415645'
+        or aggregate(sequence(1, 16), named_struct('at', 13L, 'fmt', false, 'done', false), (s, i) -> case
+            when s.done or s.at > {prefix_bytes - 7} then named_struct('at', s.at, 'fmt', s.fmt, 'done', s.done or s.at + 7 > size)
+            when s.fmt and substring(head, int(s.at), 4) = X'64617461' then named_struct('at', s.at, 'fmt', true, 'done', true)
+            else named_struct('at', s.at + 8 + cast({size} as bigint) + cast({size} as bigint) % 2,
+                'fmt', s.fmt or substring(head, int(s.at), 4) = X'666D7420', 'done', false) end).done""")
 
 
-def with_header(clips: DataFrame, content: str = "content", name: str = "hdr",
-                prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
-    """Add a struct column describing the WAV header of ``content``.
+def with_header(clips: DataFrame, keep: Sequence[str] = (), prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
+    """audio_path, ``size`` of ``content``, the struct ``hdr`` that describes its
+    WAV header, and the columns of ``clips`` named by ``keep``.
 
     Fields: status ('ok', 'not_riff', 'no_data', 'bad_fmt'), format_tag,
     channels, sample_rate, block_align, bits_per_sample, data_offset (0-based
     byte offset of the samples), declared_bytes and present_bytes of the data
-    chunk, and saw_data. The walk over the prefix is a column of its own, so
-    that Spark makes it once however often its fields are used.
+    chunk, and saw_data; all null without content.
     """
-    total, first = F.length(content), F.col("_prefix_walk")
-    needs_all = first["status"] == F.lit(wav.NEED_MORE)
-    return (clips.withColumn("_prefix_walk", _walk_headers(F.substring(content, 1, prefix_bytes), total))
-            .withColumn("_full_walk", _walk_headers(F.when(needs_all, F.col(content)), total))
-            .withColumn(name, F.when(needs_all, F.col("_full_walk")).otherwise(first))
-            .drop("_prefix_walk", "_full_walk"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            headers = [None if size is None else wav.walk_header(start.as_py(), size)
+                       for size, start in zip(batch.column(1).to_pylist(), batch.column(2))]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array([h or {} for h in headers], HEADER_ARROW_TYPE), *batch.columns[3:]],
+                ["audio_path", "size", "hdr", *keep])
+
+    heads = clips.select("audio_path", F.length("content").cast("bigint").alias("size"),
+                         F.substring("content", 1, prefix_bytes).alias("head"), "content", *keep)
+    starts = heads.select("audio_path", "size", F.when(_ends_within(prefix_bytes), F.col("head")).otherwise(
+        F.col("content")).alias("start"), *keep)
+    return starts.mapInArrow(run, with_types(f"audio_path string, size bigint, hdr {HEADER_TYPE.simpleString()}", clips, keep))
 
 
 def _readable(hdr: Column) -> Column:
@@ -98,7 +109,7 @@ def probe_clips(clips: DataFrame, prefix_bytes: int = PREFIX_BYTES, keep: Sequen
     Unreadable files (empty, junk, cut before the samples, zero rate) get
     duration -1.0 and null rate and channels.
     """
-    return probed(with_header(clips.select("audio_path", "content", *keep), prefix_bytes=prefix_bytes), keep)
+    return probed(with_header(clips, keep, prefix_bytes), keep)
 
 
 def probed(headers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -116,7 +127,7 @@ def decodable_clips(clips: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> DataF
     """audio_path and duration_seconds of the clips whose samples can be decoded: 16-bit PCM or 32-bit float."""
     hdr = F.col("hdr")
     whole_blocks = hdr["block_align"] * 8 >= hdr["channels"] * hdr["bits_per_sample"]
-    return (with_header(clips.select("audio_path", "content"), prefix_bytes=prefix_bytes)
+    return (with_header(clips, prefix_bytes=prefix_bytes)
             .where(encoding_column(hdr).isin("pcm16", "float32") & whole_blocks)
             .select("audio_path", duration_column(hdr).alias("duration_seconds")))
 
@@ -132,13 +143,13 @@ def truncated_clips(clips: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> DataF
     riff = hdr["status"] != F.lit(wav.NOT_RIFF)
     cut_data = hdr["saw_data"] & (hdr["declared_bytes"] > hdr["present_bytes"])
     no_data = (hdr["status"] == F.lit(wav.NO_DATA)) & ~hdr["saw_data"]
-    return (with_header(clips.select("audio_path", "content"), prefix_bytes=prefix_bytes)
+    return (with_header(clips, prefix_bytes=prefix_bytes)
             .where(riff & (cut_data | no_data))
             .select("audio_path",
                     F.when(hdr["saw_data"], hdr["declared_bytes"]).cast("bigint").alias("declared_bytes"),
                     F.when(hdr["saw_data"], hdr["present_bytes"]).otherwise(F.lit(0)).cast("bigint")
                     .alias("present_bytes"),
-                    F.length("content").cast("bigint").alias("length")))
+                    F.col("size").alias("length")))
 
 
 def format_inventory(clips: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
@@ -150,7 +161,7 @@ def format_inventory(clips: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> Data
     """
     hdr = F.col("hdr")
     readable = _readable(hdr)
-    labelled = (with_header(clips.select("audio_path", "length", "content"), prefix_bytes=prefix_bytes)
+    labelled = (with_header(clips, ["length"], prefix_bytes)
                 .select(encoding_column(hdr).alias("encoding"),
                         F.when(readable, hdr["sample_rate"]).cast("int").alias("sample_rate"),
                         F.when(readable, hdr["channels"]).cast("int").alias("channels"),
@@ -170,9 +181,9 @@ def header_table(clips: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> DataFram
     """
     hdr = F.col("hdr")
     readable = _readable(hdr)
-    return (with_header(clips.select("audio_path", "content"), prefix_bytes=prefix_bytes)
+    return (with_header(clips, prefix_bytes=prefix_bytes)
             .select("audio_path",
-                    F.length("content").cast("bigint").alias("length"),
+                    F.col("size").alias("length"),
                     encoding_column(hdr).alias("encoding"),
                     F.when(readable, hdr["sample_rate"]).cast("int").alias("sample_rate"),
                     F.when(readable, hdr["channels"]).cast("int").alias("channels"),

@@ -11,6 +11,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# A clip may take megabytes, and Spark reads Parquet by thousands of rows. With
+# this limit a task holds a few clips at a time.
+CLIP_ROWS = ("spark.sql.parquet.columnarReaderBatchSize", 32)
+
 # Settings every job in this package relies on: UTC wall clock for day
 # boundaries, adaptive execution for join strategy and skew, Arrow batches
 # small enough that a batch of decoded clips fits in a Python worker, and a
@@ -29,6 +33,7 @@ DEFAULT_CONF = {
     # their bytes; the filter is capped in size (spark.sql.optimizer.runtime.
     # bloomFilter.maxNumBits), so a large list of wanted paths may build it.
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "2g",
+    CLIP_ROWS[0]: str(CLIP_ROWS[1]),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -47,6 +52,13 @@ def build_session(master: str | None = None, app_name: str = "vaani",
     return spark
 
 
+def limit_clip_batches(spark: SparkSession) -> None:
+    """Lower the session's Parquet batches to what tables with clips can bear; a lower setting stays."""
+    key, most = CLIP_ROWS
+    if int(spark.conf.get(key)) > most:
+        spark.conf.set(key, most)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

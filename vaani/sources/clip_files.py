@@ -32,8 +32,6 @@ def file_headers(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True)
              .load(root).select(F.substring("path", len(folder) + 1, 1 << 30).alias("audio_path"), "length"))
     schema = f"audio_path string, length bigint, hdr {P.HEADER_TYPE.simpleString()}"
-    kinds = {"string": pa.string(), "bigint": pa.int64(), "boolean": pa.bool_()}
-    header_type = pa.struct([(field.name, kinds[field.dataType.simpleString()]) for field in P.HEADER_TYPE])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = open_folder(folder)
@@ -45,7 +43,7 @@ def file_headers(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
                         headers.append(read_header(stream, size))
                 except FileNotFoundError:
                     headers.append({"status": wav.NOT_RIFF})
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(headers, header_type)],
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(headers, P.HEADER_ARROW_TYPE)],
                                              ["audio_path", "length", "hdr"])
 
     return files.mapInArrow(run, schema)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaani.session import ship_package
+from vaani.session import limit_clip_batches, ship_package
 
 MANIFEST_COLUMNS = ("audio_path", "text", "language", "split", "speaker_id", "source",
                     "recorded_at", "batch_file", "received_at")
@@ -31,6 +31,8 @@ def read_manifest_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_clip_audio(spark: SparkSession, root: str) -> DataFrame:
+    """The clips under ``root``. The session's batches are kept small from here on."""
+    limit_clip_batches(spark)
     return read_table(spark, root, "clip_audio")
 
 
