@@ -2,11 +2,12 @@
 
 import pytest
 
-from vaani.plans import corpus
+from vaani.plans import audio, corpus
 from vaani.session import CLIP_ROWS
 
 JOBS = [
     corpus.corpus_stats,
+    audio.decode_mono_waveforms,
 ]
 
 
