@@ -8,6 +8,7 @@ from vaani.session import CLIP_ROWS
 JOBS = [
     corpus.corpus_stats,
     audio.decode_mono_waveforms,
+    audio.encode_normalized_audio,
 ]
 
 
