@@ -2,13 +2,14 @@
 
 import pytest
 
-from vaani.plans import audio, corpus
+from vaani.plans import audio, corpus, scoring
 from vaani.session import CLIP_ROWS
 
 JOBS = [
     corpus.corpus_stats,
     audio.decode_mono_waveforms,
     audio.encode_normalized_audio,
+    scoring.bootstrap_wer_interval,
 ]
 
 
