@@ -2,7 +2,7 @@
 
 import pytest
 
-from vaani.plans import audio, corpus, scoring
+from vaani.plans import audio, corpus, scoring, training
 from vaani.session import CLIP_ROWS
 
 JOBS = [
@@ -10,6 +10,7 @@ JOBS = [
     audio.decode_mono_waveforms,
     audio.encode_normalized_audio,
     scoring.bootstrap_wer_interval,
+    training.build_training_batches,
 ]
 
 
