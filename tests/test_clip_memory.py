@@ -11,6 +11,7 @@ JOBS = [
     audio.encode_normalized_audio,
     scoring.bootstrap_wer_interval,
     training.build_training_batches,
+    corpus.character_inventory,
 ]
 
 
