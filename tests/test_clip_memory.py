@@ -12,6 +12,7 @@ JOBS = [
     scoring.bootstrap_wer_interval,
     training.build_training_batches,
     corpus.character_inventory,
+    audio.clip_probe_table,
 ]
 
 
