@@ -13,6 +13,7 @@ JOBS = [
     training.build_training_batches,
     corpus.character_inventory,
     audio.clip_probe_table,
+    scoring.code_mixed_errors,
 ]
 
 
