@@ -14,6 +14,7 @@ JOBS = [
     corpus.character_inventory,
     audio.clip_probe_table,
     scoring.code_mixed_errors,
+    corpus.daily_intake_hours,
 ]
 
 
