@@ -15,6 +15,7 @@ JOBS = [
     audio.clip_probe_table,
     scoring.code_mixed_errors,
     corpus.daily_intake_hours,
+    corpus.dataset_hours_report,
 ]
 
 
