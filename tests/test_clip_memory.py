@@ -16,6 +16,7 @@ JOBS = [
     scoring.code_mixed_errors,
     corpus.daily_intake_hours,
     corpus.dataset_hours_report,
+    corpus.distinct_speakers_approx,
 ]
 
 
