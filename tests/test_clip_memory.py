@@ -17,6 +17,7 @@ JOBS = [
     corpus.daily_intake_hours,
     corpus.dataset_hours_report,
     corpus.distinct_speakers_approx,
+    corpus.duration_histogram,
 ]
 
 
