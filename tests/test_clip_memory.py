@@ -18,6 +18,7 @@ JOBS = [
     corpus.dataset_hours_report,
     corpus.distinct_speakers_approx,
     corpus.duration_histogram,
+    corpus.duration_quantiles_approx,
 ]
 
 
