@@ -19,6 +19,7 @@ JOBS = [
     corpus.distinct_speakers_approx,
     corpus.duration_histogram,
     corpus.duration_quantiles_approx,
+    scoring.empty_prediction_report,
 ]
 
 
