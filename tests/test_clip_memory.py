@@ -20,6 +20,7 @@ JOBS = [
     corpus.duration_histogram,
     corpus.duration_quantiles_approx,
     scoring.empty_prediction_report,
+    training.evaluate_candidate_model,
 ]
 
 
