@@ -21,6 +21,7 @@ JOBS = [
     corpus.duration_quantiles_approx,
     scoring.empty_prediction_report,
     training.evaluate_candidate_model,
+    corpus.export_manifest_csv,
 ]
 
 
