@@ -22,6 +22,7 @@ JOBS = [
     scoring.empty_prediction_report,
     training.evaluate_candidate_model,
     corpus.export_manifest_csv,
+    scoring.find_suspect_transcripts,
 ]
 
 
