@@ -23,6 +23,7 @@ JOBS = [
     training.evaluate_candidate_model,
     corpus.export_manifest_csv,
     scoring.find_suspect_transcripts,
+    scoring.hallucination_report,
 ]
 
 
