@@ -2,7 +2,7 @@
 
 import pytest
 
-from vaani.plans import audio, corpus, scoring, training
+from vaani.plans import audio, corpus, incremental, scoring, training
 from vaani.session import CLIP_ROWS
 
 JOBS = [
@@ -24,6 +24,7 @@ JOBS = [
     corpus.export_manifest_csv,
     scoring.find_suspect_transcripts,
     scoring.hallucination_report,
+    incremental.incremental_manifest_upsert,
 ]
 
 
