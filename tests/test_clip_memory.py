@@ -25,6 +25,7 @@ JOBS = [
     scoring.find_suspect_transcripts,
     scoring.hallucination_report,
     incremental.incremental_manifest_upsert,
+    training.label_manifest_consistency,
 ]
 
 
