@@ -26,6 +26,7 @@ JOBS = [
     scoring.hallucination_report,
     incremental.incremental_manifest_upsert,
     training.label_manifest_consistency,
+    scoring.language_error_breakdown,
 ]
 
 
