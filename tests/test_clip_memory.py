@@ -27,6 +27,7 @@ JOBS = [
     incremental.incremental_manifest_upsert,
     training.label_manifest_consistency,
     scoring.language_error_breakdown,
+    audio.log_mel_features,
 ]
 
 
