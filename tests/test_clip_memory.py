@@ -28,6 +28,7 @@ JOBS = [
     training.label_manifest_consistency,
     scoring.language_error_breakdown,
     audio.log_mel_features,
+    audio.normalize_audio_files,
 ]
 
 
