@@ -29,6 +29,7 @@ JOBS = [
     scoring.language_error_breakdown,
     audio.log_mel_features,
     audio.normalize_audio_files,
+    corpus.oov_rate,
 ]
 
 
