@@ -13,22 +13,41 @@ def test_close_copies_in_a_loose_family(spark, monkeypatch, size):
     shared = [f"w{rng.randrange(10**6)}" for _ in range(100)]
     family = [shared + [f"x{rng.randrange(10**9)}" for _ in range(100)] for _ in range(size)]
     copies = [[word if rng.random() < 0.97 else "changed" for word in rng.choice(family)] for _ in range(20)]
-    compared, stored = [], near_copies.stored
+    compared, distance = [], near_copies.banded_distance
 
-    def counted(df, name):
-        written = stored(df, name)
-        compared.append(written.count() if name == "pairs" else 0)
-        return written
+    def counted(*pair):
+        compared.append(1)
+        return distance(*pair)
 
-    monkeypatch.setattr(near_copies, "stored", counted)
     rows = [(i, " ".join(text)) for i, text in enumerate(family + copies)]
     classes = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all(classes[i] == i for i in range(size))
     assert sum(classes[i] < size for i in range(size, size + 20)) >= 18
+    monkeypatch.setattr(near_copies, "banded_distance", counted)
+    sketches = [near_copies.order_sketches(near_copies.words_of(text)).tolist() for _, text in rows]
+    for at in range(near_copies.SKETCHES):
+        groups = {}
+        for (i, text), own in zip(rows, sketches):
+            groups.setdefault(own[at], []).append((0, i, own, text))
+        for group in groups.values():
+            list(near_copies.links_within(group, at, 0.8))
     assert sum(compared) < 12 * (size + 20)  # all pairs would be thousands
 
 
+def test_a_matched_text_is_still_compared_with_the_rest(spark):
+    # Made-up texts in a chain: each is a near copy of its neighbours only, and 1 and 2 both follow 0.
+    words = [f"w{i}" for i in range(100)]
+    texts = [[f"x{i}" if i < changed else word for i, word in enumerate(words)] for changed in (0, 15, 30, 45, 60)]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    alike = near_copies.sketched(docs).selectExpr("doc_id as first", "transform(sketches, x -> 5L) as sketches")
+    for block in (near_copies.BLOCK, 2):  # also with the group cut into blocks
+        near_copies.BLOCK, former = block, near_copies.BLOCK
+        found = near_copies.matching_pairs(alike, docs, 0.8).collect()
+        near_copies.BLOCK = former
+        assert {(r.a, r.b) for r in found} == {(1, 0), (2, 1), (3, 2), (4, 3)}
+
+
 def test_an_entity_in_every_text_reveals_nothing(spark):
     # Made-up texts; the address and the name stand in all of them.
     rows = [(i, f"Write to Somebody at everyone@example.com about topic{i} today.") for i in range(6)]

@@ -3,21 +3,17 @@
 Texts are cut into runs of five words, each labelled with its occurrence number
 in the text. A sketch picks the two labelled runs that are smallest under one
 hash order and keeps them in text order, so that texts share a sketch when they
-agree in content and in arrangement. Texts that share sketches are compared
-with the smallest document of the group they share them with, in groups of one,
-two and four sketches in a row: a wide group may be led by a stranger, a narrow
-one hardly ever is. Members that do not match their leader are split by a further
-sketch, which near copies mostly share and others rarely do, and each part gets
-a leader of its own, for a fixed number of rounds. So every round compares each
-member once at most, however large a family of texts is. A text that matched a
-leader is not compared with the rest of that group. A pair counts as near copies
-if a banded alignment of their words needs edits for at most a fifth of the
-longer text.
+agree in content and in arrangement. Every two texts that share a sketch are
+compared, unless links found before already join them, so copies of one text
+cost one comparison each however many they are. A pair counts as near copies if
+a banded alignment of their words needs edits for at most a fifth of the longer
+text. Pairs whose word counts alone need more edits are not aligned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +27,8 @@ from vaani.llm.workspace import broadcast_if_small, read_documents, stored
 
 RUN = 5
 SKETCHES = 16
-ROUNDS = 5
+BLOCK = 2000  # texts of a group that one comparison of blocks holds twice at most
+BUCKETS = 256
 _RANDOM = np.random.default_rng(20240229)
 SEEDS = _RANDOM.integers(0, 1 << 63, SKETCHES, dtype=np.uint64)
 FACTORS = _RANDOM.integers(0, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -114,11 +111,32 @@ def banded_distance(a: list, b: list, limit: int) -> int:
     return min(distance, limit + 1)
 
 
-def alike(a: str | None, b: str | None, similarity: float) -> bool:
-    """Whether an alignment leaves at least ``similarity`` of the longer text in place."""
-    left, right = words_of(a), words_of(b)
-    limit = int((1 - similarity) * max(len(left), len(right)) + 1e-9)
-    return banded_distance(left, right, limit) <= limit
+def word_counts(words: list[bytes]) -> np.ndarray:
+    """How many words fall into each bucket; an edit changes two buckets by one at most."""
+    places = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) % np.uint64(BUCKETS)
+    return np.minimum(np.bincount(places.astype(np.int64), minlength=BUCKETS), 10_000).astype(np.int16)
+
+
+def links_within(members: Sequence[tuple[int, int, list[int], str | None]], at: int, similarity: float) -> Iterator[tuple[int, int]]:
+    """Links that join all near copies among texts that share sketch number ``at``.
+
+    Members are (side, id, sketches, text); those of one side are not compared,
+    except on side 0. Pairs that share an earlier sketch are left to that one's group.
+    """
+    sides, ids = np.array([m[0] for m in members]), np.array([m[1] for m in members])
+    sketches, words = np.array([m[2] for m in members]), [words_of(m[3]) for m in members]
+    sizes, counts = np.array([len(w) for w in words]), np.stack([word_counts(w) for w in words])
+    classes = np.arange(len(members))
+    for i in range(1, len(members)):
+        wanted = (ids[:i] != ids[i]) & ((sides[:i] != sides[i]) | (sides[i] == 0))
+        others = np.flatnonzero(wanted & ((sketches[:i] == sketches[i]).argmax(1) == at))
+        limits = ((1 - similarity) * np.maximum(sizes[others], sizes[i]) + 1e-9).astype(np.int64)
+        steps = counts[others] - counts[i]
+        least = np.maximum(np.maximum(steps, 0).sum(1), np.maximum(-steps, 0).sum(1))
+        for other, limit in zip(others[least <= limits].tolist(), limits[least <= limits].tolist()):
+            if classes[other] != classes[i] and banded_distance(words[i], words[other], limit) <= limit:
+                classes[classes == classes[i]] = classes[other]
+                yield max(members[i][1], members[other][1]), min(members[i][1], members[other][1])
 
 
 def sketched(docs: DataFrame) -> DataFrame:
@@ -136,53 +154,31 @@ def sketched(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, content binary, sketches array<long>")
 
 
-def group_members(texts: DataFrame) -> DataFrame:
-    """(a, group): each text's id with every group of sketches it belongs to."""
-    groups = F.expr(f"""flatten(transform(sequence(0, {SKETCHES - 1}), i -> array(
-        xxhash64(i, 1, sketches[i]),
-        xxhash64(i, 2, sketches[i], sketches[(i + 1) % {SKETCHES}]),
-        xxhash64(i, 4, sketches[i], sketches[(i + 1) % {SKETCHES}], sketches[(i + 2) % {SKETCHES}],
-                 sketches[(i + 3) % {SKETCHES}]))))""")
-    return texts.select(F.col("first").alias("a"), F.explode(groups).alias("group"))
-
-
-def led_members(members: DataFrame) -> DataFrame:
-    """(group, a, b): members beside the smallest id of their group."""
-    leaders = members.groupBy("group").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
-    return members.join(leaders.select("group", "b"), "group").where("a <> b")
-
-
 def matching_pairs(texts: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of near copies, a > b, found round by round among the members of each group."""
+    """Pairs (a, b) of near copies, a > b, that join all near copies which share a sketch.
+
+    Large groups are cut into blocks, and every two blocks are compared in a place of their own.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            yield batch.select([0, 1]).filter(pa.array([alike(x, y, similarity) for x, y in zip(left, right)], pa.bool_()))
-
-    pair = [F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")]
-    members = group_members(texts)
-    words = seen = links = None
-    for sketch in range(ROUNDS):
-        led = stored(led_members(members), "led")
-        if words is not None and led.isEmpty():
-            break
-        pairs = led.select(*pair).distinct()
-        pairs = stored(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"), "pairs")
-        if words is None:
-            # The first round pairs every text that shares a group, so later rounds need no others.
-            wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
-            words = stored(docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id", "left_semi"), "compared")
-        both = pairs.join(words.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a").join(
-            words.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b")
-        found = stored(both.select("a", "b", "left", "right").mapInArrow(run, "a long, b long").distinct(), "matches")
-        seen = pairs if seen is None else seen.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        matched = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        unmatched = stored(led.join(matched, ["a", "b"], "left_anti").select("group", "a"), "unmatched")
-        further = texts.select(F.col("first").alias("a"), F.col("sketches")[sketch].alias("further"))
-        members = unmatched.join(further, "a").select("a", F.xxhash64("group", "further").alias("group"))
-    return links
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        links = (link for (_, at), group in groupby(rows, lambda row: row[:2])
+                 for link in links_within([row[2:] for row in group], at, similarity))
+        while some := list(islice(links, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()) for ids in zip(*some)], ["a", "b"])
+
+    sketches = texts.select(F.col("first").alias("doc_id"), F.posexplode("sketches").alias("at", "sketch"))
+    groups = sketches.groupBy("at", "sketch").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(sketches.join(groups, ["at", "sketch"]).groupBy("doc_id").agg(
+        F.collect_set(F.struct("at", F.ceil(F.col("n") / BLOCK).alias("blocks"))).alias("shared")), "shared")
+    members = docs.select("doc_id", "text").join(
+        shared.join(texts.select(F.col("first").alias("doc_id"), "sketches"), "doc_id"), "doc_id")
+    blocks = members.select("*", F.explode("shared").alias("group")).select("*", "group.*").withColumn(
+        "own", F.expr("pmod(xxhash64(doc_id), blocks)")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    placed = blocks.select(
+        F.expr("xxhash64(at, sketches[at], least(own, other), greatest(own, other))").alias("place"), "at",
+        F.expr("int(sign(own - other))").alias("side"), "doc_id", "sketches", "text")
+    return placed.repartition("place").sortWithinPartitions("place", "at", "doc_id").mapInArrow(run, "a long, b long")
 
 
 def near_copy_classes(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
