@@ -61,3 +61,12 @@ def test_words_with_combining_marks_can_reveal(spark):
     rows += [(i, f"Nothing to see here, only filler number {i} now.") for i in range(4, 60)]
     found = disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert not any("प्रियंका" in row.text for row in found)
+
+
+def test_a_term_far_from_the_entity_reveals_it(spark):
+    # Made-up texts: the name always shares a text with one address, but stands hundreds of characters away.
+    far = "so it goes on and on " * 20
+    rows = [(i, f"Rumpelstilz {far} {i} one@example.com") for i in range(4)]
+    rows += [(i, f"Nothing here {far} {i}") for i in range(4, 60)]
+    found = disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert not any("Rumpelstilz" in row.text for row in found)

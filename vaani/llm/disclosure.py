@@ -1,8 +1,8 @@
 """Sanitising texts of personal data and of the terms that give it away.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are the
-protected entities. A term that stands near an entity can reveal it even when
-the entity itself is gone. How strongly follows from the corpus: the pointwise
+protected entities. A term that shares texts with an entity can reveal it even
+when the entity itself is gone, however far apart the two stand. How strongly follows from the corpus: the pointwise
 mutual information of term and entity, as a share of the entity's own
 information, is 0 for independent terms and 1 for a term found with that entity
 alone. Terms above one threshold are generalised, above a higher one removed,
@@ -37,63 +37,59 @@ VALID = rf"""case kind when 'email' then true
                 when int(digit) > 4 then 2 * int(digit) - 9 else 2 * int(digit) end, 'twice', not acc.twice)).sum % 10 = 0
     end"""
 LETTER = r"\p{L}\p{M}"
-TERM = rf"(?<=\s)[{LETTER}]{{3,}}(?=[.,;:!?]*\s)"
+TERM = rf"(?<!\S)[{LETTER}]{{3,}}(?=[.,;:!?]*(?:\s|\z))"
 
 
-def _hits(kind: str, near: int) -> Column:
-    """Matches of a kind with the text between them, the ends of which are their surroundings."""
+def _hits(kind: str) -> Column:
+    """Matches of a kind with the length of the text before each."""
     gaps, hits = F.split("text", PATTERNS[kind], -1), F.regexp_extract_all("text", F.lit(PATTERNS[kind]), F.lit(0))
     found = F.transform(F.array(F.struct(gaps.alias("gaps"), hits.alias("hits"))), lambda x: F.transform(
         x["hits"], lambda hit, at: F.struct(
             F.lit(kind).alias("kind"), at.alias("at"), hit.alias("hit"),
-            F.length(x["gaps"][at]).cast("long").alias("gap"), F.right(x["gaps"][at], F.lit(near)).alias("before"),
-            F.left(x["gaps"][at + 1], F.lit(near)).alias("after"))))[0]
+            F.length(x["gaps"][at]).cast("long").alias("gap"))))[0]
     return F.when(F.col("text").like(HINTS[kind]), found)
 
 
-def find_entities(docs: DataFrame, near: int = 80) -> DataFrame:
-    """Valid matches: doc_id, version, kind, start, end, hit, and the text before and after.
+def find_entities(docs: DataFrame) -> DataFrame:
+    """Valid matches in the whole texts: doc_id, version, kind, start, end, hit.
 
     Matches are leftmost and do not overlap within a kind. ``version`` is a
     hash of the text and tells rows of one doc_id apart.
     """
-    kinds = F.array_compact(F.array(*[_hits(kind, near) for kind in PATTERNS]))
+    kinds = F.array_compact(F.array(*[_hits(kind) for kind in PATTERNS]))
     found = docs.select("doc_id", F.xxhash64("text").alias("version"), F.explode(F.flatten(kinds)).alias("found")).select(
         "doc_id", "version", "found.*").dropDuplicates(["doc_id", "version", "kind", "at"])
     order = Window.partitionBy("doc_id", "version", "kind").orderBy("at")
     return found.withColumn("end", F.sum(F.col("gap") + F.length("hit")).over(order)).withColumn(
         "start", F.col("end") - F.length("hit")).where(F.expr(VALID)).select(
-        "doc_id", "version", "kind", "start", "end", "hit", "before", "after")
+        "doc_id", "version", "kind", "start", "end", "hit")
 
 
-def surrounding_terms(entities: DataFrame) -> DataFrame:
-    """(entity, term): the whole words that stand near an entity anywhere."""
-    both = F.concat(*[F.regexp_extract_all(side, F.lit(TERM), F.lit(0)) for side in ("before", "after")])
-    return entities.select(F.xxhash64("kind", "hit").alias("entity"), F.explode(both).alias("term")).select(
-        "entity", F.lower("term").alias("term")).distinct()
-
-
-def revealing_terms(docs: DataFrame, holders: DataFrame, terms: DataFrame, threshold: float, min_documents: int) -> DataFrame:
+def revealing_terms(docs: DataFrame, holders: DataFrame, threshold: float, min_documents: int) -> DataFrame:
     """(entity, term, disclosure) for pairs that share ``min_documents`` or more and reach ``threshold``.
 
-    ``holders`` (place, entity) tells which texts hold an entity. A term counts wherever it stands in them.
+    ``holders`` (place, entity) tells which texts hold an entity. A term counts
+    wherever it stands in them, and must stand as a whole word in one of them.
     """
     total = docs.count()
     # An entity that stands everywhere tells nothing, and nothing reveals it.
     entity_counts = holders.groupBy("entity").agg(F.count("*").alias("with_entity")).where(
         F.col("with_entity").between(min_documents, total - 1))
-    split = F.explode(F.array_distinct(F.split(F.lower("text"), rf"[^{LETTER}]+"))).alias("term")
-    term_counts = docs.select(split).groupBy("term").agg(F.count("*").alias("with_term"))
+    frequent = stored(holders.join(entity_counts, "entity"), "frequent")
+    terms = F.array_distinct(F.split(F.lower("text"), rf"[^{LETTER}]+"))
     # Even a term that stands in every text with the entity misses the threshold if it is in more texts than this.
     most = F.pow(F.lit(float(total)), F.lit(1 - threshold)) * F.pow(F.col("with_entity"), F.lit(threshold)) * (1 + 1e-9)
-    near = terms.join(entity_counts, "entity").join(term_counts, "term").where(F.col("with_term") <= most)
-    near = stored(near, "near-terms")
-    wanted = near.select("term").distinct()
-    frequent = stored(holders.join(near.select("entity").distinct(), "entity", "left_semi"), "frequent")
+    highest = frequent.agg(F.max(most)).first()[0] or 0
+    term_counts = docs.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("with_term")).where(
+        F.col("with_term").between(min_documents, highest))
     places = stored(frequent.select("place").distinct(), "places")
-    words = docs.join(broadcast_if_small(places), "place", "left_semi").dropDuplicates(["place"]).select("place", split)
-    together = words.join(wanted, "term", "left_semi").join(frequent, "place").join(near, ["entity", "term"]).groupBy(
-        "entity", "term", "with_entity", "with_term").agg(F.count("*").alias("both")).where(F.col("both") >= min_documents)
+    whole = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), F.lower))
+    words = docs.join(broadcast_if_small(places), "place", "left_semi").dropDuplicates(["place"]).select("place", F.explode(F.concat(
+        F.transform(terms, lambda term: F.struct(term.alias("term"), F.lit(False).alias("whole"))),
+        F.transform(whole, lambda term: F.struct(term.alias("term"), F.lit(True).alias("whole"))))).alias("word")).select("place", "word.*")
+    together = words.join(term_counts, "term").join(frequent, "place").where(F.col("with_term") <= most).groupBy(
+        "entity", "term", "with_entity", "with_term").agg(
+        F.count_if(~F.col("whole")).alias("both"), F.max("whole").alias("whole")).where(F.col("whole") & (F.col("both") >= min_documents))
     return together.select("entity", "term", F.expr(
         f"ln(both * {total}D / (with_entity * with_term)) / ln({total}D / with_entity)").alias("disclosure")).where(
         F.col("disclosure") >= threshold)
@@ -127,7 +123,7 @@ def find_spans(docs: DataFrame, generalise: float = 0.8, remove: float = 0.95, m
     place = F.xxhash64("doc_id", "version").alias("place")
     holders = stored(entities.select(place, F.xxhash64("kind", "hit").alias("entity")).distinct(), "holders")
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("version")).select("*", place)
-    revealing = stored(revealing_terms(keyed, holders, surrounding_terms(entities), generalise, min_documents), "revealing")
+    revealing = stored(revealing_terms(keyed, holders, generalise, min_documents), "revealing")
     rank = F.expr("cast(array_position(array({}), kind) as int)".format(", ".join(f"'{k}'" for k in KINDS)))
     told = term_places(keyed, holders, revealing).select(
         "doc_id", "version", F.lit("term").alias("kind"), "start", "end",
