@@ -5,6 +5,7 @@ import random
 import pytest
 
 from vaani.llm import disclosure, near_copies
+from vaani.llm.workspace import stored
 
 
 @pytest.mark.parametrize("size", [100, 200])
@@ -48,6 +49,13 @@ def test_a_matched_text_is_still_compared_with_the_rest(spark):
         assert {(r.a, r.b) for r in found} == {(1, 0), (2, 1), (3, 2), (4, 3)}
 
 
+def test_sketches_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"one two three {i % 3}") for i in range(9)], "doc_id long, text string")
+    texts = stored(near_copies.sketched(docs).withColumnRenamed("doc_id", "first"), "texts")
+    plan = near_copies.shared_sketches(texts)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_an_entity_in_every_text_reveals_nothing(spark):
     # Made-up texts; the address and the name stand in all of them.
     rows = [(i, f"Write to Somebody at everyone@example.com about topic{i} today.") for i in range(6)]

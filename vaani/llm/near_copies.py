@@ -154,6 +154,18 @@ def sketched(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, content binary, sketches array<long>")
 
 
+def shared_sketches(texts: DataFrame) -> DataFrame:
+    """(doc_id, shared): for each text the numbers of the sketches that others have too, and the blocks of their groups.
+
+    Sketches one by one take many times the stored table, by whose size Spark
+    would broadcast them through the driver, so both sides are merged.
+    """
+    sketches = texts.select(F.col("first").alias("doc_id"), F.posexplode("sketches").alias("at", "sketch"))
+    groups = sketches.groupBy("at", "sketch").agg(F.count("*").alias("n")).where("n > 1")
+    return sketches.join(groups.hint("merge"), ["at", "sketch"]).groupBy("doc_id").agg(
+        F.collect_set(F.struct("at", F.ceil(F.col("n") / BLOCK).alias("blocks"))).alias("shared"))
+
+
 def matching_pairs(texts: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of near copies, a > b, that join all near copies which share a sketch.
 
@@ -167,10 +179,8 @@ def matching_pairs(texts: DataFrame, docs: DataFrame, similarity: float) -> Data
         while some := list(islice(links, 10_000)):
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()) for ids in zip(*some)], ["a", "b"])
 
-    sketches = texts.select(F.col("first").alias("doc_id"), F.posexplode("sketches").alias("at", "sketch"))
-    groups = sketches.groupBy("at", "sketch").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(sketches.join(groups, ["at", "sketch"]).groupBy("doc_id").agg(
-        F.collect_set(F.struct("at", F.ceil(F.col("n") / BLOCK).alias("blocks"))).alias("shared")), "shared")
+    # Merged, not broadcast: this table is many times as large as its file.
+    shared = stored(shared_sketches(texts), "shared").hint("merge")
     members = docs.select("doc_id", "text").join(
         shared.join(texts.select(F.col("first").alias("doc_id"), "sketches"), "doc_id"), "doc_id")
     blocks = members.select("*", F.explode("shared").alias("group")).select("*", "group.*").withColumn(
