@@ -1,6 +1,7 @@
 """Close copies inside loose families, and entities that every text holds."""
 
 import random
+import tracemalloc
 
 import pytest
 
@@ -56,6 +57,17 @@ def test_sketches_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_a_group_is_not_held_as_words():
+    rng = random.Random(3)  # made-up texts that share one sketch and nothing else
+    texts = [" ".join(f"{rng.randrange(10**6)}" for _ in range(2000)) for _ in range(200)]
+    members = [(0, i, [5] * near_copies.SKETCHES, text) for i, text in enumerate(texts)]
+    tracemalloc.start()
+    assert not list(near_copies.links_within(members, 0, 0.95))
+    held = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert held < 2 * sum(map(len, texts))
+
+
 def test_an_entity_in_every_text_reveals_nothing(spark):
     # Made-up texts; the address and the name stand in all of them.
     rows = [(i, f"Write to Somebody at everyone@example.com about topic{i} today.") for i in range(6)]

@@ -27,6 +27,7 @@ PRIME = (1 << 61) - 1
 BASE = 0x1B873593CC9E2D51 % PRIME
 WINDOW = 2
 LONGEST = 16
+PART = 200  # texts whose pieces are held at a time while cutting
 PIECE = "start long, stop long, first_word long, last_word long, hash long"
 
 
@@ -79,9 +80,9 @@ def repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, repeated): the lines, counted from 0, that each document repeats from elsewhere."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in (batch.slice(at, PART) for batch in batches for at in range(0, batch.num_rows, PART)):
             ids, rows = [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                 found = pieces_of(text, min_words)
                 ids += [doc_id] * len(found)
                 rows += found

@@ -123,9 +123,10 @@ def links_within(members: Sequence[tuple[int, int, list[int], str | None]], at:
     Members are (side, id, sketches, text); those of one side are not compared,
     except on side 0. Pairs that share an earlier sketch are left to that one's group.
     """
-    sides, ids = np.array([m[0] for m in members]), np.array([m[1] for m in members])
-    sketches, words = np.array([m[2] for m in members]), [words_of(m[3]) for m in members]
-    sizes, counts = np.array([len(w) for w in words]), np.stack([word_counts(w) for w in words])
+    sides, ids, sketches = (np.array([m[part] for m in members]) for part in range(3))
+    # Texts are cut into words when they are needed: the words of a whole group would take many times its texts.
+    counted = [(len(words), word_counts(words)) for words in (words_of(m[3]) for m in members)]
+    sizes, counts = np.array([size for size, _ in counted]), np.stack([count for _, count in counted])
     classes = np.arange(len(members))
     for i in range(1, len(members)):
         wanted = (ids[:i] != ids[i]) & ((sides[:i] != sides[i]) | (sides[i] == 0))
@@ -133,8 +134,12 @@ def links_within(members: Sequence[tuple[int, int, list[int], str | None]], at:
         limits = ((1 - similarity) * np.maximum(sizes[others], sizes[i]) + 1e-9).astype(np.int64)
         steps = counts[others] - counts[i]
         least = np.maximum(np.maximum(steps, 0).sum(1), np.maximum(-steps, 0).sum(1))
+        words: list[bytes] | None = None
         for other, limit in zip(others[least <= limits].tolist(), limits[least <= limits].tolist()):
-            if classes[other] != classes[i] and banded_distance(words[i], words[other], limit) <= limit:
+            if classes[other] == classes[i]:
+                continue
+            words = words_of(members[i][3]) if words is None else words
+            if banded_distance(words, words_of(members[other][3]), limit) <= limit:
                 classes[classes == classes[i]] = classes[other]
                 yield max(members[i][1], members[other][1]), min(members[i][1], members[other][1])
 
@@ -144,12 +149,15 @@ def sketched(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [words_of(text) for text in batch.column(1).to_pylist()]
-            flat = np.concatenate([order_sketches(w) for w in words]) if words else np.zeros(0, np.int64)
-            offsets = pa.array(np.arange(0, len(flat) + 1, SKETCHES, dtype=np.int32))
+            contents, sketches = [], np.zeros((batch.num_rows, SKETCHES), np.int64)
+            for row, text in enumerate(batch.column(1)):  # only one text is held as words at a time
+                words = words_of(text.as_py())
+                contents.append(xxhash.xxh3_128_digest(b" ".join(words)))
+                sketches[row] = order_sketches(words)
+            offsets = pa.array(np.arange(0, sketches.size + 1, SKETCHES, dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([xxhash.xxh3_128_digest(b" ".join(w)) for w in words], pa.binary()),
-                 pa.ListArray.from_arrays(offsets, pa.array(flat))], ["doc_id", "content", "sketches"])
+                [batch.column(0), pa.array(contents, pa.binary()), pa.ListArray.from_arrays(offsets, pa.array(sketches.ravel()))],
+                ["doc_id", "content", "sketches"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, content binary, sketches array<long>")
 
