@@ -68,6 +68,15 @@ def test_a_group_is_not_held_as_words():
     assert held < 2 * sum(map(len, texts))
 
 
+def test_one_copy_of_each_pair_in_a_loose_family_stays(spark):
+    # Made-up texts that share their first half; each odd one differs from the one before it in its last word.
+    shared = " ".join(f"w{i}" for i in range(100))
+    rows = [(i, " ".join([shared, *(f"x{i // 2}y{k}" for k in range(100)), f"end{i}"])) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_copies.keep_one_copy(spark, docs, "").collect()
+    assert sorted(row.doc_id for row in kept) == list(range(0, 60, 2))
+
+
 def test_an_entity_in_every_text_reveals_nothing(spark):
     # Made-up texts; the address and the name stand in all of them.
     rows = [(i, f"Write to Somebody at everyone@example.com about topic{i} today.") for i in range(6)]
