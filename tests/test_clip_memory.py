@@ -3,7 +3,7 @@
 import pytest
 
 from vaani.plans import audio, corpus, incremental, scoring, training
-from vaani.session import CLIP_ROWS
+from vaani.session import CLIP_BYTES, CLIP_ROWS, limit_clip_batches, size_in_bytes
 
 JOBS = [
     corpus.corpus_stats,
@@ -37,5 +37,16 @@ JOBS = [
 def test_clips_are_read_a_few_at_a_time(spark, data_dir, job):
     session = spark.newSession()
     session.conf.set(CLIP_ROWS[0], 4096)
+    session.conf.set(CLIP_BYTES[0], "64m")
     job(session, f"{data_dir}/sf0.01")
     assert int(session.conf.get(CLIP_ROWS[0])) <= CLIP_ROWS[1]
+    assert size_in_bytes(session.conf.get(CLIP_BYTES[0])) <= CLIP_BYTES[1]
+
+
+def test_lower_limits_stay(spark):
+    session = spark.newSession()
+    for rows, size in ((8, "1m"), (16, "2048kb"), (32, "5000b")):
+        session.conf.set(CLIP_ROWS[0], rows)
+        session.conf.set(CLIP_BYTES[0], size)
+        limit_clip_batches(session)
+        assert (int(session.conf.get(CLIP_ROWS[0])), session.conf.get(CLIP_BYTES[0])) == (rows, size)

@@ -76,7 +76,7 @@ def _float_lists(arrays: list[np.ndarray | None], dtype=pa.float32()) -> pa.Arra
 # Clips handled per output batch. Input batches are bounded by Spark's
 # Arrow byte limit (spark.sql.execution.arrow.maxBytesPerBatch); outputs
 # such as feature matrices (960 kB per clip) are bounded here.
-ROWS_PER_OUTPUT_BATCH = 32
+ROWS_PER_OUTPUT_BATCH = 8
 
 
 def _arrow_pass(clips: DataFrame, build: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,

@@ -7,6 +7,7 @@ under the folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,10 @@ from pyspark.sql import SparkSession
 # A clip may take megabytes, and Spark reads Parquet by thousands of rows. With
 # this limit a task holds a few clips at a time.
 CLIP_ROWS = ("spark.sql.parquet.columnarReaderBatchSize", 32)
+# Spark and its Python workers each hold several copies of the batch that passes
+# between them, so clips pass by a few megabytes. Tables without clips are
+# bounded by their rows long before.
+CLIP_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20)
 
 # Settings every job in this package relies on: UTC wall clock for day
 # boundaries, adaptive execution for join strategy and skew, Arrow batches
@@ -34,6 +39,7 @@ DEFAULT_CONF = {
     # bloomFilter.maxNumBits), so a large list of wanted paths may build it.
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "2g",
     CLIP_ROWS[0]: str(CLIP_ROWS[1]),
+    CLIP_BYTES[0]: str(CLIP_BYTES[1]),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -52,11 +58,17 @@ def build_session(master: str | None = None, app_name: str = "vaani",
     return spark
 
 
+def size_in_bytes(setting: str) -> int:
+    """A size as Spark's settings spell it: 4194304, 4194304b, 4m or 4mb."""
+    number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", setting.lower()).groups()
+    return int(number) << 10 * " kmgtp".index(unit or " ")
+
+
 def limit_clip_batches(spark: SparkSession) -> None:
-    """Lower the session's Parquet batches to what tables with clips can bear; a lower setting stays."""
-    key, most = CLIP_ROWS
-    if int(spark.conf.get(key)) > most:
-        spark.conf.set(key, most)
+    """Lower the session's Parquet and Arrow batches to what tables with clips can bear; lower settings stay."""
+    for key, most in (CLIP_ROWS, CLIP_BYTES):
+        if not 0 < size_in_bytes(spark.conf.get(key)) <= most:
+            spark.conf.set(key, most)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
