@@ -6,6 +6,7 @@ from vaani.operators import probe as P
 from vaani.session import scratch_path
 from vaani.sources import sinks
 from vaani.sources import tables as io
+from vaani.sources.clip_files import file_headers, listed_files
 from wavgen import wav_bytes
 
 
@@ -59,3 +60,15 @@ def test_audio_folder_paths_do_not_depend_on_how_the_root_is_written(spark, tmp_
     for root in (str(tmp_path), os.path.relpath(tmp_path), f"file://{tmp_path}/"):
         assert [r.audio_path for r in read_audio_folder(spark, root).collect()] == ["a b/x.wav"]
         assert [r.audio_path for r in file_paths(spark, root).collect()] == ["a b/x.wav"]
+
+
+def test_workers_list_loose_files_as_spark_does(spark, tmp_path):
+    for name in ("a b/x.wav", "a b/c/y.wav", "top.wav", "a b/z.mp3", ".hidden.wav", "_tmp/w.wav", "_k=1/v.wav", "50%.wav"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"RIFF")
+    (tmp_path / "empty.wav").touch()
+    for glob in ("*", "*.wav", "{x,y}.*", "[^x]*.wav"):
+        expected = io.read_audio_folder(spark, str(tmp_path), glob).select("audio_path", "length")
+        listed = listed_files(spark, str(tmp_path), glob)
+        assert sorted(map(tuple, listed.collect())) == sorted(map(tuple, expected.collect()))
+    assert "binaryFile" not in file_headers(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import BinaryIO, Iterator
 
 import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaani.functions import wav
 from vaani.functions.folders import open_folder
 from vaani.operators import probe as P
+from vaani.session import scratch_path
 from vaani.sources import tables as io
 
 def read_header(stream: BinaryIO, size: int, first: int = P.PREFIX_BYTES) -> dict:
@@ -21,16 +24,51 @@ def read_header(stream: BinaryIO, size: int, first: int = P.PREFIX_BYTES) -> dic
     return header
 
 
+def listed_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+    """audio_path and length of every file under ``root`` that is not empty.
+
+    Workers list the folders with PyArrow, one level after the other, so the
+    driver never holds the files. Hidden files and folders are skipped and
+    ``glob`` is matched against file names, as Spark's own sources do.
+    """
+    folder = io.qualified(spark, root)
+    open_folder(folder)  # an unknown scheme fails here, before any work
+    cores = spark.sparkContext.defaultParallelism
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = open_folder(folder)
+        for path in (path for batch in batches for path in batch.column(0).to_pylist()):
+            # A folder below the root may have vanished since it was listed.
+            found = system.get_file_info(pafs.FileSelector(f"{base}/{path}".rstrip("/"), allow_not_found=path != ""))
+            for start in range(0, len(found), 10_000):
+                some = found[start:start + 10_000]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([f"{path}/{info.base_name}".lstrip("/") for info in some], pa.string()),
+                     pa.array([info.base_name for info in some], pa.string()),
+                     pa.array([info.size if info.is_file else None for info in some], pa.int64())],
+                    ["audio_path", "name", "length"])
+
+    hidden = "name like '.%' or name like '\\_%' and name not like '%=%' or name like '%._COPYING_'"
+    wanted = F.col("name").rlike(f"(?s)^(?:{spark._jvm.org.apache.hadoop.fs.GlobPattern(glob).compiled().pattern()})$")
+    folders, files = spark.createDataFrame([("",)], "audio_path string"), []
+    while not folders.isEmpty():
+        path = scratch_path(spark, "listed")
+        (folders.repartition(cores).mapInArrow(run, "audio_path string, name string, length bigint")
+         .where(f"not ({hidden})").write.parquet(path))
+        level = spark.read.schema("audio_path string, name string, length bigint").parquet(path)
+        files.append(level.where("length > 0").where(wanted).select("audio_path", "length"))
+        folders = level.where("length is null").select("audio_path")
+    return reduce(DataFrame.unionByName, files)
+
+
 def file_headers(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """audio_path, length and header (``hdr``) of every file under ``root``, from a few KiB of each.
 
-    Spark lists the files; workers open them with PyArrow. A file that has
+    Workers list the files and open them with PyArrow. A file that has
     vanished since counts as unreadable.
     """
     folder = io.qualified(spark, root)
-    open_folder(folder)  # an unknown scheme fails here, before any work
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True)
-             .load(root).select(F.substring("path", len(folder) + 1, 1 << 30).alias("audio_path"), "length"))
+    files = listed_files(spark, root, glob).repartition(4 * spark.sparkContext.defaultParallelism)
     schema = f"audio_path string, length bigint, hdr {P.HEADER_TYPE.simpleString()}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
